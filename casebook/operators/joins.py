@@ -1,0 +1,20 @@
+"""Joins against dimensions whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
+
+    The row count is measured (a cheap scan of a dimension), so the broadcast
+    rests on a proven bound.  Beyond it the join falls back to a shuffle join,
+    where adaptive execution still splits skewed partitions.
+    """
+    rows = dim.count()
+    return F.broadcast(dim) if rows <= max_rows else dim
