@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.plans import allocation, ledger, products, transactions
+from casebook.plans import allocation, baskets, catalog, ledger, products, transactions
 from casebook.sources import tables
 from casebook.sources.tables import read_table
 
@@ -251,3 +251,31 @@ def retail_member_segment_matrix(spark, root):
 
 def approx_product_penetration(spark, root):
     return products.approx_product_penetration(_lines(spark, root), _catalog(spark, root))
+
+
+def approx_top_products(spark, root):
+    return products.approx_top_products(_lines(spark, root))
+
+
+# Retail: baskets.
+
+def retail_product_pair_counts(spark, root):
+    return baskets.product_pair_counts(_lines(spark, root), _catalog(spark, root))
+
+
+def retail_top_triples_any_basket(spark, root):
+    return baskets.top_triples_any_basket(_lines(spark, root), _catalog(spark, root))
+
+
+def retail_frequent_itemsets(spark, root):
+    return baskets.frequent_itemsets(_lines(spark, root), _catalog(spark, root))
+
+
+# Product dimension.
+
+def catalog_rebuild(spark, root):
+    return catalog.rebuild_catalog(read_table(spark, root, "product_tree"), read_table(spark, root, "style_prices"))
+
+
+def catalog_price_drift(spark, root):
+    return catalog.price_drift(_catalog(spark, root), read_table(spark, root, "style_prices"))

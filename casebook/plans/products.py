@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from casebook.functions.numeric import ratio_sql, round_ratio
 from casebook.functions.retail import discount_cents, revenue
 from casebook.operators.joins import sized_broadcast
+from casebook.operators.sketches import frequent_items
 
 # Number of products in the top-products report.
 TOP_PRODUCTS = 3
@@ -327,3 +328,13 @@ SELECT segment_name, CAST(m AS BIGINT) AS member_revenue, CAST(nm AS BIGINT) AS
        CAST(u AS BIGINT) AS unknown_revenue, {ratio_sql('m * 100', 'm + nm', 1)} AS member_share
 FROM s
 """
+
+
+def approx_top_products(lines: DataFrame, share: float = 0.05, epsilon: float = 0.01) -> DataFrame:
+    """Product ids on at least ``share`` of all lines, with line-count estimates.
+
+    One pass over the lines with a Misra-Gries summary per task; estimates are
+    within ``epsilon * N`` of the true counts.
+    """
+    hits = frequent_items(lines, "prod_id", share, epsilon)
+    return hits.select(F.col("item").alias("prod_id"), F.col("estimate").cast("double").alias("lines_estimate"))
