@@ -10,8 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.plans import allocation, baskets, catalog, ledger, products, transactions
-from casebook.sources import tables
+from casebook import refresh
+from casebook.operators.checks import check_not_null as _check_not_null
+from casebook.operators.checks import check_unique as _check_unique
+from casebook.operators.checks import dedup_rows
+from casebook.plans import (
+    allocation,
+    arrivals,
+    baskets,
+    catalog,
+    ledger,
+    models,
+    products,
+    reports,
+    transactions,
+)
+from casebook.session import output_path
+from casebook.sources import loaders, tables
+from casebook.sources.sinks import export_csv as _export_csv
+from casebook.sources.sinks import read_table_at, write_table
 from casebook.sources.tables import read_table
 
 
@@ -68,7 +85,8 @@ def bank_reallocation_percentiles(spark, root):
 
 
 def bank_node_tenure(spark, root):
-    return allocation.node_tenure(_stays(spark, root))
+    """Stored tenure table, the shared input of the reallocation analyses."""
+    return _stored(spark, allocation.node_tenure(_stays(spark, root)), "models", "node_tenure")
 
 
 def bank_current_allocation(spark, root):
@@ -176,7 +194,8 @@ def retail_member_avg_revenue(spark, root):
 
 
 def retail_transaction_facts(spark, root):
-    return transactions.transaction_facts(_lines(spark, root))
+    """Stored one-row-per-transaction summary table."""
+    return _stored(spark, transactions.transaction_facts(_lines(spark, root)), "models", "transaction_facts")
 
 
 def retail_daily_sales(spark, root):
@@ -279,3 +298,149 @@ def catalog_rebuild(spark, root):
 
 def catalog_price_drift(spark, root):
     return catalog.price_drift(_catalog(spark, root), read_table(spark, root, "style_prices"))
+
+
+# Validated loads.
+
+def load_node_stays(spark, root):
+    return loaders.load_node_stays(
+        _stays(spark, root), read_table(spark, root, "bank_regions"), output_path(spark, "loads", "node_stays")
+    )
+
+
+def load_ledger_entries(spark, root):
+    return loaders.load_ledger_entries(_ledger(spark, root), output_path(spark, "loads", "ledger_entries"))
+
+
+def load_product_catalog(spark, root):
+    return loaders.load_product_catalog(_catalog(spark, root), output_path(spark, "loads", "product_catalog"))
+
+
+def load_basket_lines(spark, root):
+    return loaders.load_basket_lines(_lines(spark, root), output_path(spark, "loads", "basket_lines"))
+
+
+# Clean copies and late arrivals.
+
+def _stored(spark, df, *parts):
+    path = output_path(spark, *parts)
+    write_table(df, path)
+    return read_table_at(spark, path, df.schema)
+
+
+def ledger_dedup(spark, root):
+    return _stored(spark, dedup_rows(_ledger(spark, root)), "clean", "ledger_entries")
+
+
+def basket_lines_dedup(spark, root):
+    return _stored(spark, dedup_rows(_lines(spark, root)), "clean", "basket_lines")
+
+
+def ledger_late_entries(spark, root):
+    return arrivals.split_late_entries(_ledger(spark, root), output_path(spark, "arrivals", "ledger_entries"))
+
+
+def retail_late_baskets(spark, root):
+    return arrivals.split_late_baskets(_lines(spark, root), output_path(spark, "arrivals", "basket_lines"))
+
+
+# Staging views, exports and column tests.
+
+def stg_sales(spark, root):
+    return models.stg_sales(spark, root)
+
+
+def stg_product_details(spark, root):
+    return models.stg_product_details(spark, root)
+
+
+def export_csv(spark, root):
+    return _export_csv(_catalog(spark, root), output_path(spark, "exports", "product_catalog"))
+
+
+def check_unique(spark, root):
+    return _check_unique(_catalog(spark, root), "product_id")
+
+
+def check_not_null(spark, root):
+    return _check_not_null(_lines(spark, root), "txn_id")
+
+
+def model_build_run(spark, root, is_test_run=True):
+    built = models.build_models(spark, root, output_path(spark, "models", "model_union_table"), is_test_run)
+    rows = [(m.model, m.kind, m.row_count) for m in built]
+    return spark.createDataFrame(rows, "model string, kind string, row_count long")
+
+
+# Case-study reports.
+
+BANK_ANALYSES = (
+    "bank_unique_nodes", "bank_nodes_per_region", "bank_customers_per_region",
+    "bank_avg_reallocation_days", "bank_reallocation_percentiles", "bank_totals_by_type",
+    "bank_avg_deposits", "bank_monthly_active_customers", "bank_closing_balance",
+    "bank_balance_growth_rate",
+)
+RETAIL_ANALYSES = (
+    "retail_sales_totals", "retail_unique_transactions", "retail_avg_basket_size",
+    "retail_revenue_quartiles", "retail_avg_discount", "retail_member_split",
+    "retail_member_avg_revenue", "retail_top_products", "retail_segment_totals",
+    "retail_segment_best_seller", "retail_category_totals", "retail_category_best_seller",
+    "retail_segment_revenue_share", "retail_segment_share_of_category",
+    "retail_category_revenue_share", "retail_product_penetration", "retail_top_combinations",
+)
+
+
+def _report(spark, root, names, folder):
+    analyses = {name: (lambda n=name: globals()[n](spark, root)) for name in names}
+    return reports.save_analyses(spark, analyses, output_path(spark, "reports", folder))
+
+
+def bank_case_study_report(spark, root):
+    return _report(spark, root, BANK_ANALYSES, "bank")
+
+
+def retail_case_study_report(spark, root):
+    return _report(spark, root, RETAIL_ANALYSES, "retail")
+
+
+def full_refresh_run(spark, root, run_id=None, is_test_run=True):
+    """Rebuild every output from the raw extracts; see ``casebook.refresh``."""
+    run_id = run_id or refresh.new_run_id()
+    count = refresh.count_rows
+    built: dict = {}
+
+    def build():
+        built["models"] = models.build_models(
+            spark, root, output_path(spark, "models", "model_union_table"), is_test_run
+        )
+        if any(m.frame is None for m in built["models"]):
+            raise refresh.StepFailed("a model failed")
+        return next(m.row_count for m in built["models"] if m.model == "model_union_table")
+
+    def test():
+        if "models" not in built:
+            built["models"] = models.build_models(
+                spark, root, output_path(spark, "models", "model_union_table"), is_test_run
+            )
+        failing = [t for t in models.test_models(built["models"]) if t[3] != 0]
+        if failing:
+            raise refresh.StepFailed(f"failing column tests: {failing}")
+        return 0
+
+    def report(fn):
+        return lambda: count_written(fn(spark, root))
+
+    def count_written(result):
+        return sum(r["row_count"] for r in result.collect())
+
+    steps = [
+        refresh.Step("load_node_stays", lambda: count(load_node_stays(spark, root))),
+        refresh.Step("load_ledger_entries", lambda: count(load_ledger_entries(spark, root))),
+        refresh.Step("load_product_catalog", lambda: count(load_product_catalog(spark, root))),
+        refresh.Step("load_basket_lines", lambda: count(load_basket_lines(spark, root))),
+        refresh.Step("model_build_run", build, ("load_basket_lines", "load_product_catalog")),
+        refresh.Step("model_test_run", test, ("model_build_run",)),
+        refresh.Step("bank_case_study_report", report(bank_case_study_report)),
+        refresh.Step("retail_case_study_report", report(retail_case_study_report)),
+    ]
+    return refresh.run_steps(spark, steps, output_path(spark, "refresh", run_id))
