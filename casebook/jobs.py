@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import hashlib
+
 from casebook import refresh
 from casebook.operators.checks import check_not_null as _check_not_null
 from casebook.operators.checks import check_unique as _check_unique
@@ -30,6 +32,8 @@ from casebook.sources import loaders, tables
 from casebook.sources.sinks import export_csv as _export_csv
 from casebook.sources.sinks import read_table_at, write_table
 from casebook.sources.tables import read_table
+from casebook.streaming import jobs as streams
+from casebook.streaming.sources import stream_table
 
 
 def _stays(spark: SparkSession, root: str) -> DataFrame:
@@ -444,3 +448,35 @@ def full_refresh_run(spark, root, run_id=None, is_test_run=True):
         refresh.Step("retail_case_study_report", report(retail_case_study_report)),
     ]
     return refresh.run_steps(spark, steps, output_path(spark, "refresh", run_id))
+
+
+# Streaming jobs: each run processes the extract's available files and stops.
+
+def _stream_base(spark, name, root):
+    source = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+    return output_path(spark, "streams", name, source)
+
+
+def ledger_stream_type_totals(spark, root):
+    base = _stream_base(spark, "ledger_type_totals", root)
+    return streams.type_totals(spark, stream_table(spark, root, "ledger_entries"), base)
+
+
+def ledger_stream_closing_balance(spark, root):
+    base = _stream_base(spark, "ledger_closing_balance", root)
+    return streams.closing_balance(spark, stream_table(spark, root, "ledger_entries"), base)
+
+
+def retail_stream_product_totals(spark, root):
+    base = _stream_base(spark, "retail_product_totals", root)
+    return streams.product_totals(spark, stream_table(spark, root, "basket_lines"), base)
+
+
+def retail_stream_dedup_lines(spark, root):
+    base = _stream_base(spark, "retail_dedup_lines", root)
+    return streams.dedup_lines(spark, stream_table(spark, root, "basket_lines"), base)
+
+
+def retail_stream_hourly_revenue(spark, root):
+    base = _stream_base(spark, "retail_hourly_revenue", root)
+    return streams.hourly_revenue(spark, stream_table(spark, root, "basket_lines"), base)

@@ -26,3 +26,17 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 def dedup_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct row; nulls compare equal, text compares exactly."""
     return df.distinct()
+
+
+# DuckDB oracle SQL for the tests as applied by the column-test jobs.
+
+CHECK_UNIQUE_PRODUCT_ID_SQL = """
+SELECT CAST(product_id AS VARCHAR) AS unique_field, CAST(count(*) AS BIGINT) AS n_records
+FROM product_catalog WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL_TXN_ID_SQL = "SELECT * FROM basket_lines WHERE txn_id IS NULL"
+
+LEDGER_DEDUP_SQL = "SELECT DISTINCT * FROM ledger_entries"
+
+BASKET_LINES_DEDUP_SQL = "SELECT DISTINCT * FROM basket_lines"

@@ -103,3 +103,33 @@ def load_product_catalog(catalog: DataFrame, path: str) -> DataFrame:
     schema = schemas.PRODUCT_CATALOG
     write_split(with_reasons(counted, checks).select(*schema.fieldNames(), "reason", STATUS), path, STATUS)
     return loaded(catalog.sparkSession, path, schema)
+
+
+# DuckDB oracle SQL: the loaded (valid) rows of each extract.
+
+LOAD_NODE_STAYS_SQL = """
+SELECT customer_id, region_id, node_id, start_date, end_date FROM node_stays
+WHERE customer_id IS NOT NULL AND region_id IS NOT NULL AND node_id IS NOT NULL
+  AND start_date IS NOT NULL AND end_date IS NOT NULL AND end_date >= start_date
+  AND region_id IN (SELECT region_id FROM bank_regions WHERE region_id IS NOT NULL)
+"""
+
+LOAD_LEDGER_ENTRIES_SQL = """
+SELECT customer_id, txn_date, txn_type, txn_amount, loaded_at FROM ledger_entries
+WHERE customer_id IS NOT NULL AND txn_date IS NOT NULL AND txn_amount IS NOT NULL
+  AND txn_type IN ('deposit', 'purchase', 'withdrawal') AND txn_amount >= 0
+"""
+
+LOAD_PRODUCT_CATALOG_SQL = """
+SELECT product_id, price, product_name, category_id, segment_id, style_id,
+       category_name, segment_name, style_name
+FROM (SELECT *, count(*) OVER (PARTITION BY product_id) AS n FROM product_catalog)
+WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND price IS NOT NULL AND price >= 0 AND n = 1
+"""
+
+LOAD_BASKET_LINES_SQL = """
+SELECT txn_id, prod_id, qty, price, discount, member, start_txn_time, loaded_at FROM basket_lines
+WHERE txn_id IS NOT NULL AND prod_id IS NOT NULL AND qty IS NOT NULL AND price IS NOT NULL
+  AND discount IS NOT NULL AND member IS NOT NULL AND start_txn_time IS NOT NULL
+  AND qty >= 1 AND price >= 0 AND discount BETWEEN 0 AND 100
+"""

@@ -93,3 +93,7 @@ def export_csv(df: DataFrame, path: str, verify: bool = True) -> DataFrame:
         if missing or extra:
             raise ValueError(f"CSV round trip changed rows at {path}")
     return back
+
+
+# The product catalogue export reads back as the catalogue itself.
+EXPORT_PRODUCT_CATALOG_SQL = "SELECT * FROM product_catalog"
