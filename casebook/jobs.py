@@ -16,11 +16,13 @@ from casebook import refresh
 from casebook.operators.checks import check_not_null as _check_not_null
 from casebook.operators.checks import check_unique as _check_unique
 from casebook.operators.checks import dedup_rows
+from casebook.operators.merge import MonthEndBalances
 from casebook.plans import (
     allocation,
     arrivals,
     baskets,
     catalog,
+    learning,
     ledger,
     models,
     products,
@@ -453,8 +455,7 @@ def full_refresh_run(spark, root, run_id=None, is_test_run=True):
 # Streaming jobs: each run processes the extract's available files and stops.
 
 def _stream_base(spark, name, root):
-    source = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
-    return output_path(spark, "streams", name, source)
+    return output_path(spark, "streams", name, _source_tag(root))
 
 
 def ledger_stream_type_totals(spark, root):
@@ -480,3 +481,27 @@ def retail_stream_dedup_lines(spark, root):
 def retail_stream_hourly_revenue(spark, root):
     base = _stream_base(spark, "retail_hourly_revenue", root)
     return streams.hourly_revenue(spark, stream_table(spark, root, "basket_lines"), base)
+
+
+def closing_balance_incremental(spark, root):
+    """Merge every pending daily ledger load into the stored month-end balance table."""
+    store = MonthEndBalances(spark, output_path(spark, "incremental", "closing_balance", _source_tag(root)))
+    return store.merge_pending(_ledger(spark, root))
+
+
+def _source_tag(root):
+    return hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+
+
+# Models.
+
+def member_propensity_model(spark, root):
+    return learning.member_propensity(_lines(spark, root), _catalog(spark, root))
+
+
+def bank_customer_segments(spark, root):
+    return learning.customer_segments(_stays(spark, root), _ledger(spark, root))
+
+
+def bank_balance_forecast(spark, root):
+    return learning.balance_forecast(_ledger(spark, root))
