@@ -505,3 +505,51 @@ def bank_customer_segments(spark, root):
 
 def bank_balance_forecast(spark, root):
     return learning.balance_forecast(_ledger(spark, root))
+
+
+def _report_sql(names, sql_by_name):
+    parts = [
+        f"SELECT '{name}' AS analysis, CAST((SELECT count(*) FROM ({sql_by_name[name]}) AS q) AS BIGINT) AS row_count"
+        for name in names
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB oracle SQL of the two reports: each analysis with its row count.
+BANK_CASE_STUDY_REPORT_SQL = _report_sql(
+    BANK_ANALYSES,
+    {
+        "bank_unique_nodes": allocation.UNIQUE_NODES_SQL,
+        "bank_nodes_per_region": allocation.NODES_PER_REGION_SQL,
+        "bank_customers_per_region": allocation.CUSTOMERS_PER_REGION_SQL,
+        "bank_avg_reallocation_days": allocation.AVG_REALLOCATION_DAYS_SQL,
+        "bank_reallocation_percentiles": allocation.REALLOCATION_PERCENTILES_SQL,
+        "bank_totals_by_type": ledger.TOTALS_BY_TYPE_SQL,
+        "bank_avg_deposits": ledger.AVG_DEPOSITS_SQL,
+        "bank_monthly_active_customers": ledger.MONTHLY_ACTIVE_CUSTOMERS_SQL,
+        "bank_closing_balance": ledger.CLOSING_BALANCE_SQL,
+        "bank_balance_growth_rate": ledger.BALANCE_GROWTH_RATE_SQL,
+    },
+)
+RETAIL_CASE_STUDY_REPORT_SQL = _report_sql(
+    RETAIL_ANALYSES,
+    {
+        "retail_sales_totals": transactions.SALES_TOTALS_SQL,
+        "retail_unique_transactions": transactions.UNIQUE_TRANSACTIONS_SQL,
+        "retail_avg_basket_size": transactions.AVG_BASKET_SIZE_SQL,
+        "retail_revenue_quartiles": transactions.REVENUE_QUARTILES_SQL,
+        "retail_avg_discount": transactions.AVG_DISCOUNT_SQL,
+        "retail_member_split": transactions.MEMBER_SPLIT_SQL,
+        "retail_member_avg_revenue": transactions.MEMBER_AVG_REVENUE_SQL,
+        "retail_top_products": products.TOP_PRODUCTS_SQL,
+        "retail_segment_totals": products.SEGMENT_TOTALS_SQL,
+        "retail_segment_best_seller": products.SEGMENT_BEST_SELLER_SQL,
+        "retail_category_totals": products.CATEGORY_TOTALS_SQL,
+        "retail_category_best_seller": products.CATEGORY_BEST_SELLER_SQL,
+        "retail_segment_revenue_share": products.SEGMENT_REVENUE_SHARE_SQL,
+        "retail_segment_share_of_category": products.SEGMENT_SHARE_OF_CATEGORY_SQL,
+        "retail_category_revenue_share": products.CATEGORY_REVENUE_SHARE_SQL,
+        "retail_product_penetration": products.PRODUCT_PENETRATION_SQL,
+        "retail_top_combinations": products.TOP_COMBINATIONS_SQL,
+    },
+)
