@@ -32,7 +32,9 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    # the parser returns this for an unquoted empty field, which then reads as
+    # null, while a quoted empty field reads as an empty string
+    "nullValue": "\u0000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
