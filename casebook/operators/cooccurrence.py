@@ -6,17 +6,20 @@ an item-incidence matrix X (transactions x products), and each Spark task
 adds up ``X^T X`` (pairs) or the third-order tensor (triples) over its own
 transactions with numpy.  A task therefore emits at most one row per item
 pair or triple, whatever the basket sizes, and the shuffle carries only these
-partial sums.  Item indices are dense over the catalogue, which is a
-dimension of checked size.
+partial sums.
+
+Item positions come from the catalogue, a dimension whose size is checked
+before the dense matrices are sized from it; the sorted id list travels to
+the tasks with the function, like a broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest catalogue for which a task holds a dense item x item count matrix
@@ -27,85 +30,81 @@ MAX_TRIPLE_ITEMS = 160
 BLOCK_ROWS = 4096
 
 
-def item_index(items: DataFrame, id_col: str, max_items: int) -> DataFrame:
-    """Dense 0-based index over the distinct non-null ``id_col``, in binary id order.
-
-    The item dimension is checked against ``max_items`` before any matrix is
-    sized from it.
-    """
-    ids = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item")).distinct()
+def item_ids(items: DataFrame, id_col: str, max_items: int) -> list[str]:
+    """Distinct non-null ids of a dimension, in binary order, after checking its size."""
+    ids = items.where(F.col(id_col).isNotNull()).select(id_col).distinct()
     n = ids.count()
     if n > max_items:
         raise ValueError(f"{n} items exceed the dense co-occurrence limit of {max_items}")
-    # the whole item dimension is one small, bounded partition
-    w = Window.orderBy("item")
-    return ids.coalesce(1).select("item", (F.row_number().over(w) - 1).cast("int").alias("idx"))
+    return sorted((r[0] for r in ids.collect()), key=lambda s: s.encode("utf-8"))
 
 
-def transaction_sets(lines: DataFrame, index: DataFrame) -> DataFrame:
-    """Per non-null txn_id, the distinct item indices on its lines with qty >= 1.
+def transaction_sets(lines: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Per non-null txn_id, the distinct listed product ids on its lines with qty >= 1.
 
     ``collect_set`` is a partial aggregate, so a huge transaction is reduced to
     its distinct items (at most the catalogue) before the shuffle.
     """
-    kept = lines.where(F.col("txn_id").isNotNull() & (F.col("qty") >= 1))
-    joined = kept.join(F.broadcast(index), F.col("prod_id") == F.col("item"), "inner")
-    return joined.groupBy("txn_id").agg(F.collect_set("idx").alias("items"))
+    kept = lines.where(F.col("txn_id").isNotNull() & (F.col("qty") >= 1) & F.col("prod_id").isin(list(ids)))
+    return kept.groupBy("txn_id").agg(F.collect_set("prod_id").alias("items"))
 
 
-def _incidence(batch: pd.Series, n_items: int) -> np.ndarray:
+def _incidence(batch: pd.Series, position: dict[str, int]) -> np.ndarray:
     lengths = batch.map(len).to_numpy()
     rows = np.repeat(np.arange(len(batch)), lengths)
-    cols = np.concatenate([np.asarray(v, dtype=np.int64) for v in batch]) if len(batch) else np.array([], dtype=np.int64)
-    x = np.zeros((len(batch), n_items), dtype=np.float32)
+    cols = np.fromiter((position[i] for items in batch for i in items), dtype=np.int64, count=int(lengths.sum()))
+    x = np.zeros((len(batch), len(position)), dtype=np.float32)
     x[rows, cols] = 1.0
     return x
 
 
-def _pair_partials(n_items: int):
+def _blocks(batches: Iterator[pd.DataFrame], position: dict[str, int], min_items: int) -> Iterator[np.ndarray]:
+    for pdf in batches:
+        items = pdf["items"]
+        items = items[items.map(len) >= min_items]
+        for start in range(0, len(items), BLOCK_ROWS):
+            yield _incidence(items.iloc[start:start + BLOCK_ROWS], position)
+
+
+def pair_counts(sets: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """(product_a, product_b, baskets) for a <= b; a == b is a product's own basket count."""
+    ids = list(ids)
+    position = {p: i for i, p in enumerate(ids)}
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((n_items, n_items), dtype=np.int64)
-        for pdf in batches:
-            items = pdf["items"]
-            for start in range(0, len(items), BLOCK_ROWS):
-                x = _incidence(items.iloc[start:start + BLOCK_ROWS], n_items)
-                total += np.rint(x.T @ x).astype(np.int64)
+        total = np.zeros((len(ids), len(ids)), dtype=np.int64)
+        for x in _blocks(batches, position, 1):
+            total += np.rint(x.T @ x).astype(np.int64)
         a, b = np.nonzero(np.triu(total))
-        yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": total[a, b]})
+        names = np.array(ids, dtype=object)
+        yield pd.DataFrame({"product_a": names[a], "product_b": names[b], "baskets": total[a, b]})
 
-    return run
+    partial = sets.select("items").mapInPandas(run, "product_a string, product_b string, baskets long")
+    return partial.groupBy("product_a", "product_b").agg(F.sum("baskets").alias("baskets"))
 
 
-def pair_counts(sets: DataFrame, n_items: int) -> DataFrame:
-    """(a, b, n) for a <= b: transactions holding both items; a == b is an item's own count."""
-    partial = sets.select("items").mapInPandas(_pair_partials(n_items), "a int, b int, n long")
-    return partial.groupBy("a", "b").agg(F.sum("n").alias("n"))
+def triple_counts(sets: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """(product_1, product_2, product_3, baskets) with ids ascending: transactions holding all three."""
+    ids = list(ids)
+    position = {p: i for i, p in enumerate(ids)}
 
-
-def _triple_partials(n_items: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((n_items, n_items, n_items), dtype=np.int64)
-        for pdf in batches:
-            items = pdf["items"][pdf["items"].map(len) >= 3]
-            for start in range(0, len(items), BLOCK_ROWS):
-                x = _incidence(items.iloc[start:start + BLOCK_ROWS], n_items)
-                for a in range(n_items):
-                    sub = x[x[:, a] > 0]
-                    if len(sub):
-                        total[a] += np.rint(sub.T @ sub).astype(np.int64)
+        n = len(ids)
+        total = np.zeros((n, n, n), dtype=np.int64)
+        for x in _blocks(batches, position, 3):
+            for a in range(n):
+                sub = x[x[:, a] > 0]
+                if len(sub):
+                    total[a] += np.rint(sub.T @ sub).astype(np.int64)
         a, b, c = np.nonzero(total)
         keep = (a < b) & (b < c)
         a, b, c = a[keep], b[keep], c[keep]
+        names = np.array(ids, dtype=object)
         yield pd.DataFrame(
-            {"a": a.astype(np.int32), "b": b.astype(np.int32), "c": c.astype(np.int32), "n": total[a, b, c]}
+            {"product_1": names[a], "product_2": names[b], "product_3": names[c], "baskets": total[a, b, c]}
         )
 
-    return run
-
-
-def triple_counts(sets: DataFrame, n_items: int) -> DataFrame:
-    """(a, b, c, n) for a < b < c: transactions holding all three items."""
-    partial = sets.select("items").mapInPandas(_triple_partials(n_items), "a int, b int, c int, n long")
-    return partial.groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
-
-
+    partial = sets.select("items").mapInPandas(
+        run, "product_1 string, product_2 string, product_3 string, baskets long"
+    )
+    return partial.groupBy("product_1", "product_2", "product_3").agg(F.sum("baskets").alias("baskets"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from casebook.operators.cooccurrence import (
     MAX_PAIR_ITEMS,
     MAX_TRIPLE_ITEMS,
-    item_index,
+    item_ids,
     pair_counts,
     transaction_sets,
     triple_counts,
@@ -27,39 +27,41 @@ MIN_SUPPORT = 0.01
 
 
 def product_pair_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Transactions holding both products of each co-bought pair, with each one's own count."""
-    index = item_index(catalog, "product_id", MAX_PAIR_ITEMS)
-    counts = pair_counts(transaction_sets(lines, index), _n(index))
-    own = counts.where(F.col("a") == F.col("b")).select(F.col("a").alias("i"), F.col("n").alias("own"))
-    pairs = counts.where(F.col("a") < F.col("b"))
-    idx = F.broadcast(index)
-    out = (
-        pairs.join(F.broadcast(own.withColumnRenamed("i", "a").withColumnRenamed("own", "baskets_a")), "a")
-        .join(F.broadcast(own.withColumnRenamed("i", "b").withColumnRenamed("own", "baskets_b")), "b")
-        .join(idx.select(F.col("idx").alias("a"), F.col("item").alias("product_a")), "a")
-        .join(idx.select(F.col("idx").alias("b"), F.col("item").alias("product_b")), "b")
-    )
-    return out.select("product_a", "product_b", F.col("n").alias("baskets"), "baskets_a", "baskets_b")
-
+    """Transactions holding both products of each co-bought pair, with each one's own count.
 
-def _n(index: DataFrame) -> int:
-    return index.count()
+    Own counts are the diagonal of the pair matrix: at most one row per
+    catalogue product, so they are broadcast to label both sides.
+    """
+    ids = item_ids(catalog, "product_id", MAX_PAIR_ITEMS)
+    counts = pair_counts(transaction_sets(lines, ids), ids)
+    own = F.broadcast(
+        counts.where(F.col("product_a") == F.col("product_b")).select(
+            F.col("product_a").alias("p"), F.col("baskets").alias("own")
+        )
+    )
+    pairs = counts.where(F.col("product_a") < F.col("product_b"))
+    out = pairs.join(own.withColumnsRenamed({"p": "product_a", "own": "baskets_a"}), "product_a").join(
+        own.withColumnsRenamed({"p": "product_b", "own": "baskets_b"}), "product_b"
+    )
+    return out.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b")
 
 
 def top_triples_any_basket(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """The product triples found together in the most transactions, ties kept."""
-    index = item_index(catalog, "product_id", MAX_TRIPLE_ITEMS)
-    counts = triple_counts(transaction_sets(lines, index), _n(index))
-    best = counts.agg(F.max("n")).scalar()
-    top = counts.where(F.col("n") == best)
-    names = sized_broadcast(
-        index.join(catalog.select(F.col("product_id").alias("item"), "product_name"), "item")
-    )
-    for pos, col in ((1, "a"), (2, "b"), (3, "c")):
+    ids = item_ids(catalog, "product_id", MAX_TRIPLE_ITEMS)
+    counts = triple_counts(transaction_sets(lines, ids), ids)
+    best = counts.agg(F.max("baskets")).scalar()
+    top = counts.where(F.col("baskets") == best)
+    names = sized_broadcast(catalog.select("product_id", "product_name"))
+    for pos in (1, 2, 3):
         top = top.join(
-            names.select(F.col("idx").alias(col), F.col("product_name").alias(f"product_{pos}")), col
+            names.select(F.col("product_id").alias(f"product_{pos}"), F.col("product_name").alias(f"name_{pos}")),
+            f"product_{pos}",
         )
-    return top.select("product_1", "product_2", "product_3", F.col("n").alias("baskets"))
+    return top.select(
+        F.col("name_1").alias("product_1"), F.col("name_2").alias("product_2"),
+        F.col("name_3").alias("product_3"), "baskets",
+    )
 
 
 def frequent_itemsets(lines: DataFrame, catalog: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casebook.functions.numeric import round_ratio
-from casebook.operators.cooccurrence import item_index, pair_counts, transaction_sets, triple_counts
+from casebook.operators.cooccurrence import item_ids, pair_counts, transaction_sets, triple_counts
 from casebook.operators.percentiles import approx_percentiles, exact_percentiles
 from casebook.operators.sketches import heavy_hitters
 from casebook.plans import allocation, baskets, products
@@ -111,11 +111,9 @@ def small_baskets(spark):
 
 def test_pair_and_triple_counts_match_enumeration(spark, small_baskets):
     lines, catalog, sets, _ = small_baskets
-    index = item_index(catalog, "product_id", 64)
-    n = index.count()
-    names = dict(rows(index))
-    txn_sets = transaction_sets(lines, index)
-    pairs = {(a, b): c for a, b, c in rows(pair_counts(txn_sets, n))}
+    ids = item_ids(catalog, "product_id", 64)
+    txn_sets = transaction_sets(lines, ids)
+    pairs = {(a, b): c for a, b, c in rows(pair_counts(txn_sets, ids))}
     exp_pairs = Counter()
     exp_triples = Counter()
     for s in sets.values():
@@ -125,12 +123,17 @@ def test_pair_and_triple_counts_match_enumeration(spark, small_baskets):
             exp_pairs[(a, b)] += 1
         for tri in itertools.combinations(sorted(s), 3):
             exp_triples[tri] += 1
-    inv = {v: k for k, v in names.items()}
-    assert {(inv[a], inv[b]): c for (a, b), c in pairs.items()} == dict(exp_pairs)
-    triples = {(inv[a], inv[b], inv[c]): k for a, b, c, k in rows(triple_counts(txn_sets, n))}
+    assert pairs == dict(exp_pairs)
+    triples = {(a, b, c): k for a, b, c, k in rows(triple_counts(txn_sets, ids))}
     assert triples == dict(exp_triples)
 
 
+def test_dense_limit_is_checked(spark, small_baskets):
+    _, catalog, _, _ = small_baskets
+    with pytest.raises(ValueError):
+        item_ids(catalog, "product_id", 5)
+
+
 def test_pair_report_and_top_triples(spark, small_baskets):
     lines, catalog, sets, _ = small_baskets
     report = {(a, b): (n, na, nb) for a, b, n, na, nb in rows(baskets.product_pair_counts(lines, catalog))}
