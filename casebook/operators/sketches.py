@@ -1,11 +1,18 @@
-"""One-pass frequent items with a mergeable Misra-Gries summary.
+"""One-pass frequent items with mergeable Misra-Gries summaries.
 
 Each task keeps at most ``k`` counters over its rows (per Arrow batch it
-first counts values with pandas, then folds them into the summary); the
-per-task summaries, k rows each, are merged by summing counters and
-subtracting the (k+1)-th largest, which keeps the classic guarantee:
-``count - N/(k+1) <= estimate <= count`` for every item, where N is the
-number of rows.  Memory is O(k) per task and O(k * tasks) at the merge.
+counts values with pandas, then folds them into the summary and prunes:
+subtract the (k+1)-th largest counter, drop those at or below zero).  The
+task summaries, k rows each, are merged in one step: counters are summed per
+item by an ordinary aggregate, and the (k+1)-th largest sum is subtracted
+from all of them.  With N rows in total every estimate satisfies
+
+    count - N / (k + 1) <= estimate <= count,
+
+because each subtraction of c takes at least (k + 1) * c out of the counter
+mass while adding at most c to any item's error.  Memory is O(k) per task;
+the merge is a distributed aggregate plus a top-(k+1) selection, so no task
+or driver ever holds all summaries.
 """
 
 from __future__ import annotations
@@ -17,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
+def _prune(counts: pd.Series, k: int) -> pd.Series:
     """Keep the k largest counters after subtracting the (k+1)-th largest."""
     if len(counts) <= k:
         return counts
@@ -32,23 +39,14 @@ def _summaries(col: str, k: int):
         summary = pd.Series(dtype="int64")
         for pdf in batches:
             batch = pdf[col].value_counts(dropna=False)
-            summary = _reduce(summary.add(batch, fill_value=0).astype("int64"), k)
+            summary = _prune(summary.add(batch, fill_value=0).astype("int64"), k)
         yield pd.DataFrame({"item": summary.index.astype(object), "c": summary.to_numpy(dtype="int64")})
 
     return run
 
 
-def _merge(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        merged = pdf.groupby("item", dropna=False)["c"].sum()
-        merged = _reduce(merged, k)
-        return pd.DataFrame({"item": merged.index.astype(object), "c": merged.to_numpy(dtype="int64")})
-
-    return run
-
-
 def heavy_hitters(df: DataFrame, col: str, epsilon: float = 0.01) -> DataFrame:
-    """Candidate frequent values of string column ``col`` with under-estimated counts.
+    """Candidate frequent values of ``col`` (as strings) with under-estimated counts.
 
     Returns (item, estimate) with ``count - epsilon*N <= estimate <= count``;
     every value with count > epsilon*N is present.
@@ -57,10 +55,10 @@ def heavy_hitters(df: DataFrame, col: str, epsilon: float = 0.01) -> DataFrame:
     partial = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
         _summaries(col, k), "item string, c long"
     )
-    merged = partial.withColumn("_one", F.lit(0)).groupBy("_one").applyInPandas(
-        lambda pdf: _merge(k)(pdf), "item string, c long"
-    )
-    return merged.select("item", F.col("c").alias("estimate"))
+    summed = partial.groupBy("item").agg(F.sum("c").alias("c"))
+    top = summed.orderBy(F.col("c").desc()).limit(k + 1)
+    cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0))).scalar()
+    return summed.select("item", (F.col("c") - cut).alias("estimate")).where(F.col("estimate") > 0)
 
 
 def frequent_items(df: DataFrame, col: str, share: float, epsilon: float = 0.01) -> DataFrame:
@@ -68,7 +66,7 @@ def frequent_items(df: DataFrame, col: str, share: float, epsilon: float = 0.01)
 
     A value is reported when its under-estimate reaches ``(share - epsilon) * N``,
     so every value at or above ``share`` is found and none below
-    ``share - epsilon`` is.  N comes from the same pass (a scalar count).
+    ``share - epsilon`` is.  N is a scalar count over the same rows.
     """
     n = df.agg(F.count(F.lit(1))).scalar()
     hits = heavy_hitters(df, col, epsilon)
