@@ -3,12 +3,11 @@
 A transaction is the set of distinct catalogued products on its lines with
 ``qty >= 1``.  Pairs and triples are counted with per-task incidence-matrix
 products (``casebook.operators.cooccurrence``); frequent itemsets of any size
-use Spark ML's parallel FP-growth.
+by a level-wise search over basket bitmasks (``casebook.operators.itemsets``).
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from casebook.operators.cooccurrence import (
     transaction_sets,
     triple_counts,
 )
+from casebook.operators import itemsets
 from casebook.operators.joins import sized_broadcast
 
 # Default minimum support of the frequent-itemset report, as a share of transactions.
@@ -67,24 +67,20 @@ def top_triples_any_basket(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def frequent_itemsets(lines: DataFrame, catalog: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Every product set found in at least ``min_support`` of all transactions.
 
-    All non-null transactions count in the total, including those left with
-    no catalogued product; FP-growth's support threshold is relative to its
-    input rows, so such transactions enter with an empty set.
+    A transaction is the set of distinct catalogued products on its lines
+    with qty >= 1; every non-null txn_id counts in the total, including those
+    whose set is empty.
     """
-    dim = sized_broadcast(catalog.select(F.col("product_id")).distinct())
     kept = lines.where(F.col("txn_id").isNotNull())
-    known = kept.join(dim, F.col("prod_id") == F.col("product_id"), "left").select(
-        "txn_id",
-        F.when((F.col("qty") >= 1) & F.col("product_id").isNotNull(), F.col("prod_id")).alias("item"),
-    )
-    baskets = known.groupBy("txn_id").agg(F.collect_set("item").alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets
-    return sets.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("long").alias("baskets"),
+    n_baskets = kept.agg(F.count_distinct("txn_id")).first()[0]
+    dim = sized_broadcast(catalog.select(F.col("product_id")).distinct())
+    pairs = (
+        kept.where(F.col("qty") >= 1)
+        .join(dim, F.col("prod_id") == F.col("product_id"), "left_semi")
+        .select("txn_id", F.col("prod_id").alias("item"))
+        .distinct()
     )
+    return itemsets.frequent_itemsets(pairs, n_baskets, min_support)
 
 
 # DuckDB oracle SQL.

@@ -175,3 +175,42 @@ def test_approx_top_products_bounds(spark):
             assert pid not in got
     for pid, e in got.items():
         assert abs(e - exact[pid]) <= 0.01 * n
+
+
+def _enumerate_frequent(sets, n_baskets, min_support):
+    threshold = min_support * n_baskets
+    out = {}
+    frontier = [()]
+    universe = sorted({p for s in sets for p in s})
+    while frontier:
+        nxt = []
+        for base in frontier:
+            start = universe.index(base[-1]) + 1 if base else 0
+            for p in universe[start:]:
+                cand = (*base, p)
+                n = sum(1 for s in sets if set(cand) <= s)
+                if n >= threshold:
+                    out[cand] = (len(cand), n)
+                    nxt.append(cand)
+        frontier = nxt
+    return out
+
+
+def test_itemsets_with_multi_word_masks_and_fallback(spark, monkeypatch):
+    from casebook.operators import itemsets
+
+    rng = random.Random(21)
+    ids = [f"i{j:03d}" for j in range(90)]
+    sets = []
+    pairs = []
+    for t in range(300):
+        basket = set(rng.sample(ids[:8], rng.randint(0, 4))) | set(rng.sample(ids, rng.randint(0, 3)))
+        sets.append(basket)
+        pairs += [(f"t{t}", p) for p in basket]
+    df = spark.createDataFrame(pairs, "txn_id string, item string")
+    expected = _enumerate_frequent(sets, len(sets), 0.02)
+    got = {tuple(i): (s, n) for i, s, n in rows(itemsets.frequent_itemsets(df, len(sets), 0.02))}
+    assert got == expected
+    monkeypatch.setattr(itemsets, "MAX_CANDIDATES", 1)
+    fallback = {tuple(i): (s, n) for i, s, n in rows(itemsets.frequent_itemsets(df, len(sets), 0.02))}
+    assert fallback == expected
