@@ -1,13 +1,14 @@
 """Exact frequent itemsets by level-wise search over basket bitmasks.
 
-1. Products found in at least ``min_count`` baskets are the only ones that can
-   appear in a frequent set; they are numbered 0..F-1 (F is bounded by the
-   catalogue, whose size is checked).
-2. Each basket becomes a bitmask over those products, ``ceil(F / 64)`` longs,
-   built with ``bit_or`` in the JVM.  Identical masks are collapsed by a
-   partial aggregate into (mask, weight), which is checkpointed because every
-   level reads it.
-3. Level k: candidate k-sets are built from the frequent (k-1)-sets (join on a
+1. Items are numbered 0..N-1 over a dimension of checked size (the catalogue).
+2. Each basket becomes a bitmask over those items, ``ceil(N / 64)`` longs,
+   built with ``bit_or`` in the JVM straight from the lines: repeated lines
+   set the same bit again, and a basket with no qualifying line keeps the
+   zero mask, so it still counts in the total.  Identical masks collapse by a
+   partial aggregate into (mask, weight), which is persisted (memory, then
+   disk) because every level reads it; its lineage is two aggregates, so a
+   lost partition is simply recomputed.
+3. Level k: candidate k-sets come from the frequent (k-1)-sets (join on a
    common prefix, keep those whose every (k-1)-subset is frequent).  Each task
    counts, with numpy, the weighted masks containing each candidate; the
    partial counts are summed by an aggregate and filtered by ``min_count``.
@@ -24,14 +25,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Candidates per level counted by the bitmask search.
 MAX_CANDIDATES = 200_000
-# Most products that may be frequent on their own (bits per mask).
-MAX_FREQUENT_ITEMS = 4096
+# Most items a mask may cover (64 longs per basket).
+MAX_ITEMS = 4096
 # Mask rows x candidates x words compared at once inside a task.
 CHUNK_CELLS = 20_000_000
 
@@ -40,15 +42,16 @@ def _words(n_items: int) -> int:
     return max(1, math.ceil(n_items / 64))
 
 
-def basket_masks(pairs: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """(w0..wW-1, weight): distinct basket bitmasks over ``ids`` and how many baskets have each."""
-    spark = pairs.sparkSession
+def basket_masks(baskets: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """(w0..wW-1, weight) from (txn_id, item) rows; a null or unlisted item sets no bit."""
+    spark = baskets.sparkSession
     words = _words(len(ids))
     positions = spark.createDataFrame(list(enumerate(ids)), "pos int, item string")
-    placed = pairs.join(F.broadcast(positions), "item")
+    placed = baskets.join(F.broadcast(positions), "item", "left")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("pos") % 64).cast("int"))
+    word = F.floor(F.col("pos") / 64)
     per_basket = placed.groupBy("txn_id").agg(
-        *[F.bit_or(F.when(F.floor(F.col("pos") / 64) == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{w}") for w in range(words)]
+        *[F.bit_or(F.when(word == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{w}") for w in range(words)]
     )
     return per_basket.groupBy(*[f"w{w}" for w in range(words)]).agg(F.count(F.lit(1)).alias("weight"))
 
@@ -98,47 +101,43 @@ def next_candidates(frequent: Sequence[tuple[int, ...]]) -> list[tuple[int, ...]
     return out
 
 
-def frequent_itemsets(pairs: DataFrame, n_baskets: int, min_support: float) -> DataFrame:
-    """Itemsets in at least ``min_support * n_baskets`` baskets from (txn_id, item) pairs.
+def frequent_itemsets(baskets: DataFrame, ids: Sequence[str], min_support: float) -> DataFrame:
+    """Itemsets over ``ids`` found in at least ``min_support`` of the baskets.
 
-    ``pairs`` holds each basket's distinct items; ``n_baskets`` counts every
-    basket, including those with no item.  Returns (items, size, baskets)
-    with items sorted in binary order.
+    ``baskets`` holds (txn_id, item) rows, one or more per basket; an item
+    that is null or not in ``ids`` marks a line that adds nothing to the set.
+    Every txn_id counts in the total.  ``ids`` must be in binary order.
+    Returns (items, size, baskets) with items in binary order.
     """
-    spark = pairs.sparkSession
-    min_count = max(1, math.ceil(min_support * n_baskets - 1e-9))
-    singles = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= min_count)
-    n_frequent = singles.count()
-    if n_frequent > MAX_FREQUENT_ITEMS:
-        return _fp_growth(pairs, n_baskets, min_support)
-    found = sorted(((r["item"], r["baskets"]) for r in singles.collect()), key=lambda t: t[0].encode("utf-8"))
-    ids = [item for item, _ in found]
-    results: list[tuple[tuple[int, ...], int]] = [((i,), n) for i, (_, n) in enumerate(found)]
-    if ids:
-        words = _words(len(ids))
-        masks = basket_masks(pairs, ids).checkpoint()
-        level = [s for s, _ in results]
-        while True:
-            candidates = next_candidates(level)
-            if not candidates:
-                break
+    spark = baskets.sparkSession
+    ids = list(ids)
+    if len(ids) > MAX_ITEMS:
+        return _fp_growth(baskets, ids, min_support)
+    words = _words(max(len(ids), 1))
+    masks = basket_masks(baskets, ids).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_baskets = masks.agg(F.sum("weight")).first()[0] or 0
+        min_count = max(1, math.ceil(min_support * n_baskets - 1e-9))
+        results: list[tuple[tuple[int, ...], int]] = []
+        candidates = [(i,) for i in range(len(ids))]
+        while candidates:
             if len(candidates) > MAX_CANDIDATES:
-                return _fp_growth(pairs, n_baskets, min_support)
+                return _fp_growth(baskets, ids, min_support)
             counted = count_candidates(masks, candidates, words).where(F.col("baskets") >= min_count).collect()
-            level = [candidates[r["cand"]] for r in counted]
+            level = sorted(candidates[r["cand"]] for r in counted)
             results += [(candidates[r["cand"]], r["baskets"]) for r in counted]
+            candidates = next_candidates(level)
+    finally:
+        masks.unpersist()
     rows = [([ids[i] for i in s], len(s), n) for s, n in results]
     return spark.createDataFrame(rows, "items array<string>, size int, baskets long")
 
 
-def _fp_growth(pairs: DataFrame, n_baskets: int, min_support: float) -> DataFrame:
-    """FP-growth over the same baskets; empty baskets are padded so supports stay relative to all."""
-    baskets = pairs.groupBy("txn_id").agg(F.collect_set("item").alias("items"))
-    empty = n_baskets - baskets.count()
-    if empty > 0:
-        pad = pairs.sparkSession.range(empty).select(F.array().cast("array<string>").alias("items"))
-        baskets = baskets.select("items").unionByName(pad)
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
+def _fp_growth(baskets: DataFrame, ids: Sequence[str], min_support: float) -> DataFrame:
+    """FP-growth over the same baskets; empty baskets keep an empty item list."""
+    kept = F.when(F.col("item").isin(list(ids)), F.col("item"))
+    sets = baskets.groupBy("txn_id").agg(F.collect_set(kept).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(sets)
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"),
         F.size("items").cast("int").alias("size"),

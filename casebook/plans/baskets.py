@@ -71,16 +71,11 @@ def frequent_itemsets(lines: DataFrame, catalog: DataFrame, min_support: float =
     with qty >= 1; every non-null txn_id counts in the total, including those
     whose set is empty.
     """
-    kept = lines.where(F.col("txn_id").isNotNull())
-    n_baskets = kept.agg(F.count_distinct("txn_id")).first()[0]
-    dim = sized_broadcast(catalog.select(F.col("product_id")).distinct())
-    pairs = (
-        kept.where(F.col("qty") >= 1)
-        .join(dim, F.col("prod_id") == F.col("product_id"), "left_semi")
-        .select("txn_id", F.col("prod_id").alias("item"))
-        .distinct()
+    ids = item_ids(catalog, "product_id", itemsets.MAX_ITEMS)
+    kept = lines.where(F.col("txn_id").isNotNull()).select(
+        "txn_id", F.when(F.col("qty") >= 1, F.col("prod_id")).alias("item")
     )
-    return itemsets.frequent_itemsets(pairs, n_baskets, min_support)
+    return itemsets.frequent_itemsets(kept, ids, min_support)
 
 
 # DuckDB oracle SQL.

@@ -207,10 +207,12 @@ def test_itemsets_with_multi_word_masks_and_fallback(spark, monkeypatch):
         basket = set(rng.sample(ids[:8], rng.randint(0, 4))) | set(rng.sample(ids, rng.randint(0, 3)))
         sets.append(basket)
         pairs += [(f"t{t}", p) for p in basket]
+    # baskets with nothing in them still count in the total
+    pairs += [(f"t{t}", None) for t in range(len(sets))]
     df = spark.createDataFrame(pairs, "txn_id string, item string")
     expected = _enumerate_frequent(sets, len(sets), 0.02)
-    got = {tuple(i): (s, n) for i, s, n in rows(itemsets.frequent_itemsets(df, len(sets), 0.02))}
+    got = {tuple(i): (s, n) for i, s, n in rows(itemsets.frequent_itemsets(df, ids, 0.02))}
     assert got == expected
     monkeypatch.setattr(itemsets, "MAX_CANDIDATES", 1)
-    fallback = {tuple(i): (s, n) for i, s, n in rows(itemsets.frequent_itemsets(df, len(sets), 0.02))}
+    fallback = {tuple(i): (s, n) for i, s, n in rows(itemsets.frequent_itemsets(df, ids, 0.02))}
     assert fallback == expected
