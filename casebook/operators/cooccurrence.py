@@ -1,12 +1,13 @@
 """Co-occurrence counts of products within transactions.
 
 Counting pairs or triples by joining a basket with itself emits every pair of
-every basket and shuffles them all.  Here each transaction becomes one row of
-an item-incidence matrix X (transactions x products), and each Spark task
-adds up ``X^T X`` (pairs) or the third-order tensor (triples) over its own
-transactions with numpy.  A task therefore emits at most one row per item
-pair or triple, whatever the basket sizes, and the shuffle carries only these
-partial sums.
+every basket and shuffles them all.  Here baskets are first reduced to
+weighted item bitmasks (``casebook.operators.itemsets.basket_masks``: one row
+per distinct basket content, with the number of baskets holding it), and each
+Spark task unpacks its masks into an incidence matrix X and adds up the
+weighted ``X^T W X`` (pairs) or third-order tensor (triples) with numpy.  A
+task emits at most one row per item pair or triple, whatever the basket
+sizes, and the shuffle carries only these partial sums.
 
 Item positions come from the catalogue, a dimension whose size is checked
 before the dense matrices are sized from it; the sorted id list travels to
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 # (2048^2 int64 = 32 MiB), and a dense item^3 tensor for triples (160^3 int64 = 33 MiB).
 MAX_PAIR_ITEMS = 2048
 MAX_TRIPLE_ITEMS = 160
-# Transactions per incidence block inside a task.
-BLOCK_ROWS = 4096
+# Distinct baskets per incidence block inside a task.
+BLOCK_ROWS = 8192
 
 
 def item_ids(items: DataFrame, id_col: str, max_items: int) -> list[str]:
@@ -39,63 +40,52 @@ def item_ids(items: DataFrame, id_col: str, max_items: int) -> list[str]:
     return sorted((r[0] for r in ids.collect()), key=lambda s: s.encode("utf-8"))
 
 
-def transaction_sets(lines: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Per non-null txn_id, the distinct listed product ids on its lines with qty >= 1.
-
-    ``collect_set`` is a partial aggregate, so a huge transaction is reduced to
-    its distinct items (at most the catalogue) before the shuffle.
-    """
-    kept = lines.where(F.col("txn_id").isNotNull() & (F.col("qty") >= 1) & F.col("prod_id").isin(list(ids)))
-    return kept.groupBy("txn_id").agg(F.collect_set("prod_id").alias("items"))
-
-
-def _incidence(batch: pd.Series, position: dict[str, int]) -> np.ndarray:
-    lengths = batch.map(len).to_numpy()
-    rows = np.repeat(np.arange(len(batch)), lengths)
-    cols = np.fromiter((position[i] for items in batch for i in items), dtype=np.int64, count=int(lengths.sum()))
-    x = np.zeros((len(batch), len(position)), dtype=np.float32)
-    x[rows, cols] = 1.0
-    return x
-
-
-def _blocks(batches: Iterator[pd.DataFrame], position: dict[str, int], min_items: int) -> Iterator[np.ndarray]:
+def _blocks(
+    batches: Iterator[pd.DataFrame], n_items: int, min_items: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(X, weights) blocks: X is the 0/1 float64 incidence matrix of distinct baskets."""
+    words = (n_items + 63) // 64
+    cols = [f"w{w}" for w in range(words)]
     for pdf in batches:
-        items = pdf["items"]
-        items = items[items.map(len) >= min_items]
-        for start in range(0, len(items), BLOCK_ROWS):
-            yield _incidence(items.iloc[start:start + BLOCK_ROWS], position)
+        masks = np.ascontiguousarray(pdf[cols].to_numpy(dtype=np.int64))
+        bits = np.unpackbits(masks.view(np.uint8), axis=1, bitorder="little")[:, :n_items]
+        weights = pdf["weight"].to_numpy(dtype=np.float64)
+        keep = bits.sum(axis=1) >= min_items
+        bits, weights = bits[keep], weights[keep]
+        for start in range(0, len(bits), BLOCK_ROWS):
+            yield bits[start:start + BLOCK_ROWS].astype(np.float64), weights[start:start + BLOCK_ROWS]
 
 
-def pair_counts(sets: DataFrame, ids: Sequence[str]) -> DataFrame:
+def pair_counts(masks: DataFrame, ids: Sequence[str]) -> DataFrame:
     """(product_a, product_b, baskets) for a <= b; a == b is a product's own basket count."""
     ids = list(ids)
-    position = {p: i for i, p in enumerate(ids)}
+    n = len(ids)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(ids), len(ids)), dtype=np.int64)
-        for x in _blocks(batches, position, 1):
-            total += np.rint(x.T @ x).astype(np.int64)
+        total = np.zeros((n, n), dtype=np.int64)
+        for x, w in _blocks(batches, n, 1):
+            total += np.rint((x * w[:, None]).T @ x).astype(np.int64)
         a, b = np.nonzero(np.triu(total))
         names = np.array(ids, dtype=object)
         yield pd.DataFrame({"product_a": names[a], "product_b": names[b], "baskets": total[a, b]})
 
-    partial = sets.select("items").mapInPandas(run, "product_a string, product_b string, baskets long")
+    partial = masks.mapInPandas(run, "product_a string, product_b string, baskets long")
     return partial.groupBy("product_a", "product_b").agg(F.sum("baskets").alias("baskets"))
 
 
-def triple_counts(sets: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """(product_1, product_2, product_3, baskets) with ids ascending: transactions holding all three."""
+def triple_counts(masks: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """(product_1, product_2, product_3, baskets) with ids ascending: baskets holding all three."""
     ids = list(ids)
-    position = {p: i for i, p in enumerate(ids)}
+    n = len(ids)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = len(ids)
         total = np.zeros((n, n, n), dtype=np.int64)
-        for x in _blocks(batches, position, 3):
+        for x, w in _blocks(batches, n, 3):
             for a in range(n):
-                sub = x[x[:, a] > 0]
-                if len(sub):
-                    total[a] += np.rint(sub.T @ sub).astype(np.int64)
+                rows = x[:, a] > 0
+                if rows.any():
+                    sub, sw = x[rows], w[rows]
+                    total[a] += np.rint((sub * sw[:, None]).T @ sub).astype(np.int64)
         a, b, c = np.nonzero(total)
         keep = (a < b) & (b < c)
         a, b, c = a[keep], b[keep], c[keep]
@@ -104,7 +94,5 @@ def triple_counts(sets: DataFrame, ids: Sequence[str]) -> DataFrame:
             {"product_1": names[a], "product_2": names[b], "product_3": names[c], "baskets": total[a, b, c]}
         )
 
-    partial = sets.select("items").mapInPandas(
-        run, "product_1 string, product_2 string, product_3 string, baskets long"
-    )
+    partial = masks.mapInPandas(run, "product_1 string, product_2 string, product_3 string, baskets long")
     return partial.groupBy("product_1", "product_2", "product_3").agg(F.sum("baskets").alias("baskets"))

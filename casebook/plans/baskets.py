@@ -11,14 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators.cooccurrence import (
-    MAX_PAIR_ITEMS,
-    MAX_TRIPLE_ITEMS,
-    item_ids,
-    pair_counts,
-    transaction_sets,
-    triple_counts,
-)
+from casebook.operators.cooccurrence import MAX_PAIR_ITEMS, MAX_TRIPLE_ITEMS, item_ids, pair_counts, triple_counts
 from casebook.operators import itemsets
 from casebook.operators.joins import sized_broadcast
 
@@ -26,6 +19,13 @@ from casebook.operators.joins import sized_broadcast
 MIN_SUPPORT = 0.01
 
 
+def basket_items(lines: DataFrame) -> DataFrame:
+    """(txn_id, item) per line of a non-null transaction; item is null on lines with qty < 1."""
+    return lines.where(F.col("txn_id").isNotNull()).select(
+        "txn_id", F.when(F.col("qty") >= 1, F.col("prod_id")).alias("item")
+    )
+
+
 def product_pair_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Transactions holding both products of each co-bought pair, with each one's own count.
 
@@ -33,7 +33,7 @@ def product_pair_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     catalogue product, so they are broadcast to label both sides.
     """
     ids = item_ids(catalog, "product_id", MAX_PAIR_ITEMS)
-    counts = pair_counts(transaction_sets(lines, ids), ids)
+    counts = pair_counts(itemsets.basket_masks(basket_items(lines), ids), ids)
     own = F.broadcast(
         counts.where(F.col("product_a") == F.col("product_b")).select(
             F.col("product_a").alias("p"), F.col("baskets").alias("own")
@@ -49,7 +49,7 @@ def product_pair_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def top_triples_any_basket(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """The product triples found together in the most transactions, ties kept."""
     ids = item_ids(catalog, "product_id", MAX_TRIPLE_ITEMS)
-    counts = triple_counts(transaction_sets(lines, ids), ids)
+    counts = triple_counts(itemsets.basket_masks(basket_items(lines), ids), ids)
     best = counts.agg(F.max("baskets")).scalar()
     top = counts.where(F.col("baskets") == best)
     names = sized_broadcast(catalog.select("product_id", "product_name"))
@@ -72,10 +72,7 @@ def frequent_itemsets(lines: DataFrame, catalog: DataFrame, min_support: float =
     whose set is empty.
     """
     ids = item_ids(catalog, "product_id", itemsets.MAX_ITEMS)
-    kept = lines.where(F.col("txn_id").isNotNull()).select(
-        "txn_id", F.when(F.col("qty") >= 1, F.col("prod_id")).alias("item")
-    )
-    return itemsets.frequent_itemsets(kept, ids, min_support)
+    return itemsets.frequent_itemsets(basket_items(lines), ids, min_support)
 
 
 # DuckDB oracle SQL.

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casebook.functions.numeric import round_ratio
-from casebook.operators.cooccurrence import item_ids, pair_counts, transaction_sets, triple_counts
+from casebook.operators.cooccurrence import item_ids, pair_counts, triple_counts
+from casebook.operators.itemsets import basket_masks
 from casebook.operators.percentiles import approx_percentiles, exact_percentiles
 from casebook.operators.sketches import heavy_hitters
 from casebook.plans import allocation, baskets, products
@@ -112,7 +113,7 @@ def small_baskets(spark):
 def test_pair_and_triple_counts_match_enumeration(spark, small_baskets):
     lines, catalog, sets, _ = small_baskets
     ids = item_ids(catalog, "product_id", 64)
-    txn_sets = transaction_sets(lines, ids)
+    txn_sets = basket_masks(baskets.basket_items(lines), ids)
     pairs = {(a, b): c for a, b, c in rows(pair_counts(txn_sets, ids))}
     exp_pairs = Counter()
     exp_triples = Counter()
