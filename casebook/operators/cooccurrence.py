@@ -2,20 +2,29 @@
 
 Counting pairs or triples by joining a basket with itself emits every pair of
 every basket and shuffles them all.  Here baskets are first reduced to
-weighted item bitmasks (``casebook.operators.itemsets.basket_masks``: one row
-per distinct basket content, with the number of baskets holding it), and each
-Spark task unpacks its masks into an incidence matrix X and adds up the
-weighted ``X^T W X`` (pairs) or third-order tensor (triples) with numpy.  A
-task emits at most one row per item pair or triple, whatever the basket
-sizes, and the shuffle carries only these partial sums.
-
-Item positions come from the catalogue, a dimension whose size is checked
-before the dense matrices are sized from it; the sorted id list travels to
-the tasks with the function, like a broadcast.
+weighted item bitmasks (one row per distinct basket content, with the number
+of baskets holding it), and each Spark task unpacks its masks into an
+incidence matrix X and adds up the weighted ``X^T W X`` (pairs) or
+third-order tensor (triples) with numpy.  A task emits at most one row per
+item pair or triple, whatever the basket sizes, and the shuffle carries only
+these partial sums.
+
+Up to ``PAIR_TILE`` (pairs) or ``TRIPLE_TILE`` (triples) items the whole
+catalogue fits one dense matrix per task: item positions come from the
+catalogue, whose size is checked first, and the sorted id list travels to the
+tasks with the function.  Larger catalogues are numbered by Spark and cut into
+blocks of that many items.  Each basket becomes one bitmask fragment per block
+it touches, and every combination of its fragments (block pairs or triples,
+with repetition) is one row; identical rows collapse into weights by a partial
+aggregate.  Rows are spread by block combination plus a salt, sorted, and each
+task adds them into one dense block matrix at a time.  No task holds more than
+one block matrix, a basket holding a third of all lines still yields at most
+one fragment per block, and the counts stay exact for any catalogue size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -23,12 +32,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest catalogue for which a task holds a dense item x item count matrix
-# (2048^2 int64 = 32 MiB), and a dense item^3 tensor for triples (160^3 int64 = 33 MiB).
-MAX_PAIR_ITEMS = 2048
-MAX_TRIPLE_ITEMS = 160
+from casebook.operators.itemsets import basket_masks
+from casebook.operators.joins import bounded_broadcast
+
+# Items per dense block: a pair block is 2048^2 int64 (32 MiB) and a triple
+# block 160^3 int64 (33 MiB), the most one task holds at a time.
+PAIR_TILE = 2048
+TRIPLE_TILE = 160
 # Distinct baskets per incidence block inside a task.
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 4096
+# Partitions sharing one block combination in the tiled path.
+TILE_SALTS = 32
 
 
 def item_ids(items: DataFrame, id_col: str, max_items: int) -> list[str]:
@@ -40,6 +54,16 @@ def item_ids(items: DataFrame, id_col: str, max_items: int) -> list[str]:
     return sorted((r[0] for r in ids.collect()), key=lambda s: s.encode("utf-8"))
 
 
+def _distinct_ids(items: DataFrame, id_col: str) -> DataFrame:
+    return items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item")).distinct()
+
+
+def _unpack(masks: np.ndarray, n_items: int) -> np.ndarray:
+    """0/1 rows of ``n_items`` bits from rows of little-endian int64 words."""
+    words = np.ascontiguousarray(masks, dtype=np.int64)
+    return np.unpackbits(words.view(np.uint8), axis=1, bitorder="little")[:, :n_items]
+
+
 def _blocks(
     batches: Iterator[pd.DataFrame], n_items: int, min_items: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -47,8 +71,7 @@ def _blocks(
     words = (n_items + 63) // 64
     cols = [f"w{w}" for w in range(words)]
     for pdf in batches:
-        masks = np.ascontiguousarray(pdf[cols].to_numpy(dtype=np.int64))
-        bits = np.unpackbits(masks.view(np.uint8), axis=1, bitorder="little")[:, :n_items]
+        bits = _unpack(pdf[cols].to_numpy(dtype=np.int64), n_items)
         weights = pdf["weight"].to_numpy(dtype=np.float64)
         keep = bits.sum(axis=1) >= min_items
         bits, weights = bits[keep], weights[keep]
@@ -56,6 +79,17 @@ def _blocks(
             yield bits[start:start + BLOCK_ROWS].astype(np.float64), weights[start:start + BLOCK_ROWS]
 
 
+def _add_pairs(total: np.ndarray, x: np.ndarray, y: np.ndarray, w: np.ndarray) -> None:
+    total += np.rint((x * w[:, None]).T @ y).astype(np.int64)
+
+
+def _add_triples(total: np.ndarray, x: np.ndarray, y: np.ndarray, z: np.ndarray, w: np.ndarray) -> None:
+    for a in range(x.shape[1]):
+        rows = x[:, a] > 0
+        if rows.any():
+            total[a] += np.rint((y[rows] * w[rows, None]).T @ z[rows]).astype(np.int64)
+
+
 def pair_counts(masks: DataFrame, ids: Sequence[str]) -> DataFrame:
     """(product_a, product_b, baskets) for a <= b; a == b is a product's own basket count."""
     ids = list(ids)
@@ -64,7 +98,7 @@ def pair_counts(masks: DataFrame, ids: Sequence[str]) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((n, n), dtype=np.int64)
         for x, w in _blocks(batches, n, 1):
-            total += np.rint((x * w[:, None]).T @ x).astype(np.int64)
+            _add_pairs(total, x, x, w)
         a, b = np.nonzero(np.triu(total))
         names = np.array(ids, dtype=object)
         yield pd.DataFrame({"product_a": names[a], "product_b": names[b], "baskets": total[a, b]})
@@ -81,11 +115,7 @@ def triple_counts(masks: DataFrame, ids: Sequence[str]) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((n, n, n), dtype=np.int64)
         for x, w in _blocks(batches, n, 3):
-            for a in range(n):
-                rows = x[:, a] > 0
-                if rows.any():
-                    sub, sw = x[rows], w[rows]
-                    total[a] += np.rint((sub * sw[:, None]).T @ sub).astype(np.int64)
+            _add_triples(total, x, x, x, w)
         a, b, c = np.nonzero(total)
         keep = (a < b) & (b < c)
         a, b, c = a[keep], b[keep], c[keep]
@@ -96,3 +126,130 @@ def triple_counts(masks: DataFrame, ids: Sequence[str]) -> DataFrame:
 
     partial = masks.mapInPandas(run, "product_1 string, product_2 string, product_3 string, baskets long")
     return partial.groupBy("product_1", "product_2", "product_3").agg(F.sum("baskets").alias("baskets"))
+
+
+def _positions(ids: DataFrame) -> DataFrame:
+    """(pos, item): positions 0..N-1 of the distinct ids in binary order, numbered by Spark."""
+    indexed = ids.orderBy("item").rdd.zipWithIndex().map(lambda r: (r[1], r[0][0]))
+    return ids.sparkSession.createDataFrame(indexed, "pos long, item string")
+
+
+def _fragments(baskets: DataFrame, positions: DataFrame, n_items: int, tile: int) -> DataFrame:
+    """(txn_id, frags): per basket, (block, mask) of each block it touches, sorted by block."""
+    words = math.ceil(tile / 64)
+    placed = baskets.where(F.col("item").isNotNull()).join(bounded_broadcast(positions, n_items), "item")
+    local = F.col("pos") % tile
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (local % 64).cast("int"))
+    word = F.floor(local / 64)
+    per_block = placed.groupBy("txn_id", F.floor(F.col("pos") / tile).alias("block")).agg(
+        *[F.bit_or(F.when(word == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"f{w}") for w in range(words)]
+    )
+    frag = F.struct(F.col("block"), F.array(*[f"f{w}" for w in range(words)]).alias("mask"))
+    return per_block.groupBy("txn_id").agg(F.array_sort(F.collect_list(frag)).alias("frags"))
+
+
+# Every combination with repetition of a basket's fragments, blocks ascending.
+_FRAGMENT_PAIRS = """flatten(transform(frags, (x, i) ->
+    transform(slice(frags, i + 1, size(frags) - i),
+              y -> named_struct('b0', x.block, 'b1', y.block, 'm0', x.mask, 'm1', y.mask))))"""
+_FRAGMENT_TRIPLES = """flatten(transform(frags, (x, i) ->
+    flatten(transform(slice(frags, i + 1, size(frags) - i), (y, j) ->
+        transform(slice(frags, i + j + 1, size(frags) - i - j),
+                  z -> named_struct('b0', x.block, 'b1', y.block, 'b2', z.block,
+                                    'm0', x.mask, 'm1', y.mask, 'm2', z.mask))))))"""
+
+
+def _block_sums(order: int, tile: int):
+    """mapInPandas function: rows sorted by block combination in, nonzero sums by position out."""
+    bcols = [f"b{i}" for i in range(order)]
+    mcols = [f"m{i}" for i in range(order)]
+
+    def emit(key: tuple[int, ...], total: np.ndarray) -> pd.DataFrame:
+        local = np.nonzero(total)
+        pos = [local[i] + key[i] * tile for i in range(order)]
+        keep = pos[0] <= pos[1] if order == 2 else (pos[0] < pos[1]) & (pos[1] < pos[2])
+        out = {f"p{i}": pos[i][keep].astype(np.int64) for i in range(order)}
+        out["baskets"] = total[local][keep]
+        return pd.DataFrame(out)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, total = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[bcols].to_numpy(dtype=np.int64)
+            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+            ends = np.r_[starts[1:], len(pdf)]
+            for s, e in zip(starts, ends):
+                k = tuple(int(v) for v in keys[s])
+                if k != key:
+                    if key is not None:
+                        yield emit(key, total)
+                    key, total = k, np.zeros((tile,) * order, dtype=np.int64)
+                for c in range(s, e, BLOCK_ROWS):
+                    part = pdf.iloc[c:min(e, c + BLOCK_ROWS)]
+                    xs = [_unpack(np.stack(part[m].to_numpy()), tile).astype(np.float64) for m in mcols]
+                    w = part["weight"].to_numpy(dtype=np.float64)
+                    if order == 2:
+                        _add_pairs(total, xs[0], xs[1], w)
+                    else:
+                        _add_triples(total, xs[0], xs[1], xs[2], w)
+        if key is not None:
+            yield emit(key, total)
+
+    return run
+
+
+def _tiled_counts(
+    baskets: DataFrame, ids: DataFrame, n_items: int, order: int, tile: int
+) -> tuple[DataFrame, DataFrame]:
+    """(p0, p1[, p2], baskets) by item position over blocks of ``tile`` items, and the positions."""
+    positions = _positions(ids)
+    frags = _fragments(baskets, positions, n_items, tile)
+    combos = frags.select(F.explode(F.expr(_FRAGMENT_PAIRS if order == 2 else _FRAGMENT_TRIPLES)).alias("c"))
+    bcols = [f"b{i}" for i in range(order)]
+    mcols = [f"m{i}" for i in range(order)]
+    weighted = combos.select("c.*").groupBy(*bcols, *mcols).agg(F.count(F.lit(1)).alias("weight"))
+    spread = (
+        weighted.withColumn("salt", F.pmod(F.xxhash64(*mcols), F.lit(TILE_SALTS)))
+        .repartition(*bcols, "salt")
+        .sortWithinPartitions(*bcols)
+    )
+    schema = ", ".join(f"p{i} long" for i in range(order)) + ", baskets long"
+    partial = spread.mapInPandas(_block_sums(order, tile), schema)
+    summed = partial.groupBy(*[f"p{i}" for i in range(order)]).agg(F.sum("baskets").alias("baskets"))
+    return summed, positions
+
+
+def _named(counts: DataFrame, positions: DataFrame, n_items: int, names: Sequence[str]) -> DataFrame:
+    dim = bounded_broadcast(positions, n_items)
+    for i, name in enumerate(names):
+        counts = counts.join(dim.select(F.col("pos").alias(f"p{i}"), F.col("item").alias(name)), f"p{i}")
+    return counts.select(*names, "baskets")
+
+
+def pair_counts_of(baskets: DataFrame, items: DataFrame, id_col: str, tile: int = PAIR_TILE) -> DataFrame:
+    """(product_a, product_b, baskets) for a <= b over the ids of ``items``, any catalogue size.
+
+    ``baskets`` holds (txn_id, item) rows; a null or unlisted item adds nothing.
+    A catalogue of at most ``tile`` ids is counted in one dense matrix per
+    task, a larger one block by block.
+    """
+    ids = _distinct_ids(items, id_col)
+    n = ids.count()
+    if n <= tile:
+        names = item_ids(items, id_col, tile)
+        return pair_counts(basket_masks(baskets, names), names)
+    counts, positions = _tiled_counts(baskets, ids, n, 2, tile)
+    return _named(counts, positions, n, ["product_a", "product_b"])
+
+
+def triple_counts_of(baskets: DataFrame, items: DataFrame, id_col: str, tile: int = TRIPLE_TILE) -> DataFrame:
+    """(product_1, product_2, product_3, baskets), ids ascending, over any catalogue size."""
+    ids = _distinct_ids(items, id_col)
+    n = ids.count()
+    if n <= tile:
+        names = item_ids(items, id_col, tile)
+        return triple_counts(basket_masks(baskets, names), names)
+    counts, positions = _tiled_counts(baskets, ids, n, 3, tile)
+    return _named(counts, positions, n, ["product_1", "product_2", "product_3"])

@@ -14,7 +14,8 @@
    partial counts are summed by an aggregate and filtered by ``min_count``.
 
 Candidates and frequent sets are the size of the answer; past
-``MAX_CANDIDATES`` per level the search hands over to Spark ML's FP-growth.
+``MAX_CANDIDATES`` per level, or past ``MAX_ITEMS`` catalogue items, the search
+hands over to Spark ML's FP-growth, which is exact too.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.operators.joins import bounded_broadcast
+
 # Candidates per level counted by the bitmask search.
 MAX_CANDIDATES = 200_000
 # Most items a mask may cover (64 longs per basket).
@@ -111,8 +114,9 @@ def frequent_itemsets(baskets: DataFrame, ids: Sequence[str], min_support: float
     """
     spark = baskets.sparkSession
     ids = list(ids)
+    known = spark.createDataFrame([(i,) for i in ids], "item string")
     if len(ids) > MAX_ITEMS:
-        return _fp_growth(baskets, ids, min_support)
+        return _fp_growth(baskets, known, len(ids), min_support)
     words = _words(max(len(ids), 1))
     masks = basket_masks(baskets, ids).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -122,7 +126,7 @@ def frequent_itemsets(baskets: DataFrame, ids: Sequence[str], min_support: float
         candidates = [(i,) for i in range(len(ids))]
         while candidates:
             if len(candidates) > MAX_CANDIDATES:
-                return _fp_growth(baskets, ids, min_support)
+                return _fp_growth(baskets, known, len(ids), min_support)
             counted = count_candidates(masks, candidates, words).where(F.col("baskets") >= min_count).collect()
             level = sorted(candidates[r["cand"]] for r in counted)
             results += [(candidates[r["cand"]], r["baskets"]) for r in counted]
@@ -133,10 +137,25 @@ def frequent_itemsets(baskets: DataFrame, ids: Sequence[str], min_support: float
     return spark.createDataFrame(rows, "items array<string>, size int, baskets long")
 
 
-def _fp_growth(baskets: DataFrame, ids: Sequence[str], min_support: float) -> DataFrame:
-    """FP-growth over the same baskets; empty baskets keep an empty item list."""
-    kept = F.when(F.col("item").isin(list(ids)), F.col("item"))
-    sets = baskets.groupBy("txn_id").agg(F.collect_set(kept).alias("items"))
+def frequent_itemsets_of(baskets: DataFrame, items: DataFrame, id_col: str, min_support: float) -> DataFrame:
+    """``frequent_itemsets`` over the distinct ids of the dimension ``items``, any size.
+
+    Up to ``MAX_ITEMS`` ids the id list is taken in binary order for the
+    bitmask search; a larger dimension goes to FP-growth without leaving Spark.
+    """
+    known = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item")).distinct()
+    n = known.count()
+    if n > MAX_ITEMS:
+        return _fp_growth(baskets, known, n, min_support)
+    ids = sorted((r[0] for r in known.collect()), key=lambda v: v.encode("utf-8"))
+    return frequent_itemsets(baskets, ids, min_support)
+
+
+def _fp_growth(baskets: DataFrame, known: DataFrame, n_known: int, min_support: float) -> DataFrame:
+    """FP-growth over the same baskets; items outside ``known`` are dropped, empty baskets kept."""
+    flagged = baskets.join(bounded_broadcast(known.withColumn("listed", F.lit(True)), n_known), "item", "left")
+    kept = F.when(F.col("listed"), F.col("item"))
+    sets = flagged.groupBy("txn_id").agg(F.collect_set(kept).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(sets)
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"),

@@ -18,3 +18,8 @@ def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataF
     """
     rows = dim.count()
     return F.broadcast(dim) if rows <= max_rows else dim
+
+
+def bounded_broadcast(dim: DataFrame, rows_bound: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(dim)`` when ``rows_bound``, a proven bound on its rows, is at most ``max_rows``."""
+    return F.broadcast(dim) if rows_bound <= max_rows else dim

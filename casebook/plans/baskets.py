@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators.cooccurrence import MAX_PAIR_ITEMS, MAX_TRIPLE_ITEMS, item_ids, pair_counts, triple_counts
+from casebook.operators.cooccurrence import pair_counts_of, triple_counts_of
 from casebook.operators import itemsets
-from casebook.operators.joins import sized_broadcast
+from casebook.operators.joins import bounded_broadcast, sized_broadcast
 
 # Default minimum support of the frequent-itemset report, as a share of transactions.
 MIN_SUPPORT = 0.01
@@ -30,14 +30,16 @@ def product_pair_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Transactions holding both products of each co-bought pair, with each one's own count.
 
     Own counts are the diagonal of the pair matrix: at most one row per
-    catalogue product, so they are broadcast to label both sides.
+    catalogue product, so they are broadcast to label both sides while the
+    catalogue is within the broadcast bound.
     """
-    ids = item_ids(catalog, "product_id", MAX_PAIR_ITEMS)
-    counts = pair_counts(itemsets.basket_masks(basket_items(lines), ids), ids)
-    own = F.broadcast(
+    n_products = catalog.where(F.col("product_id").isNotNull()).select("product_id").distinct().count()
+    counts = pair_counts_of(basket_items(lines), catalog, "product_id")
+    own = bounded_broadcast(
         counts.where(F.col("product_a") == F.col("product_b")).select(
             F.col("product_a").alias("p"), F.col("baskets").alias("own")
-        )
+        ),
+        n_products,
     )
     pairs = counts.where(F.col("product_a") < F.col("product_b"))
     out = pairs.join(own.withColumnsRenamed({"p": "product_a", "own": "baskets_a"}), "product_a").join(
@@ -48,8 +50,7 @@ def product_pair_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def top_triples_any_basket(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """The product triples found together in the most transactions, ties kept."""
-    ids = item_ids(catalog, "product_id", MAX_TRIPLE_ITEMS)
-    counts = triple_counts(itemsets.basket_masks(basket_items(lines), ids), ids)
+    counts = triple_counts_of(basket_items(lines), catalog, "product_id")
     best = counts.agg(F.max("baskets")).scalar()
     top = counts.where(F.col("baskets") == best)
     names = sized_broadcast(catalog.select("product_id", "product_name"))
@@ -71,8 +72,7 @@ def frequent_itemsets(lines: DataFrame, catalog: DataFrame, min_support: float =
     with qty >= 1; every non-null txn_id counts in the total, including those
     whose set is empty.
     """
-    ids = item_ids(catalog, "product_id", itemsets.MAX_ITEMS)
-    return itemsets.frequent_itemsets(basket_items(lines), ids, min_support)
+    return itemsets.frequent_itemsets_of(basket_items(lines), catalog, "product_id", min_support)
 
 
 # DuckDB oracle SQL.

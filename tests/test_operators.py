@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casebook.functions.numeric import round_ratio
-from casebook.operators.cooccurrence import item_ids, pair_counts, triple_counts
+from casebook.operators.cooccurrence import item_ids, pair_counts, pair_counts_of, triple_counts, triple_counts_of
 from casebook.operators.itemsets import basket_masks
 from casebook.operators.percentiles import approx_percentiles, exact_percentiles
 from casebook.operators.sketches import heavy_hitters
@@ -129,6 +129,58 @@ def test_pair_and_triple_counts_match_enumeration(spark, small_baskets):
     assert triples == dict(exp_triples)
 
 
+def _enumerated_counts(sets):
+    pairs, triples = Counter(), Counter()
+    for s in sets:
+        for p in s:
+            pairs[(p, p)] += 1
+        pairs.update(itertools.combinations(sorted(s), 2))
+        triples.update(itertools.combinations(sorted(s), 3))
+    return dict(pairs), dict(triples)
+
+
+@pytest.mark.parametrize("pair_tile, triple_tile", [(5, 4), (64, 3), (12, 12)])
+def test_block_counts_match_enumeration(spark, small_baskets, pair_tile, triple_tile):
+    lines, catalog, sets, _ = small_baskets
+    items = baskets.basket_items(lines)
+    exp_pairs, exp_triples = _enumerated_counts(sets.values())
+    pairs = {(a, b): c for a, b, c in rows(pair_counts_of(items, catalog, "product_id", tile=pair_tile))}
+    assert pairs == exp_pairs
+    triples = {(a, b, c): k for a, b, c, k in rows(triple_counts_of(items, catalog, "product_id", tile=triple_tile))}
+    assert triples == exp_triples
+
+
+def test_block_counts_with_a_hot_basket(spark):
+    rng = random.Random(5)
+    ids = [f"q{i:02d}" for i in range(23)]
+    catalog = spark.createDataFrame([(p,) for p in ids], "product_id string")
+    pairs = []
+    sets = {}
+    # one basket holds every product many times over, and more lines than all others together
+    for _ in range(40):
+        pairs += [("hot", p) for p in ids]
+    sets["hot"] = set(ids)
+    for t in range(150):
+        basket = rng.sample(ids, rng.randint(0, 5))
+        pairs += [(f"t{t}", p) for p in basket] + [(f"t{t}", None), (f"t{t}", "unlisted")]
+        sets[f"t{t}"] = set(basket)
+    df = spark.createDataFrame(pairs, "txn_id string, item string")
+    exp_pairs, exp_triples = _enumerated_counts(sets.values())
+    assert {(a, b): c for a, b, c in rows(pair_counts_of(df, catalog, "product_id", tile=4))} == exp_pairs
+    got = {(a, b, c): k for a, b, c, k in rows(triple_counts_of(df, catalog, "product_id", tile=5))}
+    assert got == exp_triples
+
+
+def test_frequent_itemsets_past_the_mask_bound(spark, small_baskets, monkeypatch):
+    from casebook.operators import itemsets
+
+    lines, catalog, sets, all_txn = small_baskets
+    expected = _enumerate_frequent(list(sets.values()) + [set()] * (len(all_txn) - len(sets)), len(all_txn), 0.05)
+    monkeypatch.setattr(itemsets, "MAX_ITEMS", 3)
+    got = {tuple(i): (s, n) for i, s, n in rows(baskets.frequent_itemsets(lines, catalog, 0.05))}
+    assert got == expected
+
+
 def test_dense_limit_is_checked(spark, small_baskets):
     _, catalog, _, _ = small_baskets
     with pytest.raises(ValueError):
