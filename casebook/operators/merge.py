@@ -84,10 +84,13 @@ def merge_stays(history: DataFrame, batch: DataFrame) -> DataFrame:
     rows = history.select(*cols, F.lit(False).alias("_new")).unionByName(
         new.select(*cols, F.lit(True).alias("_new"))
     )
+    # Rows after each row in (start_date, _new, node_id, region_id, end_date) order,
+    # read as the rows before it in the reverse order: a growing frame, which
+    # Spark keeps in one pass, where a shrinking one is recomputed per row.
     later = (
         Window.partitionBy("customer_id")
-        .orderBy("start_date", "_new", "node_id", "region_id")
-        .rowsBetween(1, Window.unboundedFollowing)
+        .orderBy(*[F.col(c).desc_nulls_last() for c in ("start_date", "_new", "node_id", "region_id", "end_date")])
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     next_new = F.min(F.when(F.col("_new"), F.col("start_date"))).over(later)
     end = F.when(

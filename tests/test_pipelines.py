@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -191,3 +192,36 @@ def test_stay_merge_closes_open_stays_and_is_idempotent(spark, scratch):
     ]
     assert sorted(rows(store.merge(batch))) == merged
     assert sorted(rows(merge_stays(store.read(), batch))) == merged
+
+
+def test_stay_merge_matches_brute_force(spark):
+    rng = random.Random(13)
+    open_end = dt.date(9999, 12, 31)
+    base = dt.date(2020, 1, 1)
+
+    def stay():
+        start = base + dt.timedelta(days=rng.randint(0, 60))
+        end = open_end if rng.random() < 0.4 else start + dt.timedelta(days=rng.randint(0, 9))
+        return (rng.randint(1, 6), rng.randint(1, 3), rng.randint(1, 4), start, end)
+
+    history = [stay() for _ in range(120)]
+    history += history[:10]
+    # repeats inside the batch are distinct rows here, so each has one place in the order
+    batch = list(dict.fromkeys(stay() for _ in range(60))) + history[20:25]
+    got = sorted(rows(merge_stays(frame(spark, "node_stays", history), frame(spark, "node_stays", batch))))
+
+    key = lambda r: (r[0], r[3], r[2], r[1])  # customer, start, node, region
+    known = {key(r) for r in history}
+    new = [r for r in batch if key(r) not in known]
+    tagged = [(r, False) for r in history] + [(r, True) for r in new]
+    expected = []
+    for r, is_new in tagged:
+        later = [
+            s[3] for s, s_new in tagged
+            if s_new and s[0] == r[0] and (s[3], s_new, s[2], s[1], s[4]) > (r[3], is_new, r[2], r[1], r[4])
+        ]
+        end = r[4]
+        if end == open_end and later:
+            end = min(later) - dt.timedelta(days=1)
+        expected.append((r[0], r[1], r[2], r[3], end))
+    assert got == sorted(expected)
