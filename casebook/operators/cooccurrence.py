@@ -58,6 +58,11 @@ def _distinct_ids(items: DataFrame, id_col: str) -> DataFrame:
     return items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item")).distinct()
 
 
+def _binary_order(ids: DataFrame) -> list[str]:
+    """The ids of ``ids`` (already counted within a dense bound), in binary order."""
+    return sorted((r[0] for r in ids.collect()), key=lambda s: s.encode("utf-8"))
+
+
 def _unpack(masks: np.ndarray, n_items: int) -> np.ndarray:
     """0/1 rows of ``n_items`` bits from rows of little-endian int64 words."""
     words = np.ascontiguousarray(masks, dtype=np.int64)
@@ -238,7 +243,7 @@ def pair_counts_of(baskets: DataFrame, items: DataFrame, id_col: str, tile: int
     ids = _distinct_ids(items, id_col)
     n = ids.count()
     if n <= tile:
-        names = item_ids(items, id_col, tile)
+        names = _binary_order(ids)
         return pair_counts(basket_masks(baskets, names), names)
     counts, positions = _tiled_counts(baskets, ids, n, 2, tile)
     return _named(counts, positions, n, ["product_a", "product_b"])
@@ -249,7 +254,7 @@ def triple_counts_of(baskets: DataFrame, items: DataFrame, id_col: str, tile: in
     ids = _distinct_ids(items, id_col)
     n = ids.count()
     if n <= tile:
-        names = item_ids(items, id_col, tile)
+        names = _binary_order(ids)
         return triple_counts(basket_masks(baskets, names), names)
     counts, positions = _tiled_counts(baskets, ids, n, 3, tile)
     return _named(counts, positions, n, ["product_1", "product_2", "product_3"])

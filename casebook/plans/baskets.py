@@ -8,12 +8,12 @@ by a level-wise search over basket bitmasks (``casebook.operators.itemsets``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.operators.cooccurrence import pair_counts_of, triple_counts_of
 from casebook.operators import itemsets
-from casebook.operators.joins import bounded_broadcast, sized_broadcast
+from casebook.operators.joins import sized_broadcast
 
 # Default minimum support of the frequent-itemset report, as a share of transactions.
 MIN_SUPPORT = 0.01
@@ -29,23 +29,19 @@ def basket_items(lines: DataFrame) -> DataFrame:
 def product_pair_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Transactions holding both products of each co-bought pair, with each one's own count.
 
-    Own counts are the diagonal of the pair matrix: at most one row per
-    catalogue product, so they are broadcast to label both sides while the
-    catalogue is within the broadcast bound.
+    Own counts are the diagonal of the pair matrix.  They label both sides
+    through two windows over the summed counts (one row per pair at most, so
+    a window partition holds at most one row per catalogue product), which
+    reads the baskets once instead of once per side.
     """
-    n_products = catalog.where(F.col("product_id").isNotNull()).select("product_id").distinct().count()
     counts = pair_counts_of(basket_items(lines), catalog, "product_id")
-    own = bounded_broadcast(
-        counts.where(F.col("product_a") == F.col("product_b")).select(
-            F.col("product_a").alias("p"), F.col("baskets").alias("own")
-        ),
-        n_products,
+    diagonal = F.when(F.col("product_a") == F.col("product_b"), F.col("baskets"))
+    labelled = counts.select(
+        "product_a", "product_b", "baskets",
+        F.max(diagonal).over(Window.partitionBy("product_a")).alias("baskets_a"),
+        F.max(diagonal).over(Window.partitionBy("product_b")).alias("baskets_b"),
     )
-    pairs = counts.where(F.col("product_a") < F.col("product_b"))
-    out = pairs.join(own.withColumnsRenamed({"p": "product_a", "own": "baskets_a"}), "product_a").join(
-        own.withColumnsRenamed({"p": "product_b", "own": "baskets_b"}), "product_b"
-    )
-    return out.select("product_a", "product_b", "baskets", "baskets_a", "baskets_b")
+    return labelled.where(F.col("product_a") < F.col("product_b"))
 
 
 def top_triples_any_basket(lines: DataFrame, catalog: DataFrame) -> DataFrame:
