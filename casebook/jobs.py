@@ -103,6 +103,10 @@ def bank_allocation_as_of(spark, root):
     return allocation.allocation_as_of(_stays(spark, root))
 
 
+def bank_node_utilisation(spark, root):
+    return allocation.node_utilisation(_stays(spark, root))
+
+
 def bank_node_transitions(spark, root):
     return allocation.node_transitions(_stays(spark, root))
 

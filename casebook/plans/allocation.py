@@ -112,6 +112,55 @@ def allocation_as_of(stays: DataFrame, as_of: dt.date = dt.date(2020, 3, 31)) ->
     )
 
 
+def node_utilisation(stays: DataFrame) -> DataFrame:
+    """Distinct customers held on each (region, node) on every day they hold any.
+
+    The days run from the first stay start to the last dated event (the
+    latest start or closed end); every day's rows equal ``allocation_as_of``
+    of that day.  Each customer's stays on a node are first merged into
+    islands of consecutive covered days, so overlapping or repeated stays
+    count once; an island adds +1 on its first day and -1 the day after its
+    last, and a running sum over a per-node calendar gives the daily count.
+    Every window runs on one (region, node, customer) or one (region, node)
+    calendar, and the calendar has one row per node and day.
+    """
+    valid = stays.where(
+        F.col("customer_id").isNotNull() & F.col("start_date").isNotNull()
+        & F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date"))
+    ).select("region_id", "node_id", "customer_id", "start_date", "end_date").distinct()
+    keys = ["region_id", "node_id", "customer_id"]
+    ordered = Window.partitionBy(*keys).orderBy("start_date", "end_date")
+    reach = F.max("end_date").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts_island = reach.isNull() | (F.col("start_date") > F.date_add(reach, 1))
+    marked = valid.withColumn("_island", F.sum(starts_island.cast("int")).over(ordered))
+    islands = marked.groupBy(*keys, "_island").agg(
+        F.min("start_date").alias("first_day"), F.max("end_date").alias("last_day")
+    )
+    events = islands.select(
+        "region_id", "node_id", F.explode(F.array(
+            F.struct(F.col("first_day").alias("day"), F.lit(1).alias("delta")),
+            F.struct(F.when(F.col("last_day") != F.lit(OPEN_END), F.date_add("last_day", 1)).alias("day"),
+                     F.lit(-1).alias("delta")),
+        )).alias("e"),
+    ).select("region_id", "node_id", "e.day", "e.delta").where(F.col("day").isNotNull())
+    dated = valid.select(
+        F.col("start_date").alias("d")
+    ).unionByName(valid.where(F.col("end_date") != F.lit(OPEN_END)).select(F.col("end_date").alias("d")))
+    horizon = dated.agg(F.max("d")).scalar()
+    nodes = events.groupBy("region_id", "node_id").agg(F.min("day").alias("first_day"))
+    calendar = nodes.select(
+        "region_id", "node_id", F.explode(F.sequence("first_day", horizon)).alias("day"), F.lit(0).alias("delta")
+    )
+    daily = events.where(F.col("day") <= horizon).unionByName(calendar).groupBy("region_id", "node_id", "day").agg(
+        F.sum("delta").alias("delta")
+    )
+    node_days = Window.partitionBy("region_id", "node_id").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    held = daily.select("region_id", "node_id", "day", F.sum("delta").over(node_days).cast("long").alias("customers"))
+    return held.where(F.col("customers") > 0)
+
+
 def node_transitions(stays: DataFrame) -> DataFrame:
     """Moves between consecutive stays of a customer, counted per (from_node, to_node)."""
     rows = stays.where(F.col("node_id").isNotNull()).distinct()
@@ -271,6 +320,18 @@ WITH o AS (
 SELECT customer_id, region_id, node_id, start_date AS since FROM o WHERE rn = 1
 """
 
+NODE_UTILISATION_SQL = """
+WITH v AS (SELECT * FROM node_stays WHERE customer_id IS NOT NULL AND start_date IS NOT NULL
+                                   AND end_date IS NOT NULL AND end_date >= start_date),
+b AS (SELECT min(start_date) AS lo,
+             greatest(max(start_date), max(CASE WHEN end_date <> DATE '9999-12-31' THEN end_date END)) AS hi
+      FROM v),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b)
+SELECT region_id, node_id, day, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM days JOIN v ON v.start_date <= days.day AND days.day <= v.end_date
+GROUP BY region_id, node_id, day
+"""
+
 ALLOCATION_AS_OF_SQL = """
 SELECT region_id, node_id, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
 FROM node_stays WHERE start_date <= DATE '2020-03-31' AND end_date >= DATE '2020-03-31'

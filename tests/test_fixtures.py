@@ -159,3 +159,27 @@ def test_rollup_levels_add_up(lines, catalog):
     for level, *_rest, revenue in got:
         by_level[level] = by_level.get(level, 0) + revenue
     assert by_level == {"product": 165, "segment": 165, "category": 165, "total": 165}
+
+
+def test_node_utilisation_agrees_with_each_day_as_of(spark):
+    open_end = dt.date(9999, 12, 31)
+    stays = frame(spark, "node_stays", [
+        (1, 1, 1, d("2020-01-01"), d("2020-01-05")),
+        (1, 1, 1, d("2020-01-03"), d("2020-01-08")),   # overlaps the stay before: counted once
+        (1, 1, 1, d("2020-01-03"), d("2020-01-08")),   # repeated row
+        (1, 1, 1, d("2020-01-09"), d("2020-01-09")),   # adjacent island
+        (2, 1, 1, d("2020-01-04"), open_end),
+        (3, 1, 2, d("2020-01-02"), None),              # a null end covers nothing
+        (4, 1, 2, d("2020-01-06"), d("2020-01-05")),   # ends before it starts
+        (5, None, 3, d("2020-01-07"), d("2020-01-10")),
+        (None, 1, 1, d("2020-01-02"), d("2020-01-04")),
+    ])
+    got = {}
+    for region, node, day, n in rows(allocation.node_utilisation(stays)):
+        got.setdefault(day, set()).add((region, node, n))
+    assert min(got) == d("2020-01-01") and max(got) == d("2020-01-10")
+    assert got[d("2020-01-04")] == {(1, 1, 2)}
+    day = d("2020-01-01")
+    while day <= d("2020-01-10"):
+        assert got.get(day, set()) == set(rows(allocation.allocation_as_of(stays, day)))
+        day += dt.timedelta(days=1)

@@ -30,6 +30,7 @@ CASES = {
     "bank_node_tenure": allocation.NODE_TENURE_SQL,
     "bank_current_allocation": allocation.CURRENT_ALLOCATION_SQL,
     "bank_allocation_as_of": allocation.ALLOCATION_AS_OF_SQL,
+    "bank_node_utilisation": allocation.NODE_UTILISATION_SQL,
     "bank_node_transitions": allocation.NODE_TRANSITIONS_SQL,
     "bank_region_summary": allocation.REGION_SUMMARY_SQL,
     "bank_node_deposit_volume": allocation.NODE_DEPOSIT_VOLUME_SQL,
