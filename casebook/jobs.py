@@ -296,6 +296,10 @@ def retail_top_triples_any_basket(spark, root):
     return baskets.top_triples_any_basket(_lines(spark, root), _catalog(spark, root))
 
 
+def retail_association_rules(spark, root):
+    return baskets.association_rules(_lines(spark, root), _catalog(spark, root))
+
+
 def retail_frequent_itemsets(spark, root):
     return baskets.frequent_itemsets(_lines(spark, root), _catalog(spark, root))
 

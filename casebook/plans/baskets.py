@@ -71,6 +71,37 @@ def frequent_itemsets(lines: DataFrame, catalog: DataFrame, min_support: float =
     return itemsets.frequent_itemsets_of(basket_items(lines), catalog, "product_id", min_support)
 
 
+def association_rules(
+    lines: DataFrame, catalog: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = 0.0
+) -> DataFrame:
+    """Rules ``antecedent -> consequent`` between products, from the frequent itemsets.
+
+    Every frequent set of two or more products gives one rule per member:
+    that member as the consequent, the rest as the antecedent.  ``baskets``
+    counts transactions holding the whole set; confidence is that count over
+    the antecedent's, lift the confidence over the consequent's share of all
+    transactions.  Antecedent and consequent are frequent themselves (every
+    subset of a frequent set is), so both joins find their partner.  The
+    itemsets are the size of the answer, never of the lines.
+    """
+    sets = frequent_itemsets(lines, catalog, min_support)
+    total = lines.where(F.col("txn_id").isNotNull()).agg(F.count_distinct("txn_id")).scalar()
+    rules = sets.where(F.col("size") >= 2).select("items", "baskets", F.explode("items").alias("consequent"))
+    rules = rules.withColumn("antecedent", F.array_except("items", F.array("consequent")))
+    antecedents = sets.select(F.col("items").alias("antecedent"), F.col("baskets").alias("antecedent_baskets"))
+    consequents = sets.where(F.col("size") == 1).select(
+        F.col("items")[0].alias("consequent"), F.col("baskets").alias("consequent_baskets")
+    )
+    joined = rules.join(antecedents, "antecedent").join(consequents, "consequent")
+    confidence = F.col("baskets") / F.col("antecedent_baskets")
+    out = joined.select(
+        "antecedent", "consequent", "baskets",
+        confidence.alias("confidence"),
+        (confidence * total / F.col("consequent_baskets")).alias("lift"),
+    )
+    return out.where(F.col("confidence") >= min_confidence)
+
+
 # DuckDB oracle SQL.
 
 _SETS_SQL = """

@@ -216,6 +216,34 @@ def test_frequent_itemsets_match_enumeration(spark, small_baskets):
     assert got == expected
 
 
+def test_association_rules_match_enumeration(spark, small_baskets):
+    lines, catalog, sets, all_txn = small_baskets
+    n = len(all_txn)
+    support = {}
+    universe = sorted({p for s in sets.values() for p in s})
+    for k in range(1, 6):
+        for combo in itertools.combinations(universe, k):
+            count = sum(1 for s in sets.values() if set(combo) <= s)
+            if count >= 0.05 * n:
+                support[combo] = count
+    expected = {}
+    for combo, count in support.items():
+        for y in combo if len(combo) > 1 else ():
+            rest = tuple(p for p in combo if p != y)
+            conf = count / support[rest]
+            expected[(rest, y)] = (count, conf, conf / (support[(y,)] / n))
+    got = {
+        (tuple(a), c): (k, conf, lift)
+        for a, c, k, conf, lift in rows(baskets.association_rules(lines, catalog, 0.05))
+    }
+    assert got.keys() == expected.keys()
+    for key, (k, conf, lift) in got.items():
+        assert k == expected[key][0]
+        assert conf == pytest.approx(expected[key][1]) and lift == pytest.approx(expected[key][2])
+    strong = rows(baskets.association_rules(lines, catalog, 0.05, min_confidence=0.3))
+    assert {(tuple(a), c) for a, c, *_ in strong} == {key for key, v in expected.items() if v[1] >= 0.3}
+
+
 def test_approx_top_products_bounds(spark):
     lines = spark.read.parquet(f"{data_dir('sf0.01')}/basket_lines.parquet")
     exact = dict(rows(lines.groupBy("prod_id").count()))
