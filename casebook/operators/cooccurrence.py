@@ -58,9 +58,15 @@ def _distinct_ids(items: DataFrame, id_col: str) -> DataFrame:
     return items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item")).distinct()
 
 
-def _binary_order(ids: DataFrame) -> list[str]:
-    """The ids of ``ids`` (already counted within a dense bound), in binary order."""
-    return sorted((r[0] for r in ids.collect()), key=lambda s: s.encode("utf-8"))
+def _within(ids: DataFrame, bound: int) -> list[str] | None:
+    """The ids in binary order when there are at most ``bound`` of them, else None.
+
+    One job fetches at most ``bound + 1`` ids, so the driver never holds more.
+    """
+    head = [r[0] for r in ids.limit(bound + 1).collect()]
+    if len(head) > bound:
+        return None
+    return sorted(head, key=lambda s: s.encode("utf-8"))
 
 
 def _unpack(masks: np.ndarray, n_items: int) -> np.ndarray:
@@ -241,10 +247,10 @@ def pair_counts_of(baskets: DataFrame, items: DataFrame, id_col: str, tile: int
     task, a larger one block by block.
     """
     ids = _distinct_ids(items, id_col)
-    n = ids.count()
-    if n <= tile:
-        names = _binary_order(ids)
+    names = _within(ids, tile)
+    if names is not None:
         return pair_counts(basket_masks(baskets, names), names)
+    n = ids.count()
     counts, positions = _tiled_counts(baskets, ids, n, 2, tile)
     return _named(counts, positions, n, ["product_a", "product_b"])
 
@@ -252,9 +258,9 @@ def pair_counts_of(baskets: DataFrame, items: DataFrame, id_col: str, tile: int
 def triple_counts_of(baskets: DataFrame, items: DataFrame, id_col: str, tile: int = TRIPLE_TILE) -> DataFrame:
     """(product_1, product_2, product_3, baskets), ids ascending, over any catalogue size."""
     ids = _distinct_ids(items, id_col)
-    n = ids.count()
-    if n <= tile:
-        names = _binary_order(ids)
+    names = _within(ids, tile)
+    if names is not None:
         return triple_counts(basket_masks(baskets, names), names)
+    n = ids.count()
     counts, positions = _tiled_counts(baskets, ids, n, 3, tile)
     return _named(counts, positions, n, ["product_1", "product_2", "product_3"])

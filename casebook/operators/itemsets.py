@@ -140,15 +140,15 @@ def frequent_itemsets(baskets: DataFrame, ids: Sequence[str], min_support: float
 def frequent_itemsets_of(baskets: DataFrame, items: DataFrame, id_col: str, min_support: float) -> DataFrame:
     """``frequent_itemsets`` over the distinct ids of the dimension ``items``, any size.
 
-    Up to ``MAX_ITEMS`` ids the id list is taken in binary order for the
-    bitmask search; a larger dimension goes to FP-growth without leaving Spark.
+    Up to ``MAX_ITEMS`` ids the id list (fetched in one job of at most
+    ``MAX_ITEMS + 1`` rows) is taken in binary order for the bitmask search; a
+    larger dimension goes to FP-growth without leaving Spark.
     """
     known = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item")).distinct()
-    n = known.count()
-    if n > MAX_ITEMS:
-        return _fp_growth(baskets, known, n, min_support)
-    ids = sorted((r[0] for r in known.collect()), key=lambda v: v.encode("utf-8"))
-    return frequent_itemsets(baskets, ids, min_support)
+    head = [r[0] for r in known.limit(MAX_ITEMS + 1).collect()]
+    if len(head) > MAX_ITEMS:
+        return _fp_growth(baskets, known, known.count(), min_support)
+    return frequent_itemsets(baskets, sorted(head, key=lambda v: v.encode("utf-8")), min_support)
 
 
 def _fp_growth(baskets: DataFrame, known: DataFrame, n_known: int, min_support: float) -> DataFrame:
