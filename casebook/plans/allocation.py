@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from casebook.functions.ledger import DEPOSIT, signed_amount
 from casebook.functions.numeric import ratio_sql, round_ratio
 from casebook.operators.percentiles import approx_percentiles, exact_percentiles
+from casebook.operators.sequences import next_value_counts
 from casebook.plans.ledger import CLOSING_BALANCE_SQL, closing_balance
 
 # End date that marks the current, open stay.
@@ -162,18 +163,23 @@ def node_utilisation(stays: DataFrame) -> DataFrame:
 
 
 def node_transitions(stays: DataFrame) -> DataFrame:
-    """Moves between consecutive stays of a customer, counted per (from_node, to_node)."""
+    """Moves between consecutive stays of a customer, counted per (from_node, to_node).
+
+    Stays are taken once each (repeated rows dropped) in (start, end, node,
+    region) order.  The walk is range partitioned, so a customer with a huge
+    history is spread over several tasks instead of one window partition.
+    """
     rows = stays.where(F.col("node_id").isNotNull()).distinct()
-    w = Window.partitionBy("customer_id").orderBy(
+    order = [
         F.col("start_date").asc(),
         F.col("end_date").asc_nulls_last(),
         F.col("node_id").asc(),
         F.col("region_id").asc_nulls_last(),
+    ]
+    moves = next_value_counts(rows, "customer_id", order, "node_id")
+    return moves.select(
+        F.col("from_v").alias("from_node"), F.col("to_v").alias("to_node"), F.col("n").alias("moves")
     )
-    moves = rows.select(
-        F.col("node_id").alias("from_node"), F.lead("node_id").over(w).alias("to_node")
-    ).where(F.col("to_node").isNotNull())
-    return moves.groupBy("from_node", "to_node").agg(F.count(F.lit(1)).alias("moves"))
 
 
 def region_summary(stays: DataFrame, regions: DataFrame) -> DataFrame:

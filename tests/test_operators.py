@@ -297,3 +297,27 @@ def test_itemsets_with_multi_word_masks_and_fallback(spark, monkeypatch):
     monkeypatch.setattr(itemsets, "MAX_CANDIDATES", 1)
     fallback = {tuple(i): (s, n) for i, s, n in rows(itemsets.frequent_itemsets(df, ids, 0.02))}
     assert fallback == expected
+
+
+def test_next_value_counts_across_partitions(spark):
+    from casebook.operators.sequences import next_value_counts
+
+    rng = random.Random(17)
+    data = []
+    # one key with most of the rows, so the range partitioning cuts it many times
+    data += [(1, i, rng.choice([1, 2, 3, None])) for i in range(600)]
+    data += [(k, i, rng.choice([1, 2, 3])) for k in range(2, 40) for i in range(rng.randint(0, 6))]
+    data += [(None, i, rng.choice([4, 5])) for i in range(7)]
+    df = spark.createDataFrame(data, "k long, t long, v long")
+    got = dict(((a, b), n) for a, b, n in rows(next_value_counts(df, "k", [F.col("t").asc()], "v")))
+    expected = Counter()
+    by_key: dict = {}
+    for k, t, v in sorted(data, key=lambda r: (r[0] is not None, r[0] or 0, r[1])):
+        by_key.setdefault(k, []).append(v)
+    for values in by_key.values():
+        for a, b in zip(values, values[1:]):
+            if a is not None and b is not None:
+                expected[(a, b)] += 1
+    assert got == dict(expected)
+    parts = df.repartitionByRange(8, F.col("k").asc_nulls_first(), F.col("t").asc())
+    assert parts.where(F.col("k") == 1).select(F.spark_partition_id()).distinct().count() > 1
