@@ -33,27 +33,38 @@ def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _walk(key: str, value: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pid = TaskContext.get().partitionId()
-        keys, values = [], []
+        first = last = None
+        counts: list[pd.Series] = []
         for pdf in batches:
-            if not pdf.empty:
-                keys.append(pdf[key].to_numpy(dtype=object))
-                values.append(pdf[value].to_numpy(dtype=object))
-        if not keys:
+            if pdf.empty:
+                continue
+            k = pdf[key].to_numpy(dtype=object)
+            v = pdf[value].to_numpy(dtype=object)
+            if last is not None:
+                # the previous batch's last row leads this batch
+                k = np.concatenate([[last[0]], k])
+                v = np.concatenate([[last[1]], v])
+            else:
+                first = (k[0], v[0])
+            step = _same(k[1:], k[:-1]) & ~pd.isna(v[1:]) & ~pd.isna(v[:-1])
+            pairs = pd.DataFrame({"from_v": v[:-1][step], "to_v": v[1:][step]})
+            counts.append(pairs.groupby(["from_v", "to_v"], sort=False).size())
+            last = (k[-1], v[-1])
+            if len(counts) > 64:
+                counts = [pd.concat(counts).groupby(level=[0, 1]).sum()]
+        if first is None:
             return
-        k, v = np.concatenate(keys), np.concatenate(values)
-        step = _same(k[1:], k[:-1]) & ~pd.isna(v[1:]) & ~pd.isna(v[:-1])
-        pairs = pd.DataFrame({"from_v": v[:-1][step], "to_v": v[1:][step]})
-        counted = pairs.groupby(["from_v", "to_v"], sort=False).size().reset_index(name="n")
-        out = pd.DataFrame({
-            "kind": [_PAIRS] * len(counted) + [_FIRST, _LAST],
+        counted = pd.concat(counts).groupby(level=[0, 1]).sum().rename("n").reset_index()
+        m = len(counted)
+        yield pd.DataFrame({
+            "kind": [_PAIRS] * m + [_FIRST, _LAST],
             "pid": pid,
-            "k": [None] * len(counted) + [k[0], k[-1]],
+            "k": [None] * m + [first[0], last[0]],
             "from_v": list(counted["from_v"]) + [None, None],
             "to_v": list(counted["to_v"]) + [None, None],
-            "v": [None] * len(counted) + [v[0], v[-1]],
+            "v": [None] * m + [first[1], last[1]],
             "n": list(counted["n"]) + [0, 0],
         })
-        yield out
 
     return run
 
@@ -63,8 +74,8 @@ def next_value_counts(rows: DataFrame, key: str, order: Sequence[Column], value:
 
     Rows of each ``key`` (nulls form one key) are taken in ``order``, which
     should break every tie; a pair is counted when two consecutive rows of
-    the same key both have a non-null value.  A task holds one partition's
-    keys and values as arrays.
+    the same key both have a non-null value.  A task holds one Arrow batch
+    and the pair counts it has found so far.
     """
     key_type = rows.schema[key].dataType.simpleString()
     value_type = rows.schema[value].dataType.simpleString()
