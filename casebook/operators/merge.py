@@ -77,11 +77,17 @@ def merge_stays(history: DataFrame, batch: DataFrame) -> DataFrame:
     are not inserted again, so merging a batch twice changes nothing.  Per
     customer in start order, each inserted stay closes the open stay before
     it: an open row (end 9999-12-31) followed by a new batch row ends the day
-    before that row starts.  One window per customer, on stays only.
+    before that row starts.
+
+    Only open history rows and the new rows take part in the per-customer
+    window: a closed history row keeps its end and closes nothing, so the
+    bulk of a long history passes straight through.
     """
     cols = NODE_STAYS.fieldNames()
     new = batch.select(*cols).join(history.select(*STAY_KEY), STAY_KEY, "left_anti")
-    rows = history.select(*cols, F.lit(False).alias("_new")).unionByName(
+    is_open = F.col("end_date") == F.lit(OPEN_END)
+    settled = history.where(~F.coalesce(is_open, F.lit(False))).select(*cols)
+    moving = history.where(is_open).select(*cols, F.lit(False).alias("_new")).unionByName(
         new.select(*cols, F.lit(True).alias("_new"))
     )
     # Rows after each row in (start_date, _new, node_id, region_id, end_date) order,
@@ -93,10 +99,9 @@ def merge_stays(history: DataFrame, batch: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     next_new = F.min(F.when(F.col("_new"), F.col("start_date"))).over(later)
-    end = F.when(
-        (F.col("end_date") == F.lit(OPEN_END)) & next_new.isNotNull(), F.date_sub(next_new, 1)
-    ).otherwise(F.col("end_date"))
-    return rows.select("customer_id", "region_id", "node_id", "start_date", end.alias("end_date"))
+    end = F.when(is_open & next_new.isNotNull(), F.date_sub(next_new, 1)).otherwise(F.col("end_date"))
+    moved = moving.select("customer_id", "region_id", "node_id", "start_date", end.alias("end_date"))
+    return settled.select(*moved.columns).unionByName(moved)
 
 
 class StayHistory(VersionedTable):
