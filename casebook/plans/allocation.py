@@ -118,41 +118,48 @@ def node_utilisation(stays: DataFrame) -> DataFrame:
 
     The days run from the first stay start to the last dated event (the
     latest start or closed end); every day's rows equal ``allocation_as_of``
-    of that day.  Each customer's stays on a node are first merged into
-    islands of consecutive covered days, so overlapping or repeated stays
-    count once; an island adds +1 on its first day and -1 the day after its
-    last, and a running sum over a per-node calendar gives the daily count.
-    Every window runs on one (region, node, customer) or one (region, node)
-    calendar, and the calendar has one row per node and day.
+    of that day.  Each stay adds +1 on its first day and -1 the day after its
+    last; summed per (region, node, customer, day) by a partial aggregate,
+    their running sum is how many of the customer's stays cover the day, so
+    overlapping or repeated stays count once when that number turns positive
+    and leave when it returns to zero.  Those turns, summed per node and day
+    and run over a per-node calendar, give the daily count.  Every window runs
+    over one row per event day, so its size is bounded by the calendar, not by
+    how many stays a customer has.
     """
     valid = stays.where(
         F.col("customer_id").isNotNull() & F.col("start_date").isNotNull()
         & F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date"))
-    ).select("region_id", "node_id", "customer_id", "start_date", "end_date").distinct()
-    keys = ["region_id", "node_id", "customer_id"]
-    ordered = Window.partitionBy(*keys).orderBy("start_date", "end_date")
-    reach = F.max("end_date").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    starts_island = reach.isNull() | (F.col("start_date") > F.date_add(reach, 1))
-    marked = valid.withColumn("_island", F.sum(starts_island.cast("int")).over(ordered))
-    islands = marked.groupBy(*keys, "_island").agg(
-        F.min("start_date").alias("first_day"), F.max("end_date").alias("last_day")
     )
-    events = islands.select(
-        "region_id", "node_id", F.explode(F.array(
-            F.struct(F.col("first_day").alias("day"), F.lit(1).alias("delta")),
-            F.struct(F.when(F.col("last_day") != F.lit(OPEN_END), F.date_add("last_day", 1)).alias("day"),
+    edges = valid.select(
+        "region_id", "node_id", "customer_id", F.explode(F.array(
+            F.struct(F.col("start_date").alias("day"), F.lit(1).alias("delta")),
+            F.struct(F.when(F.col("end_date") != F.lit(OPEN_END), F.date_add("end_date", 1)).alias("day"),
                      F.lit(-1).alias("delta")),
         )).alias("e"),
-    ).select("region_id", "node_id", "e.day", "e.delta").where(F.col("day").isNotNull())
-    dated = valid.select(
-        F.col("start_date").alias("d")
-    ).unionByName(valid.where(F.col("end_date") != F.lit(OPEN_END)).select(F.col("end_date").alias("d")))
+    ).select("region_id", "node_id", "customer_id", "e.day", "e.delta").where(F.col("day").isNotNull())
+    keys = ["region_id", "node_id", "customer_id"]
+    per_day = edges.groupBy(*keys, "day").agg(F.sum("delta").alias("delta"))
+    covering = F.sum("delta").over(
+        Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    counted = per_day.withColumn("covering", covering)
+    before = F.col("covering") - F.col("delta")
+    turns = counted.select(
+        "region_id", "node_id", "day",
+        (F.when((before == 0) & (F.col("covering") > 0), 1)
+         .when((before > 0) & (F.col("covering") == 0), -1)
+         .otherwise(0)).alias("delta"),
+    ).where(F.col("delta") != 0)
+    dated = valid.select(F.col("start_date").alias("d")).unionByName(
+        valid.where(F.col("end_date") != F.lit(OPEN_END)).select(F.col("end_date").alias("d"))
+    )
     horizon = dated.agg(F.max("d")).scalar()
-    nodes = events.groupBy("region_id", "node_id").agg(F.min("day").alias("first_day"))
+    nodes = turns.groupBy("region_id", "node_id").agg(F.min("day").alias("first_day"))
     calendar = nodes.select(
         "region_id", "node_id", F.explode(F.sequence("first_day", horizon)).alias("day"), F.lit(0).alias("delta")
     )
-    daily = events.where(F.col("day") <= horizon).unionByName(calendar).groupBy("region_id", "node_id", "day").agg(
+    daily = turns.where(F.col("day") <= horizon).unionByName(calendar).groupBy("region_id", "node_id", "day").agg(
         F.sum("delta").alias("delta")
     )
     node_days = Window.partitionBy("region_id", "node_id").orderBy("day").rowsBetween(
