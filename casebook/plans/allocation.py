@@ -217,32 +217,50 @@ def region_summary(stays: DataFrame, regions: DataFrame) -> DataFrame:
 def node_deposit_volume(stays: DataFrame, ledger: DataFrame) -> DataFrame:
     """Deposits per (region, node), each placed on every stay covering its date.
 
-    A range join (start <= date <= end) on customer_id.  Deposits are first
-    reduced to (customer, date, count, amount) and stays to distinct rows with
-    multiplicity, so repeated rows on either side are counted by arithmetic
-    rather than by extra join output; the equi-key customer_id lets Spark
-    shuffle-join (or broadcast) instead of a nested loop.
+    A sweep over days instead of a range join: each stay row adds +1 on its
+    first day and -1 the day after its last (none for the open marker), so
+    per (customer, region, node) the running sum of these steps is how many
+    stay rows cover a day.  Each customer's deposits, reduced to one row per
+    day, are copied onto that customer's (region, node) pairs and weighted by
+    the coverage on their day.  Every shuffle and window then carries at most
+    one row per customer, node and day, however many stays or deposits a
+    customer has, and no deposit is paired with stays that do not cover it.
     """
     deposits = (
-        ledger.where((F.col("txn_type") == F.lit(DEPOSIT)) & F.col("txn_amount").isNotNull())
-        .groupBy("customer_id", "txn_date")
+        ledger.where(
+            (F.col("txn_type") == F.lit(DEPOSIT)) & F.col("txn_amount").isNotNull()
+            & F.col("customer_id").isNotNull() & F.col("txn_date").isNotNull()
+        )
+        .groupBy("customer_id", F.col("txn_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("txn_amount").alias("amount"))
     )
-    covering = (
-        stays.where(F.col("end_date").isNotNull())
-        .groupBy("customer_id", "region_id", "node_id", "start_date", "end_date")
-        .agg(F.count(F.lit(1)).alias("mult"))
+    covering = stays.where(
+        F.col("customer_id").isNotNull() & F.col("start_date").isNotNull()
+        & F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date"))
+    )
+    keys = ["customer_id", "region_id", "node_id"]
+    steps = covering.select(
+        *keys, F.explode(F.array(
+            F.struct(F.col("start_date").alias("day"), F.lit(1).alias("step")),
+            F.struct(F.when(F.col("end_date") != F.lit(OPEN_END), F.date_add("end_date", 1)).alias("day"),
+                     F.lit(-1).alias("step")),
+        )).alias("e"),
+    ).select(*keys, "e.day", "e.step").where(F.col("day").isNotNull())
+    nodes = covering.select(*keys).distinct()
+    placed = deposits.join(nodes, "customer_id")
+    timeline = (
+        steps.select(*keys, "day", "step", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("amount"))
+        .unionByName(placed.select(*keys, "day", F.lit(0).cast("long").alias("step"), "n", "amount"))
+        .groupBy(*keys, "day")
+        .agg(F.sum("step").alias("step"), F.sum("n").alias("n"), F.sum("amount").alias("amount"))
     )
-    d, s = deposits.alias("d"), covering.alias("s")
-    pairs = d.join(
-        s,
-        (F.col("d.customer_id") == F.col("s.customer_id"))
-        & (F.col("s.start_date") <= F.col("d.txn_date"))
-        & (F.col("d.txn_date") <= F.col("s.end_date")),
+    days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weighted = timeline.withColumn("cover", F.sum("step").over(days)).where(
+        (F.col("cover") > 0) & (F.col("n") > 0)
     )
-    return pairs.groupBy("s.region_id", "s.node_id").agg(
-        F.sum(F.col("d.n") * F.col("s.mult")).alias("deposits"),
-        F.sum(F.col("d.amount") * F.col("s.mult")).alias("deposit_amount"),
+    return weighted.groupBy("region_id", "node_id").agg(
+        F.sum(F.col("n") * F.col("cover")).cast("long").alias("deposits"),
+        F.sum(F.col("amount") * F.col("cover")).cast("long").alias("deposit_amount"),
     )
 
 

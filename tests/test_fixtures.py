@@ -183,3 +183,33 @@ def test_node_utilisation_agrees_with_each_day_as_of(spark):
     while day <= d("2020-01-10"):
         assert got.get(day, set()) == set(rows(allocation.allocation_as_of(stays, day)))
         day += dt.timedelta(days=1)
+
+
+def test_node_deposit_volume_matches_brute_force_with_a_hot_customer(spark):
+    import random
+
+    rng = random.Random(3)
+    base = dt.date(2020, 1, 1)
+    day = lambda: base + dt.timedelta(days=rng.randint(0, 40))
+    stay_rows, entries = [], []
+    # customer 1 holds most stays (many overlapping) and most deposits
+    for c, n_stays, n_entries in [(1, 150, 400)] + [(c, rng.randint(0, 4), rng.randint(0, 8)) for c in range(2, 25)]:
+        for _ in range(n_stays):
+            start = day()
+            end = rng.choice([OPEN, None, start - dt.timedelta(days=1), start + dt.timedelta(days=rng.randint(0, 12))])
+            stay_rows.append((c, rng.choice([1, 2, None]), rng.randint(1, 3), start, end))
+        for _ in range(n_entries):
+            kind = rng.choice(["deposit", "deposit", "purchase", "Deposit"])
+            entries.append((c, day(), kind, rng.choice([5, 10, None]), dt.datetime(2020, 3, 1)))
+    stays = frame(spark, "node_stays", stay_rows)
+    ledger_rows = frame(spark, "ledger_entries", entries)
+    expected: dict = {}
+    for c, t, kind, amount, _ in entries:
+        if kind != "deposit" or amount is None:
+            continue
+        for sc, region, node, start, end in stay_rows:
+            if sc == c and end is not None and start <= t <= end:
+                n, a = expected.get((region, node), (0, 0))
+                expected[(region, node)] = (n + 1, a + amount)
+    got = {(r, n): (k, a) for r, n, k, a in rows(allocation.node_deposit_volume(stays, ledger_rows))}
+    assert got == expected
