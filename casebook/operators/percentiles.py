@@ -1,11 +1,15 @@
 """Percentiles per group: exact with interpolation, or rank-bounded approximate.
 
-Exact percentiles do not hold a group's values in one aggregation buffer.  The
-values are first reduced to a histogram ``(group, value, count)`` by a partial
-aggregate (so repeated values of a hot group collapse map-side), then a
-per-group running count locates the two order statistics around each
-position ``p * (n - 1)``.  The window sort spills to disk, so a group with
-many distinct values needs disk, not memory.
+Exact percentiles do not hold a group's values in one aggregation buffer, nor
+one group's values in one window partition.  The values are first reduced to
+a histogram ``(group, value, count)`` by a partial aggregate (so repeated
+values of a hot group collapse map-side).  Each histogram row then falls in
+one of ``BUCKETS`` equal-width buckets of the value range; the bucket is a
+monotone function of the value, so buckets hold consecutive values.  Bucket
+totals and their running sum per group (at most ``BUCKETS`` rows per group)
+give each bucket's first rank, and a running count inside each (group,
+bucket) gives every value's exact rank.  The two order statistics around each
+position ``p * (n - 1)`` are then picked by an aggregate.
 """
 
 from __future__ import annotations
@@ -15,6 +19,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Equal-width value buckets per group for exact percentiles.
+BUCKETS = 65536
+
+
+def _on(groups: Sequence[str], extra: Sequence[str], left: DataFrame, right: DataFrame):
+    """Join condition: ``groups`` equal with nulls matching, ``extra`` plainly equal."""
+    cond = [left[g].eqNullSafe(right[f"_k_{g}"]) for g in groups]
+    cond += [left[c] == right[f"_k_{c}"] for c in extra]
+    return cond
+
 
 def exact_percentiles(
     df: DataFrame,
@@ -22,6 +36,7 @@ def exact_percentiles(
     value_col: str,
     percentages: Sequence[float],
     names: Sequence[str],
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Linear-interpolated percentiles (``percentile_cont``) of ``value_col`` per group.
 
@@ -35,13 +50,27 @@ def exact_percentiles(
         .groupBy(*groups, F.col(value_col).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    order = Window.partitionBy(*groups).orderBy("_v")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*groups)
-    ranked = (
-        hist.withColumn("_hi", F.sum("_c").over(running))
-        .withColumn("_n", F.sum("_c").over(whole))
-        .withColumn("_lo", F.col("_hi") - F.col("_c"))
+    span = hist.agg(F.min("_v").cast("double").alias("lo"), F.max("_v").cast("double").alias("hi"))
+    lo = span.select("lo").scalar()
+    width = span.select("hi").scalar() - lo
+    scale = F.when(width > 0, F.lit(float(buckets - 1)) / width).otherwise(F.lit(0.0))
+    placed = hist.withColumn("_b", F.floor((F.col("_v").cast("double") - lo) * scale).cast("long"))
+    totals = placed.groupBy(*groups, "_b").agg(F.sum("_c").alias("_bc"))
+    per_group = Window.partitionBy(*groups)
+    starts = totals.select(
+        *[F.col(g).alias(f"_k_{g}") for g in groups], F.col("_b").alias("_k__b"),
+        (F.sum("_bc").over(per_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+         - F.col("_bc")).alias("_base"),
+        F.sum("_bc").over(per_group).alias("_n"),
+    )
+    based = placed.join(starts, _on(groups, ["_b"], placed, starts)).drop(
+        *[f"_k_{g}" for g in groups], "_k__b"
+    )
+    in_bucket = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = based.withColumn("_hi", F.col("_base") + F.sum("_c").over(in_bucket)).withColumn(
+        "_lo", F.col("_hi") - F.col("_c")
     )
     aggs = []
     for i, p in enumerate(percentages):
