@@ -77,3 +77,28 @@ def test_level_revenues_add_up_to_joined_total(spark):
     for level in ("segment_name", "category_name"):
         total = products.level_totals(lines, catalog, level).agg(F.sum("total_revenue")).first()[0]
         assert total == joined
+
+
+def _window_keys(plan: str) -> list[str]:
+    """The partition-by lists of every Window operator in a plan string."""
+    import re
+
+    return re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
+
+
+@pytest.mark.parametrize("name", ["bank_node_transitions", "bank_node_deposit_volume", "bank_node_utilisation"])
+def test_stay_analyses_have_no_window_over_a_customers_stays(spark, name):
+    df = getattr(jobs, name)(spark, ROOT)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "RangeJoin" not in plan and "BroadcastNestedLoopJoin" not in plan
+    for keys in _window_keys(plan):
+        # a window keyed by customer alone would hold all of one customer's stays
+        assert not keys.strip().startswith("customer_id") or "," in keys, f"{name}: window over [{keys}]"
+
+
+def test_global_percentiles_rank_inside_value_buckets(spark):
+    df = jobs.retail_revenue_quartiles(spark, ROOT)
+    df.write.format("noop").mode("overwrite").save()
+    keyed = [k for k in _window_keys(_plan(df)) if k.strip()]
+    assert any(k.strip().startswith("_b") for k in keyed)
