@@ -73,35 +73,60 @@ class VersionedTable:
 def merge_stays(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge new stays into a stay history.
 
-    Batch rows already in the history (same customer, start, node and region)
-    are not inserted again, so merging a batch twice changes nothing.  Per
-    customer in start order, each inserted stay closes the open stay before
-    it: an open row (end 9999-12-31) followed by a new batch row ends the day
-    before that row starts.
-
-    Only open history rows and the new rows take part in the per-customer
-    window: a closed history row keeps its end and closes nothing, so the
-    bulk of a long history passes straight through.
+    Batch rows already in the history (same customer, start, node and region,
+    nulls matching nulls) are not inserted again, so merging a batch twice
+    changes nothing.  Per customer in (start, new-after-old, node, region, end) order, each inserted
+    stay closes the open stay before it: an open row (end 9999-12-31)
+    followed by a new row ends the day before that new row starts.  Exact
+    repeats of a new row do not close one another.
+
+    Only the customers' distinct new start days drive the closing: an open
+    history stay ends before the first new start on or after its own start,
+    and an open new stay before a new stay later on its own start day, or
+    else before the next new start day.  The per-customer windows run over
+    start days (bounded by the calendar) and the open history stays, never
+    over all of a customer's rows.
     """
     cols = NODE_STAYS.fieldNames()
-    new = batch.select(*cols).join(history.select(*STAY_KEY), STAY_KEY, "left_anti")
-    is_open = F.col("end_date") == F.lit(OPEN_END)
-    settled = history.where(~F.coalesce(is_open, F.lit(False))).select(*cols)
-    moving = history.where(is_open).select(*cols, F.lit(False).alias("_new")).unionByName(
-        new.select(*cols, F.lit(True).alias("_new"))
+    seen = history.select(*[F.col(c).alias(f"_h_{c}") for c in STAY_KEY])
+    # null key parts match too, so a batch with a null node merges once
+    same_key = [F.col(c).eqNullSafe(F.col(f"_h_{c}")) for c in STAY_KEY]
+    new = batch.select(*cols).join(seen, same_key, "left_anti")
+    is_open = F.coalesce(F.col("end_date") == F.lit(OPEN_END), F.lit(False))
+    rank_key = F.struct("node_id", "region_id", "end_date")
+    starts = new.groupBy("customer_id", "start_date").agg(F.max(rank_key).alias("_last"))
+    by_start = Window.partitionBy("customer_id").orderBy(F.col("start_date").asc_nulls_first())
+    starts = starts.withColumn("_next", F.lead("start_date").over(by_start))
+
+    def closed(df: DataFrame, next_new) -> DataFrame:
+        end = F.when(is_open & next_new.isNotNull(), F.date_sub(next_new, 1)).otherwise(F.col("end_date"))
+        return df.select("customer_id", "region_id", "node_id", "start_date", end.alias("end_date"))
+
+    # open new stays: a later new stay on the same start day, else the next start day
+    keyed = starts.select(
+        F.col("customer_id").alias("_c"), F.col("start_date").alias("_s"), "_last", "_next"
+    )
+    new_open = new.where(is_open).join(
+        keyed, F.col("customer_id").eqNullSafe(F.col("_c")) & F.col("start_date").eqNullSafe(F.col("_s"))
+    )
+    new_next = F.when(rank_key < F.col("_last"), F.col("start_date")).otherwise(F.col("_next"))
+    moved_new = closed(new_open, new_next)
+
+    # open history stays: the first new start on or after their own start
+    lookups = history.where(is_open).select(*cols, F.lit(0).alias("_is_start")).unionByName(
+        starts.select("customer_id", "start_date", F.lit(1).alias("_is_start")), allowMissingColumns=True
     )
-    # Rows after each row in (start_date, _new, node_id, region_id, end_date) order,
-    # read as the rows before it in the reverse order: a growing frame, which
-    # Spark keeps in one pass, where a shrinking one is recomputed per row.
     later = (
         Window.partitionBy("customer_id")
-        .orderBy(*[F.col(c).desc_nulls_last() for c in ("start_date", "_new", "node_id", "region_id", "end_date")])
+        .orderBy(F.col("start_date").desc_nulls_last(), F.col("_is_start").desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    next_new = F.min(F.when(F.col("_new"), F.col("start_date"))).over(later)
-    end = F.when(is_open & next_new.isNotNull(), F.date_sub(next_new, 1)).otherwise(F.col("end_date"))
-    moved = moving.select("customer_id", "region_id", "node_id", "start_date", end.alias("end_date"))
-    return settled.select(*moved.columns).unionByName(moved)
+    first_after = F.min(F.when(F.col("_is_start") == 1, F.col("start_date"))).over(later)
+    looked = lookups.withColumn("_first", first_after).where(F.col("_is_start") == 0)
+    moved_history = closed(looked, F.col("_first"))
+
+    settled = history.where(~is_open).select(*cols).unionByName(new.where(~is_open).select(*cols))
+    return settled.unionByName(moved_history).unionByName(moved_new)
 
 
 class StayHistory(VersionedTable):

@@ -225,3 +225,39 @@ def test_stay_merge_matches_brute_force(spark):
             end = min(later) - dt.timedelta(days=1)
         expected.append((r[0], r[1], r[2], r[3], end))
     assert got == sorted(expected)
+
+
+def test_stay_merge_orders_nulls_and_same_day_stays_like_the_brute_force(spark):
+    rng = random.Random(29)
+    open_end = dt.date(9999, 12, 31)
+    base = dt.date(2020, 1, 1)
+
+    def stay():
+        start = base + dt.timedelta(days=rng.randint(0, 8))
+        end = rng.choice([open_end, open_end, None, start + dt.timedelta(days=rng.randint(0, 5))])
+        return (rng.randint(1, 4), rng.choice([1, 2, None]), rng.choice([1, 2, 3, None]), start, end)
+
+    history = [stay() for _ in range(80)]
+    # repeats inside the batch are distinct rows here, so each has one place in the order
+    batch = list(dict.fromkeys(stay() for _ in range(50))) + history[:6]
+    got = sorted(
+        rows(merge_stays(frame(spark, "node_stays", history), frame(spark, "node_stays", batch))),
+        key=repr,
+    )
+
+    def nulls_first(v):
+        return (0, 0) if v is None else (1, v)
+
+    key = lambda r: (r[0], r[3], r[2], r[1])  # customer, start, node, region
+    known = {key(r) for r in history}
+    new = [r for r in batch if key(r) not in known]
+    tagged = [(r, False) for r in history] + [(r, True) for r in new]
+    place = lambda r, is_new: (r[3], is_new, nulls_first(r[2]), nulls_first(r[1]), nulls_first(r[4]))
+    expected = []
+    for r, is_new in tagged:
+        later = [s[3] for s, s_new in tagged if s_new and s[0] == r[0] and place(s, s_new) > place(r, is_new)]
+        end = r[4]
+        if end == open_end and later:
+            end = min(later) - dt.timedelta(days=1)
+        expected.append((r[0], r[1], r[2], r[3], end))
+    assert got == sorted(expected, key=repr)
