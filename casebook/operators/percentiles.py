@@ -50,9 +50,11 @@ def exact_percentiles(
         .groupBy(*groups, F.col(value_col).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    span = hist.agg(F.min("_v").cast("double").alias("lo"), F.max("_v").cast("double").alias("hi"))
-    lo = span.select("lo").scalar()
-    width = span.select("hi").scalar() - lo
+    span = hist.agg(
+        F.struct(F.min("_v").cast("double").alias("lo"), F.max("_v").cast("double").alias("hi"))
+    ).scalar()
+    lo = span.getField("lo")
+    width = span.getField("hi") - lo
     scale = F.when(width > 0, F.lit(float(buckets - 1)) / width).otherwise(F.lit(0.0))
     placed = hist.withColumn("_b", F.floor((F.col("_v").cast("double") - lo) * scale).cast("long"))
     totals = placed.groupBy(*groups, "_b").agg(F.sum("_c").alias("_bc"))
