@@ -102,3 +102,17 @@ def test_global_percentiles_rank_inside_value_buckets(spark):
     df.write.format("noop").mode("overwrite").save()
     keyed = [k for k in _window_keys(_plan(df)) if k.strip()]
     assert any(k.strip().startswith("_b") for k in keyed)
+
+
+@pytest.mark.parametrize("name", ["bank_node_transitions", "bank_node_utilisation", "bank_node_deposit_volume"])
+def test_stay_analyses_do_not_depend_on_the_partition_count(spark, name):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "3", "37"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(rows(getattr(jobs, name)(spark, data_dir("odd"))), key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2]
+    assert results[0]
