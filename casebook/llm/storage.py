@@ -1,0 +1,21 @@
+"""Intermediate tables in the shared folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from casebook.session import output_path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    This cuts the lineage: later steps start from files that outlive any
+    executor, and Spark knows their real size when it plans a join.  Every
+    call takes a fresh folder.
+    """
+    path = output_path(df.sparkSession, "corpus", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
