@@ -9,6 +9,7 @@ from casebook.llm.credentials import learn_formats, secret_spans
 from casebook.llm.mixing import mix_plan, with_copies
 from casebook.llm.neighbours import nearest_neighbours
 from casebook.llm.packing import pack, token_pieces
+from casebook.llm.passages import shared_passages
 from casebook.llm.quality_model import AdditiveModel, fit_quality, quality_score
 from casebook.llm.quality_rules import quality_rules
 from casebook.llm.simhash import near_duplicates
@@ -61,6 +62,11 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     return quality_rules(read(spark, root, "documents"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    return shared_passages(read(spark, root, "documents"))
+
+
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document piece in training sequences, with a checksum of its token ids."""
     pieces = token_pieces(read(spark, root, "documents"))
