@@ -54,6 +54,15 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "product_catalog")
 
 
+def _source_tag(root):
+    return hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+
+
+def _output(spark, root, *parts):
+    """A folder for results of the extracts below ``root``, apart from those of other extracts."""
+    return output_path(spark, *parts, _source_tag(root))
+
+
 # Inspections of the loaded data.
 
 def bank_node_row_count(spark, root):
@@ -92,7 +101,7 @@ def bank_reallocation_percentiles(spark, root):
 
 def bank_node_tenure(spark, root):
     """Stored tenure table, the shared input of the reallocation analyses."""
-    return _stored(spark, allocation.node_tenure(_stays(spark, root)), "models", "node_tenure")
+    return _stored(spark, root, allocation.node_tenure(_stays(spark, root)), "models", "node_tenure")
 
 
 def bank_current_allocation(spark, root):
@@ -205,7 +214,7 @@ def retail_member_avg_revenue(spark, root):
 
 def retail_transaction_facts(spark, root):
     """Stored one-row-per-transaction summary table."""
-    return _stored(spark, transactions.transaction_facts(_lines(spark, root)), "models", "transaction_facts")
+    return _stored(spark, root, transactions.transaction_facts(_lines(spark, root)), "models", "transaction_facts")
 
 
 def retail_daily_sales(spark, root):
@@ -307,7 +316,9 @@ def retail_frequent_itemsets(spark, root):
 # Product dimension.
 
 def catalog_rebuild(spark, root):
-    return catalog.rebuild_catalog(read_table(spark, root, "product_tree"), read_table(spark, root, "style_prices"))
+    """Stored product dimension, rebuilt from the hierarchy and the price list."""
+    rebuilt = catalog.rebuild_catalog(read_table(spark, root, "product_tree"), read_table(spark, root, "style_prices"))
+    return _stored(spark, root, rebuilt, "models", "product_catalog")
 
 
 def catalog_price_drift(spark, root):
@@ -318,44 +329,44 @@ def catalog_price_drift(spark, root):
 
 def load_node_stays(spark, root):
     return loaders.load_node_stays(
-        _stays(spark, root), read_table(spark, root, "bank_regions"), output_path(spark, "loads", "node_stays")
+        _stays(spark, root), read_table(spark, root, "bank_regions"), _output(spark, root, "loads", "node_stays")
     )
 
 
 def load_ledger_entries(spark, root):
-    return loaders.load_ledger_entries(_ledger(spark, root), output_path(spark, "loads", "ledger_entries"))
+    return loaders.load_ledger_entries(_ledger(spark, root), _output(spark, root, "loads", "ledger_entries"))
 
 
 def load_product_catalog(spark, root):
-    return loaders.load_product_catalog(_catalog(spark, root), output_path(spark, "loads", "product_catalog"))
+    return loaders.load_product_catalog(_catalog(spark, root), _output(spark, root, "loads", "product_catalog"))
 
 
 def load_basket_lines(spark, root):
-    return loaders.load_basket_lines(_lines(spark, root), output_path(spark, "loads", "basket_lines"))
+    return loaders.load_basket_lines(_lines(spark, root), _output(spark, root, "loads", "basket_lines"))
 
 
 # Clean copies and late arrivals.
 
-def _stored(spark, df, *parts):
-    path = output_path(spark, *parts)
+def _stored(spark, root, df, *parts):
+    path = _output(spark, root, *parts)
     write_table(df, path)
     return read_table_at(spark, path, df.schema)
 
 
 def ledger_dedup(spark, root):
-    return _stored(spark, dedup_rows(_ledger(spark, root)), "clean", "ledger_entries")
+    return _stored(spark, root, dedup_rows(_ledger(spark, root)), "clean", "ledger_entries")
 
 
 def basket_lines_dedup(spark, root):
-    return _stored(spark, dedup_rows(_lines(spark, root)), "clean", "basket_lines")
+    return _stored(spark, root, dedup_rows(_lines(spark, root)), "clean", "basket_lines")
 
 
 def ledger_late_entries(spark, root):
-    return arrivals.split_late_entries(_ledger(spark, root), output_path(spark, "arrivals", "ledger_entries"))
+    return arrivals.split_late_entries(_ledger(spark, root), _output(spark, root, "arrivals", "ledger_entries"))
 
 
 def retail_late_baskets(spark, root):
-    return arrivals.split_late_baskets(_lines(spark, root), output_path(spark, "arrivals", "basket_lines"))
+    return arrivals.split_late_baskets(_lines(spark, root), _output(spark, root, "arrivals", "basket_lines"))
 
 
 # Staging views, exports and column tests.
@@ -369,7 +380,7 @@ def stg_product_details(spark, root):
 
 
 def export_csv(spark, root):
-    return _export_csv(_catalog(spark, root), output_path(spark, "exports", "product_catalog"))
+    return _export_csv(_catalog(spark, root), _output(spark, root, "exports", "product_catalog"))
 
 
 def check_unique(spark, root):
@@ -381,7 +392,7 @@ def check_not_null(spark, root):
 
 
 def model_build_run(spark, root, is_test_run=True):
-    built = models.build_models(spark, root, output_path(spark, "models", "model_union_table"), is_test_run)
+    built = models.build_models(spark, root, _output(spark, root, "models", "model_union_table"), is_test_run)
     rows = [(m.model, m.kind, m.row_count) for m in built]
     return spark.createDataFrame(rows, "model string, kind string, row_count long")
 
@@ -406,7 +417,7 @@ RETAIL_ANALYSES = (
 
 def _report(spark, root, names, folder):
     analyses = {name: (lambda n=name: globals()[n](spark, root)) for name in names}
-    return reports.save_analyses(spark, analyses, output_path(spark, "reports", folder))
+    return reports.save_analyses(spark, analyses, _output(spark, root, "reports", folder))
 
 
 def bank_case_study_report(spark, root):
@@ -425,7 +436,7 @@ def full_refresh_run(spark, root, run_id=None, is_test_run=True):
 
     def build():
         built["models"] = models.build_models(
-            spark, root, output_path(spark, "models", "model_union_table"), is_test_run
+            spark, root, _output(spark, root, "models", "model_union_table"), is_test_run
         )
         if any(m.frame is None for m in built["models"]):
             raise refresh.StepFailed("a model failed")
@@ -434,7 +445,7 @@ def full_refresh_run(spark, root, run_id=None, is_test_run=True):
     def test():
         if "models" not in built:
             built["models"] = models.build_models(
-                spark, root, output_path(spark, "models", "model_union_table"), is_test_run
+                spark, root, _output(spark, root, "models", "model_union_table"), is_test_run
             )
         failing = [t for t in models.test_models(built["models"]) if t[3] != 0]
         if failing:
@@ -497,10 +508,6 @@ def closing_balance_incremental(spark, root):
     return store.merge_pending(_ledger(spark, root))
 
 
-def _source_tag(root):
-    return hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
-
-
 # Models.
 
 def member_propensity_model(spark, root):

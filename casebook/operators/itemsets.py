@@ -1,164 +1,36 @@
-"""Exact frequent itemsets by level-wise search over basket bitmasks.
-
-1. Items are numbered 0..N-1 over a dimension of checked size (the catalogue).
-2. Each basket becomes a bitmask over those items, ``ceil(N / 64)`` longs,
-   built with ``bit_or`` in the JVM straight from the lines: repeated lines
-   set the same bit again, and a basket with no qualifying line keeps the
-   zero mask, so it still counts in the total.  Identical masks collapse by a
-   partial aggregate into (mask, weight), which is persisted (memory, then
-   disk) because every level reads it; its lineage is two aggregates, so a
-   lost partition is simply recomputed.
-3. Level k: candidate k-sets come from the frequent (k-1)-sets (join on a
-   common prefix, keep those whose every (k-1)-subset is frequent).  Each task
-   counts, with numpy, the weighted masks containing each candidate; the
-   partial counts are summed by an aggregate and filtered by ``min_count``.
-
-Candidates and frequent sets are the size of the answer; past
-``MAX_CANDIDATES`` per level, or past ``MAX_ITEMS`` catalogue items, the search
-hands over to Spark ML's FP-growth, which is exact too.
-"""
+"""Exact frequent itemsets by Spark's parallel FP-growth."""
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators.joins import bounded_broadcast
-
-# Candidates per level counted by the bitmask search.
-MAX_CANDIDATES = 200_000
-# Most items a mask may cover (64 longs per basket).
-MAX_ITEMS = 4096
-# Mask rows x candidates x words compared at once inside a task.
-CHUNK_CELLS = 20_000_000
-
-
-def _words(n_items: int) -> int:
-    return max(1, math.ceil(n_items / 64))
-
-
-def basket_masks(baskets: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """(w0..wW-1, weight) from (txn_id, item) rows; a null or unlisted item sets no bit."""
-    spark = baskets.sparkSession
-    words = _words(len(ids))
-    positions = spark.createDataFrame(list(enumerate(ids)), "pos int, item string")
-    placed = baskets.join(F.broadcast(positions), "item", "left")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("pos") % 64).cast("int"))
-    word = F.floor(F.col("pos") / 64)
-    per_basket = placed.groupBy("txn_id").agg(
-        *[F.bit_or(F.when(word == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{w}") for w in range(words)]
-    )
-    return per_basket.groupBy(*[f"w{w}" for w in range(words)]).agg(F.count(F.lit(1)).alias("weight"))
-
-
-def _candidate_masks(candidates: Sequence[tuple[int, ...]], words: int) -> np.ndarray:
-    out = np.zeros((len(candidates), words), dtype=np.uint64)
-    for i, cand in enumerate(candidates):
-        for pos in cand:
-            out[i, pos // 64] |= np.uint64(1) << np.uint64(pos % 64)
-    return out
-
-
-def count_candidates(masks: DataFrame, candidates: Sequence[tuple[int, ...]], words: int) -> DataFrame:
-    """(cand, baskets): weighted number of basket masks containing each candidate (by index)."""
-    cmask = _candidate_masks(candidates, words)
-    cols = [f"w{w}" for w in range(words)]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(len(cmask), dtype=np.int64)
-        for pdf in batches:
-            rows = pdf[cols].to_numpy(dtype=np.int64).view(np.uint64)
-            weights = pdf["weight"].to_numpy(dtype=np.int64)
-            step = max(1, CHUNK_CELLS // max(1, len(cmask) * words))
-            for start in range(0, len(rows), step):
-                r = rows[start:start + step]
-                hit = ((r[:, None, :] & cmask[None, :, :]) == cmask[None, :, :]).all(axis=2)
-                totals += weights[start:start + step] @ hit
-        nz = np.nonzero(totals)[0]
-        yield pd.DataFrame({"cand": nz.astype(np.int64), "baskets": totals[nz]})
 
-    partial = masks.mapInPandas(run, "cand long, baskets long")
-    return partial.groupBy("cand").agg(F.sum("baskets").alias("baskets"))
-
-
-def next_candidates(frequent: Sequence[tuple[int, ...]]) -> list[tuple[int, ...]]:
-    """Apriori candidates: join sets sharing all but the last item; prune by frequent subsets."""
-    known = set(frequent)
-    by_prefix: dict[tuple[int, ...], list[int]] = {}
-    for s in sorted(frequent):
-        by_prefix.setdefault(s[:-1], []).append(s[-1])
-    out = []
-    for prefix, lasts in by_prefix.items():
-        for a, b in itertools.combinations(lasts, 2):
-            cand = (*prefix, a, b)
-            if all(sub in known for sub in itertools.combinations(cand, len(cand) - 1)):
-                out.append(cand)
-    return out
-
-
-def frequent_itemsets(baskets: DataFrame, ids: Sequence[str], min_support: float) -> DataFrame:
-    """Itemsets over ``ids`` found in at least ``min_support`` of the baskets.
+def frequent_itemsets_of(baskets: DataFrame, items: DataFrame, id_col: str, min_support: float) -> DataFrame:
+    """Itemsets over the dimension ``items`` found in at least ``min_support`` of the baskets.
 
     ``baskets`` holds (txn_id, item) rows, one or more per basket; an item
-    that is null or not in ``ids`` marks a line that adds nothing to the set.
-    Every txn_id counts in the total.  ``ids`` must be in binary order.
-    Returns (items, size, baskets) with items in binary order.
-    """
-    spark = baskets.sparkSession
-    ids = list(ids)
-    known = spark.createDataFrame([(i,) for i in ids], "item string")
-    if len(ids) > MAX_ITEMS:
-        return _fp_growth(baskets, known, len(ids), min_support)
-    words = _words(max(len(ids), 1))
-    masks = basket_masks(baskets, ids).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_baskets = masks.agg(F.sum("weight")).first()[0] or 0
-        min_count = max(1, math.ceil(min_support * n_baskets - 1e-9))
-        results: list[tuple[tuple[int, ...], int]] = []
-        candidates = [(i,) for i in range(len(ids))]
-        while candidates:
-            if len(candidates) > MAX_CANDIDATES:
-                return _fp_growth(baskets, known, len(ids), min_support)
-            counted = count_candidates(masks, candidates, words).where(F.col("baskets") >= min_count).collect()
-            level = sorted(candidates[r["cand"]] for r in counted)
-            results += [(candidates[r["cand"]], r["baskets"]) for r in counted]
-            candidates = next_candidates(level)
-    finally:
-        masks.unpersist()
-    rows = [([ids[i] for i in s], len(s), n) for s, n in results]
-    return spark.createDataFrame(rows, "items array<string>, size int, baskets long")
+    that is null or not in the dimension adds nothing to the set, but every
+    txn_id counts in the total.  Returns (items, size, baskets) with items in
+    binary order.
 
-
-def frequent_itemsets_of(baskets: DataFrame, items: DataFrame, id_col: str, min_support: float) -> DataFrame:
-    """``frequent_itemsets`` over the distinct ids of the dimension ``items``, any size.
-
-    Up to ``MAX_ITEMS`` ids the id list (fetched in one job of at most
-    ``MAX_ITEMS + 1`` rows) is taken in binary order for the bitmask search; a
-    larger dimension goes to FP-growth without leaving Spark.
+    The least number of baskets is worked out in exact decimal arithmetic: 7 of
+    100 baskets do have a support of 0.07.
     """
-    known = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item")).distinct()
-    head = [r[0] for r in known.limit(MAX_ITEMS + 1).collect()]
-    if len(head) > MAX_ITEMS:
-        return _fp_growth(baskets, known, known.count(), min_support)
-    return frequent_itemsets(baskets, sorted(head, key=lambda v: v.encode("utf-8")), min_support)
-
-
-def _fp_growth(baskets: DataFrame, known: DataFrame, n_known: int, min_support: float) -> DataFrame:
-    """FP-growth over the same baskets; items outside ``known`` are dropped, empty baskets kept."""
-    flagged = baskets.join(bounded_broadcast(known.withColumn("listed", F.lit(True)), n_known), "item", "left")
-    kept = F.when(F.col("listed"), F.col("item"))
-    sets = flagged.groupBy("txn_id").agg(F.collect_set(kept).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(sets)
+    known = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item"), F.lit(True).alias("listed")).distinct()
+    listed = F.when(F.col("listed"), F.col("item"))
+    sets = baskets.join(known, "item", "left").groupBy("txn_id").agg(F.collect_set(listed).alias("items"))
+    total = baskets.agg(F.count_distinct("txn_id")).first()[0]
+    least = max(1, math.ceil(Decimal(str(min_support)) * total))
+    # Spark rounds support times total up, so half a basket less gives ``least`` whatever the rounding error
+    support = min(1.0, (least - 0.5) / max(total, 1))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(sets)
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"),
         F.size("items").cast("int").alias("size"),
         F.col("freq").cast("long").alias("baskets"),
-    )
+    ).where(F.col("baskets") >= least)

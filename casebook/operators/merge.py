@@ -3,7 +3,8 @@
 Stored tables are written as numbered versions (``<path>/version=<n>``); a
 merge reads the current version and writes the next one, so a merge that
 stops midway leaves the current version intact and is simply redone.  A
-version counts only once its commit record exists.
+version counts only once its commit record exists.  One job at a time may
+merge into a table.
 """
 
 from __future__ import annotations
@@ -166,14 +167,22 @@ class MonthEndBalances:
         self.path = path.rstrip("/")
         self.table = VersionedTable(spark, f"{self.path}/balances", self.SCHEMA)
 
-    def merged_loads(self) -> set[str]:
-        return set(self.table.tags())
+    def merged_loads(self) -> dict[str, int]:
+        """The most rows that each merged load day had when it was merged."""
+        merged: dict[str, int] = {}
+        for tag in self.table.tags():
+            day, rows = tag.split()
+            merged[day] = max(merged.get(day, 0), int(rows))
+        return merged
 
     def pending_loads(self, ledger: DataFrame) -> list[str]:
-        """Load days present in ``ledger`` and not merged yet, in day order."""
-        days = ledger.select(utc_date_of("loaded_at").alias("d")).distinct().collect()
+        """Load days of ``ledger`` that are new or have grown since their merge, in day order."""
+        return sorted(self._unmerged(ledger))
+
+    def _unmerged(self, ledger: DataFrame) -> dict[str, int]:
+        days = ledger.groupBy(utc_date_of("loaded_at").cast("string").alias("day")).count().collect()
         done = self.merged_loads()
-        return sorted(str(r["d"]) for r in days if str(r["d"]) not in done)
+        return {r["day"]: r["count"] for r in days if r["count"] > done.get(r["day"], 0)}
 
     def _write_nets(self, ledger: DataFrame, days: Sequence[str]) -> None:
         loads = ledger.withColumn("load_day", utc_date_of("loaded_at").cast("string")).where(
@@ -190,12 +199,13 @@ class MonthEndBalances:
         )
 
     def merge(self, ledger: DataFrame, days: Sequence[str]) -> DataFrame:
-        """Merge the loads of ``days`` (already merged days are ignored)."""
-        days = [d for d in days if d not in self.merged_loads()]
+        """Merge the loads of ``days``; days that were merged and haven't grown are ignored."""
+        unmerged = self._unmerged(ledger)
+        days = [d for d in days if d in unmerged]
         if not days:
             return self.table.read()
         self._write_nets(ledger, days)
-        included = sorted(self.merged_loads() | set(days))
+        included = sorted({*self.merged_loads(), *days})
         nets = self.spark.read.schema(
             "customer_id long, end_of_month date, net long, load_day string"
         ).parquet(f"{self.path}/nets").where(F.col("load_day").isin(included))
@@ -207,7 +217,7 @@ class MonthEndBalances:
         )
         revised = running_balance(monthly, "end_of_month").select(*self.SCHEMA.fieldNames())
         kept = self.table.read().join(touched, "customer_id", "left_anti")
-        return self.table.commit(kept.unionByName(revised), days)
+        return self.table.commit(kept.unionByName(revised), [f"{day} {unmerged[day]}" for day in days])
 
     def merge_pending(self, ledger: DataFrame, loads_per_merge: int | None = None) -> DataFrame:
         """Merge every pending load in day order, ``loads_per_merge`` loads at a time (all when None)."""

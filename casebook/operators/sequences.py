@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casebook.sources.sinks import stored
+
 # Row kinds in the per-task output.
 _PAIRS, _FIRST, _LAST = 0, 1, 2
 
@@ -85,7 +87,8 @@ def next_value_counts(rows: DataFrame, key: str, order: Sequence[Column], value:
     schema = (
         f"kind int, pid int, k {key_type}, from_v {value_type}, to_v {value_type}, v {value_type}, n long"
     )
-    walked = ranged.select(key, value).mapInPandas(_walk(key, value), schema)
+    # Both parts below must come from the same cut of the rows, so the short reports are stored.
+    walked = stored(ranged.select(key, value).mapInPandas(_walk(key, value), schema), "walks")
     inside = walked.where(F.col("kind") == _PAIRS).select("from_v", "to_v", "n")
     ends = walked.where(F.col("kind") != _PAIRS).select("kind", "pid", "k", "v")
     link = Window.orderBy("pid", "kind")

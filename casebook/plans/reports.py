@@ -2,7 +2,7 @@
 
 The analyses are independent Spark jobs, so they are submitted from a small
 thread pool and run concurrently on the cluster; each writes its own CSV
-folder (header line, commas quoted) and is counted from what was written.
+folder (header line, commas quoted) and is counted while it is written.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from casebook.sources.sinks import read_csv, write_csv
+from casebook.sources.sinks import write_csv
 
 REPORT_SCHEMA = StructType(
     [StructField("analysis", StringType(), False), StructField("row_count", LongType(), False)]
@@ -32,10 +33,10 @@ def save_analyses(
 
     def run(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
         name, build = item
-        result = build()
-        path = f"{folder.rstrip('/')}/{name}"
-        write_csv(result, path)
-        return name, read_csv(spark, path, result.schema).count()
+        written = Observation()
+        result = build().observe(written, F.count(F.lit(1)).alias("rows"))
+        write_csv(result, f"{folder.rstrip('/')}/{name}")
+        return name, written.get["rows"]
 
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
         rows = list(pool.map(run, analyses.items()))

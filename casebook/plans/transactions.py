@@ -48,10 +48,16 @@ def transaction_revenue(lines: DataFrame) -> DataFrame:
 
 def revenue_quartiles(lines: DataFrame) -> DataFrame:
     """Interpolated quartiles of revenue per transaction (null ids form one transaction)."""
-    return exact_percentiles(
-        transaction_revenue(lines).withColumn("_all", F.lit(0)),
-        ["_all"], "revenue", QUARTILES, ("percentile_25", "percentile_50", "percentile_75"),
-    ).drop("_all")
+    names = ("percentile_25", "percentile_50", "percentile_75")
+    found = exact_percentiles(
+        transaction_revenue(lines).withColumn("_all", F.lit(0)), ["_all"], "revenue", QUARTILES, names
+    )
+    return _one_row(found, names)
+
+
+def _one_row(found: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """The only row of ``found``, or a row of nulls if there is none."""
+    return found.agg(*[F.max(name).alias(name) for name in names])
 
 
 def approx_revenue_quartiles(lines: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -59,7 +65,7 @@ def approx_revenue_quartiles(lines: DataFrame, accuracy: int = 1000) -> DataFram
         transaction_revenue(lines).withColumn("_all", F.lit(0)),
         ["_all"], "revenue", QUARTILES, ("q25", "q50", "q75"), accuracy,
     )
-    return out.select(*[F.col(c).cast("long").alias(c) for c in ("q25", "q50", "q75")])
+    return _one_row(out.select(*[F.col(c).cast("long").alias(c) for c in ("q25", "q50", "q75")]), ("q25", "q50", "q75"))
 
 
 def avg_discount(lines: DataFrame) -> DataFrame:
@@ -110,13 +116,19 @@ def transaction_facts(lines: DataFrame) -> DataFrame:
 
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Trading per shop-local calendar day of the basket start."""
-    return lines.groupBy(F.to_date("start_txn_time").alias("sales_date")).agg(
-        F.count_distinct("txn_id").alias("transactions"),
-        F.count_distinct(F.when(F.col("member"), F.col("txn_id"))).alias("member_transactions"),
+    baskets = lines.groupBy(F.to_date("start_txn_time").alias("sales_date"), "txn_id").agg(
+        F.bool_or("member").alias("member"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("qty").alias("total_qty"),
         F.sum(revenue()).alias("revenue"),
     )
+    return baskets.groupBy("sales_date").agg(
+        F.count("txn_id").alias("transactions"),
+        F.count(F.when(F.col("member"), F.col("txn_id"))).alias("member_transactions"),
+        F.sum("lines").alias("lines"),
+        F.sum("total_qty").alias("total_qty"),
+        F.sum("revenue").alias("revenue"),
+    )
 
 
 # DuckDB oracle SQL.

@@ -26,9 +26,12 @@ LEDGER_TYPES = ("deposit", "purchase", "withdrawal")
 
 
 def with_reasons(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataFrame:
-    """Add ``reason`` (failed check names joined by '; ', null when all pass) and ``load_status``."""
+    """Add ``reason`` (failed check names joined by '; ', null when all pass) and ``load_status``.
+
+    A check that a null makes undecided passes: ``not_null`` reports the null.
+    """
     failed = F.array_compact(
-        F.array(*[F.when(~F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks])
+        F.array(*[F.when(~F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in checks])
     )
     reason = F.when(F.size(failed) > 0, F.array_join(failed, "; "))
     return df.withColumn("reason", reason).withColumn(
@@ -67,7 +70,7 @@ def load_node_stays(stays: DataFrame, regions: DataFrame, path: str) -> DataFram
     )
     checks = not_null("customer_id", "region_id", "node_id", "start_date", "end_date") + [
         ("end_date before start_date", F.col("end_date") >= F.col("start_date")),
-        ("unknown region_id", F.col("_known_region")),
+        ("unknown region_id", F.col("_known_region") | F.col("region_id").isNull()),
     ]
     schema = schemas.NODE_STAYS
     write_split(with_reasons(tagged, checks).select(*schema.fieldNames(), "reason", STATUS), path, STATUS)
@@ -98,7 +101,7 @@ def load_product_catalog(catalog: DataFrame, path: str) -> DataFrame:
     counted = catalog.withColumn("_id_rows", F.count(F.lit(1)).over(Window.partitionBy("product_id")))
     checks = not_null("product_id", "product_name", "price") + [
         ("negative price", F.col("price") >= 0),
-        ("repeated product_id", F.col("_id_rows") == 1),
+        ("repeated product_id", (F.col("_id_rows") == 1) | F.col("product_id").isNull()),
     ]
     schema = schemas.PRODUCT_CATALOG
     write_split(with_reasons(counted, checks).select(*schema.fieldNames(), "reason", STATUS), path, STATUS)

@@ -9,9 +9,13 @@ each part is read back from its partition folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from casebook.session import output_path
+
 # CSV dialect: header line, comma separator, values quoted when they hold a
 # comma, quote or line break, with inner quotes doubled; null is an empty
 # unquoted field, an empty string a quoted one; blanks are kept as stored.
@@ -47,6 +51,18 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    This cuts the lineage: later steps start from files that outlive any
+    executor, and Spark knows their real size when it plans a join.  Every
+    call takes a fresh folder.
+    """
+    path = output_path(df.sparkSession, "steps", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_table_at(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)

@@ -10,12 +10,9 @@ same operation; the final result is then read from the sink.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     DateType,
     LongType,
@@ -25,29 +22,23 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from casebook.functions.ledger import ntz_epoch_micros, signed_amount
+from casebook.functions.ledger import ntz_epoch_micros
 from casebook.functions.retail import revenue
+from casebook.plans.ledger import monthly_net, running_balance
 from casebook.sources.schemas import BASKET_LINES
-from casebook.streaming.sinks import ChangelogSink, appended, latest
+from casebook.streaming.sinks import ChangelogSink, NewRowsSink, appended, latest
 
 # Lateness allowance of the hourly revenue stream: a line counts only when it
 # is loaded at most this long after its hour window ends.
 HOURLY_ALLOWANCE = dt.timedelta(days=4)
-# Event-time watermark delay of the hourly stream.  It exceeds the allowance
-# by more than the largest wall-clock offset from UTC, so that no line inside
-# the allowance is ever behind the watermark when lines arrive in load order.
-HOURLY_WATERMARK = "5 days"
-# Watermark delay of the line deduplication (arrival time); exact repeats
-# share their arrival time, so state older than this can be evicted.
-DEDUP_WATERMARK = "3 days"
 
 
-def run(query_builder, checkpoint: str, sink_path: str, output_mode: str = "update") -> None:
+def run(query_builder, checkpoint: str, sink: ChangelogSink, output_mode: str = "update") -> None:
     """Run a streaming DataFrame to completion of the available input."""
     query = (
         query_builder.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(ChangelogSink(sink_path))
+        .foreachBatch(sink)
         .trigger(availableNow=True)
         .start()
     )
@@ -73,83 +64,31 @@ def type_totals_stream(ledger: DataFrame) -> DataFrame:
 
 
 def type_totals(spark: SparkSession, ledger: DataFrame, base: str) -> DataFrame:
-    run(type_totals_stream(ledger), f"{base}/checkpoint", f"{base}/changes")
+    run(type_totals_stream(ledger), f"{base}/checkpoint", ChangelogSink(f"{base}/changes"))
     return latest(spark, f"{base}/changes", TYPE_TOTALS_SCHEMA, ["transaction_type"])
 
 
 # Ledger: month-end closing balances, revised by late entries.
 
-CLOSING_SCHEMA = StructType(
+NETS_SCHEMA = StructType(
     [
         StructField("customer_id", LongType(), True),
         StructField("end_of_month", DateType(), True),
-        StructField("closing_balance", LongType(), True),
+        StructField("net", LongType(), True),
     ]
 )
-def _encode(nets: dict[int, int | None]) -> str:
-    return ";".join(f"{m}:{'' if v is None else v}" for m, v in sorted(nets.items()))
 
 
-def _decode(text: str) -> dict[int, int | None]:
-    out: dict[int, int | None] = {}
-    for part in filter(None, text.split(";")):
-        m, v = part.split(":")
-        out[int(m)] = None if v == "" else int(v)
-    return out
-
-
-def _closing_update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a customer's new entries into per-month nets; emit all their month-end balances.
+def closing_balance(spark: SparkSession, ledger: DataFrame, base: str) -> DataFrame:
+    """Month-end balances of all entries read so far.
 
-    The state holds one net per active month (null while nothing has added),
-    so it stays small however many entries a customer has.  Entries arrive in
-    Arrow chunks, and each chunk is reduced per month before merging.
+    Every micro-batch stores its sums per customer and month; the balances are
+    added up from those of all batches, so a late entry revises its month and
+    the later ones, and the stream keeps no state.
     """
-    (customer_id,) = key
-    nets = _decode(state.get[0]) if state.exists else {}
-    for pdf in chunks:
-        sums = pdf.groupby("month")["signed"].sum(min_count=1)
-        for month, value in sums.items():
-            month = int(month)
-            prior = nets.get(month)
-            add = None if pd.isna(value) else int(value)
-            nets[month] = add if prior is None else (prior if add is None else prior + add)
-    state.update((_encode(nets),))
-    running: int | None = None
-    rows = []
-    for month in sorted(nets):
-        value = nets[month]
-        if value is not None:
-            running = value if running is None else running + value
-        rows.append((customer_id, month, running))
-    out = pd.DataFrame(rows, columns=["customer_id", "month", "closing_balance"])
-    out["closing_balance"] = out["closing_balance"].astype("Int64")
-    yield out
-
-
-def closing_balance_stream(ledger: DataFrame) -> DataFrame:
-    entries = ledger.select(
-        "customer_id",
-        F.unix_date(F.last_day("txn_date")).alias("month"),
-        signed_amount().alias("signed"),
-    )
-    updated = entries.groupBy("customer_id").applyInPandasWithState(
-        _closing_update,
-        "customer_id long, month int, closing_balance long",
-        "months string",
-        "Update",
-        GroupStateTimeout.NoTimeout,
-    )
-    return updated.select(
-        "customer_id",
-        F.date_from_unix_date("month").alias("end_of_month"),
-        "closing_balance",
-    )
-
-
-def closing_balance(spark: SparkSession, ledger: DataFrame, base: str) -> DataFrame:
-    run(closing_balance_stream(ledger), f"{base}/checkpoint", f"{base}/changes")
-    return latest(spark, f"{base}/changes", CLOSING_SCHEMA, ["customer_id", "end_of_month"])
+    run(ledger, f"{base}/checkpoint", ChangelogSink(f"{base}/changes", monthly_net), "append")
+    nets = appended(spark, f"{base}/changes", NETS_SCHEMA).groupBy("customer_id", "end_of_month").agg(F.sum("net").alias("net"))
+    return running_balance(nets, "end_of_month").select("customer_id", "end_of_month", "closing_balance")
 
 
 # Basket lines: running totals per product id.
@@ -171,19 +110,15 @@ def product_totals_stream(lines: DataFrame) -> DataFrame:
 
 
 def product_totals(spark: SparkSession, lines: DataFrame, base: str) -> DataFrame:
-    run(product_totals_stream(lines), f"{base}/checkpoint", f"{base}/changes")
+    run(product_totals_stream(lines), f"{base}/checkpoint", ChangelogSink(f"{base}/changes"))
     return latest(spark, f"{base}/changes", PRODUCT_TOTALS_SCHEMA, ["prod_id"])
 
 
 # Basket lines: deduplicated pass-through.
 
-def dedup_lines_stream(lines: DataFrame) -> DataFrame:
-    """Drop exact repeats; arrival time is part of the row, so its watermark bounds the state."""
-    return lines.withWatermark("loaded_at", DEDUP_WATERMARK).dropDuplicates(BASKET_LINES.fieldNames())
-
-
 def dedup_lines(spark: SparkSession, lines: DataFrame, base: str) -> DataFrame:
-    run(dedup_lines_stream(lines), f"{base}/checkpoint", f"{base}/changes", output_mode="append")
+    """Every distinct line read so far, once, however far apart its repeats arrive."""
+    run(lines, f"{base}/checkpoint", NewRowsSink(f"{base}/changes", BASKET_LINES, "loaded_at"), "append")
     return appended(spark, f"{base}/changes", BASKET_LINES)
 
 
@@ -199,26 +134,19 @@ HOURLY_PARTS_SCHEMA = StructType(
 )
 
 
-def hourly_parts_stream(lines: DataFrame, allowance: dt.timedelta = HOURLY_ALLOWANCE) -> DataFrame:
+def hourly_parts(lines: DataFrame, allowance: dt.timedelta = HOURLY_ALLOWANCE) -> DataFrame:
     """Per (hour window, txn_id): counted lines and revenue.
 
     A line counts when ``loaded_at <= window end + allowance``, both read as
-    UTC; this per-line test does not depend on batching.  The event-time
-    watermark only evicts windows that can no longer receive counted lines.
+    UTC.  The test looks at the line alone, so batching doesn't matter.
     """
     start = F.date_trunc("hour", F.col("start_txn_time"))
     end_micros = ntz_epoch_micros(start) + F.lit(3_600_000_000)
     allowed = F.unix_micros("loaded_at") <= end_micros + F.lit(int(allowance.total_seconds() * 1_000_000))
-    counted = (
-        lines.where(F.col("start_txn_time").isNotNull())
-        .withColumn("event_time", F.timestamp_micros(ntz_epoch_micros("start_txn_time")))
-        .withColumn("window_start", start)
-        .where(allowed)
-        .withWatermark("event_time", HOURLY_WATERMARK)
-    )
-    return counted.groupBy(F.window("event_time", "1 hour"), "window_start", "txn_id").agg(
+    counted = lines.where(F.col("start_txn_time").isNotNull() & allowed)
+    return counted.groupBy(start.alias("window_start"), "txn_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(revenue()).alias("revenue")
-    ).select("window_start", "txn_id", "lines", "revenue")
+    )
 
 
 def hourly_totals(parts: DataFrame) -> DataFrame:
@@ -231,8 +159,11 @@ def hourly_totals(parts: DataFrame) -> DataFrame:
 
 
 def hourly_revenue(spark: SparkSession, lines: DataFrame, base: str) -> DataFrame:
-    run(hourly_parts_stream(lines), f"{base}/checkpoint", f"{base}/changes")
-    parts = latest(spark, f"{base}/changes", HOURLY_PARTS_SCHEMA, ["window_start", "txn_id"])
+    """Revenue per hour of all lines read so far, added up from the sums that each micro-batch stores."""
+    run(lines, f"{base}/checkpoint", ChangelogSink(f"{base}/changes", hourly_parts), "append")
+    parts = appended(spark, f"{base}/changes", HOURLY_PARTS_SCHEMA).groupBy("window_start", "txn_id").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue")
+    )
     return hourly_totals(parts).select("window_start", "window_end", "transactions", "lines", "revenue")
 
 

@@ -10,7 +10,7 @@ nor doubles a row.  Readers take, per key, the row of the highest batch id
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +21,35 @@ BATCH = "batch_id"
 
 
 class ChangelogSink:
-    """``foreachBatch`` target writing each micro-batch to its own folder."""
+    """``foreachBatch`` target writing each micro-batch, as ``prepare`` makes it, to its own folder."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch):
         self.path = path.rstrip("/")
+        self.prepare = prepare
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+        self.prepare(batch).write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
+
+
+class NewRowsSink(ChangelogSink):
+    """Passes on the distinct rows of a micro-batch that no earlier one had.
+
+    Equal rows have equal values of ``time_col``, so only stored rows within the
+    batch's span of it are compared.
+    """
+
+    def __init__(self, path: str, schema: StructType, time_col: str):
+        super().__init__(path)
+        self.schema = schema
+        self.time_col = time_col
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        first, last = batch.agg(F.min(self.time_col), F.max(self.time_col)).first()
+        earlier = _read(batch.sparkSession, self.path, self.schema).where(
+            (F.col(BATCH) < batch_id) & (F.col(self.time_col).between(first, last) | F.col(self.time_col).isNull())
+        )
+        columns = self.schema.fieldNames()
+        super().__call__(batch.select(*columns).subtract(earlier.select(*columns)), batch_id)
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

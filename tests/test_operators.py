@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from casebook.functions.numeric import round_ratio
-from casebook.operators.cooccurrence import item_ids, pair_counts, pair_counts_of, triple_counts, triple_counts_of
-from casebook.operators.itemsets import basket_masks
+from casebook.operators.cooccurrence import basket_masks, pair_counts, pair_counts_of, triple_counts, triple_counts_of
+from casebook.operators.itemsets import frequent_itemsets_of
 from casebook.operators.percentiles import approx_percentiles, exact_percentiles
 from casebook.operators.sketches import heavy_hitters
 from casebook.plans import allocation, baskets, products
@@ -112,7 +112,7 @@ def small_baskets(spark):
 
 def test_pair_and_triple_counts_match_enumeration(spark, small_baskets):
     lines, catalog, sets, _ = small_baskets
-    ids = item_ids(catalog, "product_id", 64)
+    ids = sorted(r[0] for r in catalog.select("product_id").collect())
     txn_sets = basket_masks(baskets.basket_items(lines), ids)
     pairs = {(a, b): c for a, b, c in rows(pair_counts(txn_sets, ids))}
     exp_pairs = Counter()
@@ -171,22 +171,6 @@ def test_block_counts_with_a_hot_basket(spark):
     assert got == exp_triples
 
 
-def test_frequent_itemsets_past_the_mask_bound(spark, small_baskets, monkeypatch):
-    from casebook.operators import itemsets
-
-    lines, catalog, sets, all_txn = small_baskets
-    expected = _enumerate_frequent(list(sets.values()) + [set()] * (len(all_txn) - len(sets)), len(all_txn), 0.05)
-    monkeypatch.setattr(itemsets, "MAX_ITEMS", 3)
-    got = {tuple(i): (s, n) for i, s, n in rows(baskets.frequent_itemsets(lines, catalog, 0.05))}
-    assert got == expected
-
-
-def test_dense_limit_is_checked(spark, small_baskets):
-    _, catalog, _, _ = small_baskets
-    with pytest.raises(ValueError):
-        item_ids(catalog, "product_id", 5)
-
-
 def test_pair_report_and_top_triples(spark, small_baskets):
     lines, catalog, sets, _ = small_baskets
     report = {(a, b): (n, na, nb) for a, b, n, na, nb in rows(baskets.product_pair_counts(lines, catalog))}
@@ -258,47 +242,6 @@ def test_approx_top_products_bounds(spark):
         assert abs(e - exact[pid]) <= 0.01 * n
 
 
-def _enumerate_frequent(sets, n_baskets, min_support):
-    threshold = min_support * n_baskets
-    out = {}
-    frontier = [()]
-    universe = sorted({p for s in sets for p in s})
-    while frontier:
-        nxt = []
-        for base in frontier:
-            start = universe.index(base[-1]) + 1 if base else 0
-            for p in universe[start:]:
-                cand = (*base, p)
-                n = sum(1 for s in sets if set(cand) <= s)
-                if n >= threshold:
-                    out[cand] = (len(cand), n)
-                    nxt.append(cand)
-        frontier = nxt
-    return out
-
-
-def test_itemsets_with_multi_word_masks_and_fallback(spark, monkeypatch):
-    from casebook.operators import itemsets
-
-    rng = random.Random(21)
-    ids = [f"i{j:03d}" for j in range(90)]
-    sets = []
-    pairs = []
-    for t in range(300):
-        basket = set(rng.sample(ids[:8], rng.randint(0, 4))) | set(rng.sample(ids, rng.randint(0, 3)))
-        sets.append(basket)
-        pairs += [(f"t{t}", p) for p in basket]
-    # baskets with nothing in them still count in the total
-    pairs += [(f"t{t}", None) for t in range(len(sets))]
-    df = spark.createDataFrame(pairs, "txn_id string, item string")
-    expected = _enumerate_frequent(sets, len(sets), 0.02)
-    got = {tuple(i): (s, n) for i, s, n in rows(itemsets.frequent_itemsets(df, ids, 0.02))}
-    assert got == expected
-    monkeypatch.setattr(itemsets, "MAX_CANDIDATES", 1)
-    fallback = {tuple(i): (s, n) for i, s, n in rows(itemsets.frequent_itemsets(df, ids, 0.02))}
-    assert fallback == expected
-
-
 def test_next_value_counts_across_partitions(spark):
     from casebook.operators.sequences import next_value_counts
 
@@ -321,3 +264,12 @@ def test_next_value_counts_across_partitions(spark):
     assert got == dict(expected)
     parts = df.repartitionByRange(8, F.col("k").asc_nulls_first(), F.col("t").asc())
     assert parts.where(F.col("k") == 1).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_itemset_support_is_exact(spark):
+    baskets_of = [(f"t{i:03d}", "a" if i < 7 else None) for i in range(100)]
+    df = spark.createDataFrame(baskets_of, "txn_id string, item string")
+    known = spark.createDataFrame([("a",), ("b",)], "id string")
+    assert rows(frequent_itemsets_of(df, known, "id", 0.07)) == [(["a"], 1, 7)]
+    assert rows(frequent_itemsets_of(df, known, "id", 0.071)) == []
+    assert rows(frequent_itemsets_of(df.limit(0), known, "id", 0.07)) == []

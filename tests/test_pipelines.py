@@ -9,9 +9,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from casebook import jobs
 from casebook.operators.checks import check_not_null, check_unique
 from casebook.operators.merge import MonthEndBalances, StayHistory, merge_stays
-from casebook.plans import ledger, models
+from casebook.plans import ledger, models, transactions
 from casebook.sources import loaders
 from casebook.sources.sinks import export_csv
 from casebook.streaming import jobs as streams
@@ -152,6 +153,71 @@ def test_line_streams_after_restart(spark, scratch):
     )
 
 
+def _line(txn, start, loaded, qty=1):
+    return (txn, "p1", qty, 10, 0, True, start, loaded)
+
+
+def _append(df, root, table):
+    df.coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
+
+
+def test_line_streams_lose_nothing_when_files_arrive_out_of_order(spark, scratch):
+    # made-up lines: one starts two months ahead, and one file arrives ten days behind the newest line
+    root, day = f"{scratch}/root", dt.datetime(2022, 1, 20, 12)
+    late = day - dt.timedelta(days=10)
+    runs = [
+        [_line("a", day, day.replace(tzinfo=UTC)), _line("b", day + dt.timedelta(days=60), day.replace(tzinfo=UTC))],
+        [_line("c", late, late.replace(tzinfo=UTC)), _line("a", day, day.replace(tzinfo=UTC))],
+        [_line("d", day, day.replace(tzinfo=UTC), 2), _line("c", late, late.replace(tzinfo=UTC))],
+    ]
+    for lines in runs:
+        _append(frame(spark, "basket_lines", lines), root, "basket_lines")
+        distinct = streams.dedup_lines(spark, stream_table(spark, root, "basket_lines", 1), f"{scratch}/dedup")
+        hourly = streams.hourly_revenue(spark, stream_table(spark, root, "basket_lines", 1), f"{scratch}/hourly")
+    assert sorted(r["txn_id"] for r in distinct.collect()) == ["a", "b", "c", "d"]
+    assert sorted(rows(hourly.select("window_start", "transactions", "lines", "revenue"))) == [
+        (late, 1, 2, 20), (day, 2, 3, 40), (day + dt.timedelta(days=60), 1, 1, 10),
+    ]
+
+
+def test_incremental_balances_take_what_a_day_gains_after_its_merge(spark, scratch):
+    entry = lambda hour, amount: (1, d("2020-01-05"), "deposit", amount, dt.datetime(2020, 1, 6, hour, tzinfo=UTC))
+    store = MonthEndBalances(spark, f"{scratch}/balances")
+    morning = frame(spark, "ledger_entries", [entry(8, 100)])
+    assert rows(store.merge_pending(morning)) == [(1, d("2020-01-31"), 100)]
+    whole = frame(spark, "ledger_entries", [entry(8, 100), entry(20, 50)])
+    assert rows(store.merge_pending(whole)) == [(1, d("2020-01-31"), 150)]
+    assert store.pending_loads(whole) == []
+
+
+def test_results_of_two_extracts_stay_apart(spark, scratch):
+    for name, price in (("one", 1), ("two", 2)):
+        catalog = frame(spark, "product_catalog", [("a", price, "x", None, None, None, None, None, None)])
+        _append(catalog, f"{scratch}/{name}", "product_catalog")
+    first, second = (jobs.load_product_catalog(spark, f"{scratch}/{name}") for name in ("one", "two"))
+    assert [rows(t.select("price")) for t in (first, second)] == [[(1,)], [(2,)]]
+
+
+def test_reasons_name_only_real_causes(spark, scratch):
+    entries = frame(spark, "ledger_entries", [(1, d("2020-01-05"), None, None, dt.datetime(2020, 1, 6, tzinfo=UTC))])
+    loaders.load_ledger_entries(entries, f"{scratch}/ledger")
+    reasons = loaders.quarantined(spark, f"{scratch}/ledger", entries.schema).select("reason")
+    assert rows(reasons) == [("txn_type is null; txn_amount is null",)]
+
+
+def test_report_counts_a_null_result_as_a_row(spark, scratch):
+    from casebook.plans.reports import save_analyses
+
+    one_null = lambda: spark.createDataFrame([(None,)], "rate double")
+    assert rows(save_analyses(spark, {"rate": one_null}, f"{scratch}/report")) == [("rate", 1)]
+
+
+def test_quartiles_of_no_lines_are_one_row(spark):
+    empty = frame(spark, "basket_lines", [])
+    assert rows(transactions.revenue_quartiles(empty)) == [(None, None, None)]
+    assert rows(transactions.approx_revenue_quartiles(empty)) == [(None, None, None)]
+
+
 def test_incremental_balances_day_by_day(spark, scratch):
     entries = spark.read.parquet(f"{data_dir('odd')}/ledger_entries.parquet").where("customer_id % 50 = 1")
     store = MonthEndBalances(spark, f"{scratch}/balances")
