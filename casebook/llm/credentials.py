@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casebook.llm.batches import limit_batches
 from casebook.llm.automata import FormatAutomaton
 from casebook.sources.sinks import stored
 
@@ -85,6 +86,7 @@ def learn_formats(docs: DataFrame, text_col: str = "text", examples: int = EXAMP
     twentieth of its examples.  Kinds that don't occur have no format.
     """
 
+    limit_batches(docs.sparkSession)
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {(span.kind, value) for text in batch.column(0).to_pylist() for span, value in known_secrets(text)}

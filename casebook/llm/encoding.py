@@ -17,7 +17,7 @@ CALL_CHARS = 1 << 14
 #: Longer texts are encoded part by part.
 PART_CHARS = 1 << 20
 #: Distinct stretches remembered in a worker process; past that it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: White space whose parts the encoder may join into one token.
 _LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 _BOUNDARY = re.compile(r"(?<=\S)(?=[ \n]\S)")

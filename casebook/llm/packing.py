@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casebook.llm.batches import limit_batches
 from casebook.llm.encoding import encoder, tokenizer_path
 from casebook.sources.sinks import stored
 from casebook.llm.token_counts import balanced_batches
@@ -36,6 +37,7 @@ def token_pieces(
     it), ``length`` and ``ids`` (little-endian unsigned 32-bit integers).  A
     null or empty text gives one piece with the end id alone.
     """
+    limit_batches(docs.sparkSession)
     path = path or tokenizer_path("word_bpe_49k.json")
     end = np.array([end_id], dtype="<u4").tobytes()
     width = 4 * sequence_tokens

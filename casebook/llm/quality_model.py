@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casebook.llm.batches import limit_batches
 from casebook.llm.quality_rules import STOP_WORDS
 
 #: Labelled documents that a model is fitted on at most.
@@ -164,6 +165,7 @@ def fit_quality(
     ``labels`` holds the ids that may be learned from.  Null ids and labels are
     left out; of repeated ones the smallest label and features count.
     """
+    limit_batches(docs.sparkSession)
     chosen = (
         labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
         .groupBy(id_col)

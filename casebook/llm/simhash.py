@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casebook.llm.batches import limit_batches
 from casebook.llm.components import connected_components
 from casebook.sources.sinks import stored
 
@@ -75,6 +76,7 @@ def near_duplicates(
     """
     if max_bits >= BLOCKS:
         raise ValueError(f"max_bits must be below {BLOCKS}")
+    limit_batches(docs.sparkSession)
     marked = stored(docs.select(F.col(id_col), fingerprint(F.col(text_col), shingle_words).alias("bits")), "simhash")
     distinct = stored(marked.groupBy("bits").agg(F.min(id_col).alias("first_id")), "prints")
     groups = connected_components(fingerprint_links(distinct.select("bits"), max_bits))

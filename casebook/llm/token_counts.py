@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.llm.batches import limit_batches
 from casebook.llm.encoding import encoder, parts, tokenizer_path
 
 #: UTF-8 bytes of text that are encoded together.
@@ -36,6 +37,7 @@ def token_counts(
     empty.  No special tokens are added; ones that stand in a text count as one
     token each.
     """
+    limit_batches(docs.sparkSession)
     path = path or tokenizer_path("byte_bpe_50k.json")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
