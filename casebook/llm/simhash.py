@@ -148,7 +148,8 @@ def _split_large(nodes: DataFrame, max_bits: int, node_rows: int) -> DataFrame:
         large = stored(nodes.groupBy(*NODE).count().where(F.col("count") > node_rows).select(*NODE), "large-nodes")
         if large.isEmpty():
             return nodes
-        own = F.shiftrightunsigned("turned", F.lit(64) - F.col("depth") - SPLIT_BITS)
+        rest = F.lit(64 - SPLIT_BITS) - F.col("depth")
+        own = F.call_function("shiftrightunsigned", F.col("turned"), rest)
         of_left = F.shiftrightunsigned(own, SPLIT_BITS) == F.col("left")
         other = F.shiftleft(F.when(of_left, F.col("right")).otherwise(F.col("left")), SPLIT_BITS) + F.col("step")
         own_first = F.when(F.col("left") == F.col("right"), own <= other).otherwise(of_left)
