@@ -16,8 +16,11 @@ MARK = "\n\x01"
 CALL_CHARS = 1 << 14
 #: Longer texts are encoded part by part.
 PART_CHARS = 1 << 20
-#: Distinct stretches remembered in a worker process; past that it starts afresh.
+#: Distinct stretches remembered in a worker process; past that it forgets the
+#: later half.  Frequent stretches turn up early, so they stay.
 REMEMBERED = 300_000
+#: Marks that a word's tokens do not depend on when they follow it.
+CLOSING = ".,;:!?*$&#%|<>()"
 #: White space whose parts the encoder may join into one token.
 _LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 _BOUNDARY = re.compile(r"(?<=\S)(?=[ \n]\S)")
@@ -69,13 +72,13 @@ class StretchEncoder:
         return [np.array(e.ids, dtype="<u4") for e in encoded]
 
     def _encoded(self, texts: Sequence[str]) -> Iterator[list[bytes]]:
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-            self._first.clear()
+        for known in (self._known, self._first):
+            if len(known) > REMEMBERED:
+                for _ in range(len(known) - REMEMBERED // 2):
+                    known.popitem()
         cut = [self._stretches(text) for text in texts]
         self._learn({s for stretches in cut if stretches for s in stretches[1:]}.difference(self._known))
-        first = list({stretches[0] for stretches in cut if stretches}.difference(self._first))
-        self._first.update(zip(first, (ids.tobytes() for ids in self._plain(first))))
+        self._learn_first({stretches[0] for stretches in cut if stretches})
         for text, stretches in zip(texts, cut):
             if stretches:
                 yield [self._first[stretches[0]], *map(self._known.__getitem__, stretches[1:])]
@@ -92,7 +95,20 @@ class StretchEncoder:
             text = text.lower()
         return text.replace("\n", " \n").split(" ")
 
+    def _learn_first(self, stretches: set[str]) -> None:
+        """Encode stretches that no white space precedes."""
+        new = list(stretches.difference(self._first))
+        self._first.update(zip(new, (ids.tobytes() for ids in self._plain(new))))
+
     def _learn(self, stretches: set[str]) -> None:
+        """Encode stretches; a word that marks follow is encoded without them, once for all marks."""
+        closed = [(s, word) for s in stretches if (word := s.rstrip(CLOSING)) != s and word[-1:].isalnum()]
+        self._learn_first({s[len(word) :] for s, word in closed})
+        whole = stretches.difference(s for s, _ in closed).union(word for _, word in closed)
+        self._learn_whole(whole.difference(self._known))
+        self._known.update((s, self._known[word] + self._first[s[len(word) :]]) for s, word in closed)
+
+    def _learn_whole(self, stretches: set[str]) -> None:
         for group in _groups(stretches):
             calls = [MARK.join(s if s[:1] == "\n" else " " + s for s in group)]
             ids = self._plain(calls)[0]
