@@ -6,6 +6,8 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain, filterfalse
+from struct import pack
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,6 +23,10 @@ PART_CHARS = 1 << 20
 REMEMBERED = 300_000
 #: Marks that a word's tokens do not depend on when they follow it.
 CLOSING = ".,;:!?*$&#%|<>()"
+#: How byte-level vocabularies write a space.
+BYTE_SPACE = "\u0120"
+#: Words that show whether the model alone encodes as the whole tokenizer does.
+PROBES = ("a", "the", "qxzjvk")
 #: White space whose parts the encoder may join into one token.
 _LONG_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 _BOUNDARY = re.compile(r"(?<=\S)(?=[ \n]\S)")
@@ -56,6 +62,8 @@ class StretchEncoder:
         self._mark_space = len(space)
         upper, lower = self._plain(["A", "a"])
         self._folds_case = np.array_equal(upper, lower)
+        self._model = self._tokenizer.model
+        self._word_start = self._start_of_words()
         self._known: dict[str, bytes] = {}
         self._first: dict[str, bytes] = {}
 
@@ -67,6 +75,18 @@ class StretchEncoder:
         """The number of ids of each text."""
         return [sum(map(len, parts)) // 4 for parts in self._encoded(texts)]
 
+    def _start_of_words(self) -> str | None:
+        """What the model wants before a word of letters a-z; None if it can't encode such words by itself."""
+        whole = [ids.tobytes() for ids in self._plain([" " + word for word in PROBES])]
+        for start in ("", BYTE_SPACE):
+            if [self._word(start + word) for word in PROBES] == whole:
+                return start
+        return None
+
+    def _word(self, word: str) -> bytes:
+        ids = [token.id for token in self._model.tokenize(word)]
+        return pack(f"<{len(ids)}I", *ids)
+
     def _plain(self, texts: list[str]) -> list[np.ndarray]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4") for e in encoded]
@@ -77,7 +97,8 @@ class StretchEncoder:
                 for _ in range(len(known) - REMEMBERED // 2):
                     known.popitem()
         cut = [self._stretches(text) for text in texts]
-        self._learn({s for stretches in cut if stretches for s in stretches[1:]}.difference(self._known))
+        later = chain.from_iterable(stretches[1:] for stretches in cut if stretches)
+        self._learn(set(filterfalse(self._known.__contains__, later)))
         self._learn_first({stretches[0] for stretches in cut if stretches})
         for text, stretches in zip(texts, cut):
             if stretches:
@@ -91,9 +112,9 @@ class StretchEncoder:
             return None
         if self._mark_space and _LONG_SPACE.search(text):
             return None
-        if self._folds_case and text.isascii():
-            text = text.lower()
-        return text.replace("\n", " \n").split(" ")
+        if self._folds_case:
+            text = text.encode().lower().decode()  # A-Z only
+        return text.replace("\n", " \n" if self._mark_space else " ").split(" ")
 
     def _learn_first(self, stretches: set[str]) -> None:
         """Encode stretches that no white space precedes."""
@@ -109,6 +130,10 @@ class StretchEncoder:
         self._known.update((s, self._known[word] + self._first[s[len(word) :]]) for s, word in closed)
 
     def _learn_whole(self, stretches: set[str]) -> None:
+        if self._word_start is not None:
+            words = [s for s in stretches if s.isascii() and s.isalpha()]
+            self._known.update((word, self._word(self._word_start + word)) for word in words)
+            stretches = stretches.difference(words)
         for group in _groups(stretches):
             calls = [MARK.join(s if s[:1] == "\n" else " " + s for s in group)]
             ids = self._plain(calls)[0]
