@@ -22,12 +22,14 @@ from casebook.plans import (
     arrivals,
     baskets,
     catalog,
+    customers,
     learning,
     ledger,
     models,
     products,
     reports,
     transactions,
+    trends,
 )
 from casebook.session import output_path
 from casebook.sources import loaders, tables
@@ -397,6 +399,41 @@ def model_build_run(spark, root, is_test_run=True):
     return spark.createDataFrame(rows, "model string, kind string, row_count long")
 
 
+def model_test_run(spark, root):
+    """Failures of every column test declared on the models, whose failing rows are stored."""
+    built = models.build_models(spark, root, _output(spark, root, "models", "model_union_table"), is_test_run=False)
+    rows = models.store_model_tests(built, _output(spark, root, "model_tests"))
+    return spark.createDataFrame(rows, "model string, column_name string, test string, failures long, status string")
+
+
+# Customers and sales over time.
+
+def bank_customer_base_growth(spark, root):
+    return customers.customer_base_growth(_ledger(spark, root))
+
+
+def bank_data_allocation(spark, root):
+    return customers.data_allocation(_ledger(spark, root))
+
+
+def bank_allocation_conflicts(spark, root):
+    return customers.allocation_conflicts(_stays(spark, root))
+
+
+def retail_financial_report(spark, root):
+    """The monthly report, exported as CSV and read back."""
+    report = trends.financial_report(_lines(spark, root), _catalog(spark, root))
+    return _export_csv(report, _output(spark, root, "exports", "financial_report"), verify=False)
+
+
+def retail_sales_trend(spark, root):
+    return trends.sales_trend(_lines(spark, root))
+
+
+def retail_hierarchy_sales(spark, root):
+    return trends.hierarchy_sales(read_table(spark, root, "product_tree"), _catalog(spark, root), _lines(spark, root))
+
+
 # Case-study reports.
 
 BANK_ANALYSES = (

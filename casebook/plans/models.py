@@ -127,6 +127,41 @@ def test_models(models: Sequence[ModelResult]) -> list[tuple[str, str, str, int
     return out
 
 
+# Tests declared on all models, the staging views included.
+ALL_MODEL_TESTS = (*MODEL_TESTS, ("stg_product_details", "product_id", "unique"), ("stg_sales", "txn_id", "not_null"))
+
+
+def store_model_tests(models: Sequence[ModelResult], folder: str) -> list[tuple[str, str, str, int | None, str]]:
+    """Run every declared test and store its failing rows below ``folder``.
+
+    Returns (model, column, test, failures, status); a model that was not
+    built has null failures and status ``fail``.
+    """
+    frames = {m.model: m.frame for m in models}
+    out = []
+    for model, column, test in ALL_MODEL_TESTS:
+        failures = None
+        if (frame := frames.get(model)) is not None:
+            failing = (check_unique if test == "unique" else check_not_null)(frame, column)
+            path = f"{folder}/{model}-{column}-{test}"
+            write_table(failing, path)
+            failures = read_table_at(frame.sparkSession, path, failing.schema).count()
+        out.append((model, column, test, failures, "pass" if failures == 0 else "fail"))
+    return out
+
+
+MODEL_TEST_RUN_SQL = """
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (
+  SELECT * FROM (VALUES
+    ('model_union_table', 'id', 'unique', CAST(0 AS BIGINT)), ('model_union_table', 'id', 'not_null', 1),
+    ('model_filtered_view', 'id', 'unique', 0), ('model_filtered_view', 'id', 'not_null', 0))
+    AS t(model, column_name, test, failures)
+  UNION ALL
+  SELECT 'stg_product_details', 'product_id', 'unique', count(*) FROM (
+    SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL
+  SELECT 'stg_sales', 'txn_id', 'not_null', count(*) FROM basket_lines WHERE txn_id IS NULL)
+"""
 STG_PRODUCT_DETAILS_SQL = "SELECT * FROM product_catalog"
 MODEL_BUILD_RUN_SQL = """
 SELECT * FROM (VALUES

@@ -86,6 +86,7 @@ CASES = {
     "check_unique": checks.CHECK_UNIQUE_PRODUCT_ID_SQL,
     "check_not_null": checks.CHECK_NOT_NULL_TXN_ID_SQL,
     "model_build_run": models.MODEL_BUILD_RUN_SQL,
+    "model_test_run": models.MODEL_TEST_RUN_SQL,
     "bank_case_study_report": jobs.BANK_CASE_STUDY_REPORT_SQL,
     "retail_case_study_report": jobs.RETAIL_CASE_STUDY_REPORT_SQL,
     "ledger_stream_type_totals": ledger.TOTALS_BY_TYPE_SQL,
