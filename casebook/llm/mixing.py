@@ -32,7 +32,8 @@ def mix_plan(
     one row per ``source`` with ``source_size`` (words; 0 for a null text),
     ``target`` (words wanted from it), ``whole`` (how often each of its
     documents is taken) and ``threshold``: documents placed below it are taken
-    once more.  An empty table gives no rows.
+    once more, and so are those at the places ``fillers``, which bring the source
+    nearer to its target.  An empty table gives no rows.
     """
     measured = stored(
         docs.select(
@@ -59,10 +60,14 @@ def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", source
     return rows.join(
         plan.select(F.struct("*").alias("plan")), F.col(f"doc.{source_col}").eqNullSafe(F.col("plan.source"))
     ).withColumn(
-        "copies", F.col("plan.whole") + (place(F.col(f"doc.{id_col}")) < F.col("plan.threshold")).cast("int")
+        "copies", F.col("plan.whole") + _taken_again(place(F.col(f"doc.{id_col}")), "plan.").cast("int")
     )
 
 
+def _taken_again(at: Column, plan: str) -> Column:
+    return (at < F.col(f"{plan}threshold")) | F.array_contains(f"{plan}fillers", at)
+
+
 def source_targets(measured: DataFrame, weights: Sequence[int]) -> DataFrame:
     """``source``, ``source_size``, ``target``: all sizes shared by weight, none above three times its source.
 
@@ -105,11 +110,39 @@ def _thresholds(measured: DataFrame, targets: DataFrame) -> DataFrame:
     )
     for level in range(1, LEVELS + 1):
         state = stored(_refine(measured, state, HASH_BITS - level * LEVEL_BITS), "mix-level")
-    # The last bucket is taken if that comes nearer to the budget than leaving it.
-    nearer = (F.col("budget") > 0) & (2 * F.col("budget") >= F.col("bucket_size"))
-    end = F.col("prefix") + F.when(nearer, 1).otherwise(0)
-    return state.select(
-        "source", "source_size", "target", "whole", F.shiftleft(end, HASH_BITS - LEVELS * LEVEL_BITS).alias("threshold")
+    state = state.select(
+        "source", "source_size", "target", "whole", "budget",
+        F.shiftleft("prefix", HASH_BITS - LEVELS * LEVEL_BITS).alias("threshold"),
+        F.array().cast("array<long>").alias("fillers"),
+    )
+    for over in (False, False, True):
+        state = stored(_fill(measured, state, over), "mix-filler")
+    return state.drop("budget")
+
+
+def _fill(measured: DataFrame, state: DataFrame, over: bool) -> DataFrame:
+    """Take one more document per source: the one that comes nearest to what is left of its budget.
+
+    Unless ``over`` is set, it must fit.  A source that no document helps keeps its state.
+    """
+    left = F.abs(F.col("budget") - F.col("size"))
+    helps = (left < F.col("budget")) if over else (F.col("size") > 0) & (F.col("size") <= F.col("budget"))
+    found = (
+        measured.alias("m")
+        .join(state.alias("s"), F.col("m.source").eqNullSafe(F.col("s.source")))
+        .where(helps & ~_taken_again(F.col("place"), "s."))
+        .groupBy(F.col("m.source").alias("source"))
+        .agg(F.min(F.struct(left.alias("left"), "place", "size")).alias("filler"))
+    )
+    return (
+        state.alias("s")
+        .join(found.alias("f"), F.col("s.source").eqNullSafe(F.col("f.source")), "left")
+        .select(
+            "s.source", "source_size", "target", "whole",
+            (F.col("budget") - F.coalesce("filler.size", F.lit(0))).alias("budget"),
+            "threshold",
+            F.when(F.col("filler").isNull(), F.col("fillers")).otherwise(F.array_append("fillers", F.col("filler.place"))).alias("fillers"),
+        )
     )
 
 
@@ -132,11 +165,10 @@ def _refine(measured: DataFrame, state: DataFrame, shift: int) -> DataFrame:
         .alias("b")
         .join(state.alias("s"), F.col("b.source").eqNullSafe(F.col("s.source")))
         .where((F.col("before") <= F.col("budget")) & (F.col("budget") < F.col("before") + F.col("b.bucket_size")))
-        .select(F.col("b.source").alias("source"), "bucket", "before", F.col("b.bucket_size").alias("bucket_size"))
+        .select(F.col("b.source").alias("source"), "bucket", "before")
     )
     return (
-        state.drop("bucket_size")
-        .alias("s")
+        state.alias("s")
         .join(boundary.alias("b"), F.col("s.source").eqNullSafe(F.col("b.source")), "left")
         .select(
             "s.source",
@@ -145,6 +177,5 @@ def _refine(measured: DataFrame, state: DataFrame, shift: int) -> DataFrame:
             "whole",
             (F.col("budget") - F.coalesce("before", F.lit(0))).alias("budget"),
             F.coalesce("bucket", F.shiftleft("prefix", LEVEL_BITS)).alias("prefix"),
-            F.coalesce("bucket_size", F.lit(0)).alias("bucket_size"),
         )
     )
