@@ -12,7 +12,7 @@ Layout:
 * ``casebook.sources``   declared schemas, readers, validated loads, sinks
 * ``casebook.functions`` column expressions (signed amounts, exact rounding)
 * ``casebook.operators`` reusable DataFrame operators (percentiles, checks,
-  deduplication, co-occurrence counts, sketches, merges)
+  deduplication, co-occurrence counts, merges)
 * ``casebook.plans``     the analyses, as DataFrame -> DataFrame functions
 * ``casebook.streaming`` Structured Streaming jobs over arriving extracts
 * ``casebook.jobs``      one ``(spark, root)`` entry point per analysis

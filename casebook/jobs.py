@@ -468,6 +468,7 @@ def retail_case_study_report(spark, root):
 def full_refresh_run(spark, root, run_id=None, is_test_run=True):
     """Rebuild every output from the raw extracts; see ``casebook.refresh``."""
     run_id = run_id or refresh.new_run_id()
+    refresh.log.info("run id %s; pass it again to finish a stopped run", run_id)
     count = refresh.count_rows
     built: dict = {}
 

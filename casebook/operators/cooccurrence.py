@@ -1,25 +1,17 @@
 """Co-occurrence counts of products within transactions.
 
 Counting pairs or triples by joining a basket with itself emits every pair of
-every basket and shuffles them all.  Here baskets are first reduced to
-weighted item bitmasks (one row per distinct basket content, with the number
-of baskets holding it), and each Spark task unpacks its masks into an
-incidence matrix X and adds up the weighted ``X^T W X`` (pairs) or
-third-order tensor (triples) with numpy.  A task emits at most one row per
-item pair or triple, whatever the basket sizes, and the shuffle carries only
-these partial sums.
-
-Up to ``PAIR_TILE`` (pairs) or ``TRIPLE_TILE`` (triples) items the whole
-catalogue fits one dense matrix per task: item positions come from the
-catalogue, whose size is checked first, and the sorted id list travels to the
-tasks with the function.  Larger catalogues are numbered by Spark and cut into
-blocks of that many items.  Each basket becomes one bitmask fragment per block
-it touches, and every combination of its fragments (block pairs or triples,
-with repetition) is one row; identical rows collapse into weights by a partial
-aggregate.  Rows are spread by block combination plus a salt, sorted, and each
-task adds them into one dense block matrix at a time.  No task holds more than
-one block matrix, a basket holding a third of all lines still yields at most
-one fragment per block, and the counts stay exact for any catalogue size.
+every basket and shuffles them all.  Here products are numbered and cut into
+blocks, and each basket becomes one bitmask fragment per block it touches.
+Every combination of its fragments (block pairs or triples, with repetition)
+is one row; identical rows collapse into weights by a partial aggregate.  Rows
+are spread by block combination plus a salt, sorted, and each task adds them
+into one dense block matrix at a time: the weighted ``X^T W Y`` (pairs) or the
+third-order tensor (triples) of its 0/1 incidence matrices.
+
+No task holds more than one block matrix, a basket holding a third of all lines
+still yields at most one fragment per block, and the counts are exact for any
+number of products.
 """
 
 from __future__ import annotations
@@ -32,72 +24,24 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.operators.joins import bounded_broadcast
+from casebook.sources.sinks import stored
 
-# Items per dense block: a pair block is 2048^2 int64 (32 MiB) and a triple
+# Products per dense block: a pair block is 2048^2 int64 (32 MiB) and a triple
 # block 160^3 int64 (33 MiB), the most one task holds at a time.
 PAIR_TILE = 2048
 TRIPLE_TILE = 160
-# Distinct baskets per incidence block inside a task.
+# Distinct baskets per incidence matrix inside a task.
 BLOCK_ROWS = 4096
-# Partitions sharing one block combination in the tiled path.
+# Partitions sharing one block combination.
 TILE_SALTS = 32
 
 
-def _words(n_items: int) -> int:
-    return max(1, math.ceil(n_items / 64))
-
-
-def basket_masks(baskets: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """(w0..wW-1, weight) from (txn_id, item) rows; a null or unlisted item sets no bit."""
-    spark = baskets.sparkSession
-    words = _words(len(ids))
-    positions = spark.createDataFrame(list(enumerate(ids)), "pos int, item string")
-    placed = baskets.join(F.broadcast(positions), "item", "left")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("pos") % 64).cast("int"))
-    word = F.floor(F.col("pos") / 64)
-    per_basket = placed.groupBy("txn_id").agg(
-        *[F.bit_or(F.when(word == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{w}") for w in range(words)]
-    )
-    return per_basket.groupBy(*[f"w{w}" for w in range(words)]).agg(F.count(F.lit(1)).alias("weight"))
-
-
-def _distinct_ids(items: DataFrame, id_col: str) -> DataFrame:
-    return items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item")).distinct()
-
-
-def _within(ids: DataFrame, bound: int) -> list[str] | None:
-    """The ids in binary order when there are at most ``bound`` of them, else None.
-
-    One job fetches at most ``bound + 1`` ids, so the driver never holds more.
-    """
-    head = [r[0] for r in ids.limit(bound + 1).collect()]
-    if len(head) > bound:
-        return None
-    return sorted(head, key=lambda s: s.encode("utf-8"))
-
-
 def _unpack(masks: np.ndarray, n_items: int) -> np.ndarray:
     """0/1 rows of ``n_items`` bits from rows of little-endian int64 words."""
     words = np.ascontiguousarray(masks, dtype=np.int64)
     return np.unpackbits(words.view(np.uint8), axis=1, bitorder="little")[:, :n_items]
 
 
-def _blocks(
-    batches: Iterator[pd.DataFrame], n_items: int, min_items: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(X, weights) blocks: X is the 0/1 float64 incidence matrix of distinct baskets."""
-    words = (n_items + 63) // 64
-    cols = [f"w{w}" for w in range(words)]
-    for pdf in batches:
-        bits = _unpack(pdf[cols].to_numpy(dtype=np.int64), n_items)
-        weights = pdf["weight"].to_numpy(dtype=np.float64)
-        keep = bits.sum(axis=1) >= min_items
-        bits, weights = bits[keep], weights[keep]
-        for start in range(0, len(bits), BLOCK_ROWS):
-            yield bits[start:start + BLOCK_ROWS].astype(np.float64), weights[start:start + BLOCK_ROWS]
-
-
 def _add_pairs(total: np.ndarray, x: np.ndarray, y: np.ndarray, w: np.ndarray) -> None:
     total += np.rint((x * w[:, None]).T @ y).astype(np.int64)
 
@@ -109,54 +53,16 @@ def _add_triples(total: np.ndarray, x: np.ndarray, y: np.ndarray, z: np.ndarray,
             total[a] += np.rint((y[rows] * w[rows, None]).T @ z[rows]).astype(np.int64)
 
 
-def pair_counts(masks: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """(product_a, product_b, baskets) for a <= b; a == b is a product's own basket count."""
-    ids = list(ids)
-    n = len(ids)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((n, n), dtype=np.int64)
-        for x, w in _blocks(batches, n, 1):
-            _add_pairs(total, x, x, w)
-        a, b = np.nonzero(np.triu(total))
-        names = np.array(ids, dtype=object)
-        yield pd.DataFrame({"product_a": names[a], "product_b": names[b], "baskets": total[a, b]})
-
-    partial = masks.mapInPandas(run, "product_a string, product_b string, baskets long")
-    return partial.groupBy("product_a", "product_b").agg(F.sum("baskets").alias("baskets"))
-
-
-def triple_counts(masks: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """(product_1, product_2, product_3, baskets) with ids ascending: baskets holding all three."""
-    ids = list(ids)
-    n = len(ids)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((n, n, n), dtype=np.int64)
-        for x, w in _blocks(batches, n, 3):
-            _add_triples(total, x, x, x, w)
-        a, b, c = np.nonzero(total)
-        keep = (a < b) & (b < c)
-        a, b, c = a[keep], b[keep], c[keep]
-        names = np.array(ids, dtype=object)
-        yield pd.DataFrame(
-            {"product_1": names[a], "product_2": names[b], "product_3": names[c], "baskets": total[a, b, c]}
-        )
-
-    partial = masks.mapInPandas(run, "product_1 string, product_2 string, product_3 string, baskets long")
-    return partial.groupBy("product_1", "product_2", "product_3").agg(F.sum("baskets").alias("baskets"))
-
-
 def _positions(ids: DataFrame) -> DataFrame:
     """(pos, item): positions 0..N-1 of the distinct ids in binary order, numbered by Spark."""
     indexed = ids.orderBy("item").rdd.zipWithIndex().map(lambda r: (r[1], r[0][0]))
-    return ids.sparkSession.createDataFrame(indexed, "pos long, item string")
+    return stored(ids.sparkSession.createDataFrame(indexed, "pos long, item string"), "positions")
 
 
-def _fragments(baskets: DataFrame, positions: DataFrame, n_items: int, tile: int) -> DataFrame:
+def _fragments(baskets: DataFrame, positions: DataFrame, tile: int) -> DataFrame:
     """(txn_id, frags): per basket, (block, mask) of each block it touches, sorted by block."""
     words = math.ceil(tile / 64)
-    placed = baskets.where(F.col("item").isNotNull()).join(bounded_broadcast(positions, n_items), "item")
+    placed = baskets.where(F.col("item").isNotNull()).join(positions, "item")
     local = F.col("pos") % tile
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (local % 64).cast("int"))
     word = F.floor(local / 64)
@@ -167,15 +73,13 @@ def _fragments(baskets: DataFrame, positions: DataFrame, n_items: int, tile: int
     return per_block.groupBy("txn_id").agg(F.array_sort(F.collect_list(frag)).alias("frags"))
 
 
-# Every combination with repetition of a basket's fragments, blocks ascending.
-_FRAGMENT_PAIRS = """flatten(transform(frags, (x, i) ->
-    transform(slice(frags, i + 1, size(frags) - i),
-              y -> named_struct('b0', x.block, 'b1', y.block, 'm0', x.mask, 'm1', y.mask))))"""
-_FRAGMENT_TRIPLES = """flatten(transform(frags, (x, i) ->
-    flatten(transform(slice(frags, i + 1, size(frags) - i), (y, j) ->
-        transform(slice(frags, i + j + 1, size(frags) - i - j),
-                  z -> named_struct('b0', x.block, 'b1', y.block, 'b2', z.block,
-                                    'm0', x.mask, 'm1', y.mask, 'm2', z.mask))))))"""
+def _combinations(frags: DataFrame, order: int) -> DataFrame:
+    """(b0, m0, b1, m1, ...): every combination with repetition of a basket's fragments, blocks ascending."""
+    rows = frags.select(F.col("frags").alias("rest"))
+    for i in range(order):
+        rows = rows.select("*", F.posexplode("rest").alias("at", f"x{i}"))
+        rows = rows.withColumn("rest", F.slice("rest", F.col("at") + 1, F.size("rest") - F.col("at"))).drop("at")
+    return rows.select(*[F.col(f"x{i}.{name}").alias(f"{name[0]}{i}") for i in range(order) for name in ("block", "mask")])
 
 
 def _block_sums(order: int, tile: int):
@@ -219,56 +123,34 @@ def _block_sums(order: int, tile: int):
     return run
 
 
-def _tiled_counts(
-    baskets: DataFrame, ids: DataFrame, n_items: int, order: int, tile: int
-) -> tuple[DataFrame, DataFrame]:
-    """(p0, p1[, p2], baskets) by item position over blocks of ``tile`` items, and the positions."""
-    positions = _positions(ids)
-    frags = _fragments(baskets, positions, n_items, tile)
-    combos = frags.select(F.explode(F.expr(_FRAGMENT_PAIRS if order == 2 else _FRAGMENT_TRIPLES)).alias("c"))
-    bcols = [f"b{i}" for i in range(order)]
-    mcols = [f"m{i}" for i in range(order)]
-    weighted = combos.select("c.*").groupBy(*bcols, *mcols).agg(F.count(F.lit(1)).alias("weight"))
+def _counts(baskets: DataFrame, items: DataFrame, id_col: str, names: Sequence[str], tile: int) -> DataFrame:
+    """Baskets per combination of products, one column in ``names`` for each of them."""
+    positions = _positions(items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item")).distinct())
+    order = len(names)
+    bcols, mcols, pcols = ([f"{name}{i}" for i in range(order)] for name in "bmp")
+    combos = _combinations(_fragments(baskets, positions, tile), order)
+    weighted = combos.groupBy(*bcols, *mcols).agg(F.count(F.lit(1)).alias("weight"))
     spread = (
         weighted.withColumn("salt", F.pmod(F.xxhash64(*mcols), F.lit(TILE_SALTS)))
         .repartition(*bcols, "salt")
         .sortWithinPartitions(*bcols)
     )
-    schema = ", ".join(f"p{i} long" for i in range(order)) + ", baskets long"
+    schema = ", ".join(f"{p} long" for p in pcols) + ", baskets long"
     partial = spread.mapInPandas(_block_sums(order, tile), schema)
-    summed = partial.groupBy(*[f"p{i}" for i in range(order)]).agg(F.sum("baskets").alias("baskets"))
-    return summed, positions
-
-
-def _named(counts: DataFrame, positions: DataFrame, n_items: int, names: Sequence[str]) -> DataFrame:
-    dim = bounded_broadcast(positions, n_items)
-    for i, name in enumerate(names):
-        counts = counts.join(dim.select(F.col("pos").alias(f"p{i}"), F.col("item").alias(name)), f"p{i}")
+    counts = partial.groupBy(*pcols).agg(F.sum("baskets").alias("baskets"))
+    for p, name in zip(pcols, names):
+        counts = counts.join(positions.select(F.col("pos").alias(p), F.col("item").alias(name)), p)
     return counts.select(*names, "baskets")
 
 
 def pair_counts_of(baskets: DataFrame, items: DataFrame, id_col: str, tile: int = PAIR_TILE) -> DataFrame:
-    """(product_a, product_b, baskets) for a <= b over the ids of ``items``, any catalogue size.
+    """(product_a, product_b, baskets) for a <= b over the ids of ``items``; a == b is a product's own basket count.
 
     ``baskets`` holds (txn_id, item) rows; a null or unlisted item adds nothing.
-    A catalogue of at most ``tile`` ids is counted in one dense matrix per
-    task, a larger one block by block.
     """
-    ids = _distinct_ids(items, id_col)
-    names = _within(ids, tile)
-    if names is not None:
-        return pair_counts(basket_masks(baskets, names), names)
-    n = ids.count()
-    counts, positions = _tiled_counts(baskets, ids, n, 2, tile)
-    return _named(counts, positions, n, ["product_a", "product_b"])
+    return _counts(baskets, items, id_col, ["product_a", "product_b"], tile)
 
 
 def triple_counts_of(baskets: DataFrame, items: DataFrame, id_col: str, tile: int = TRIPLE_TILE) -> DataFrame:
-    """(product_1, product_2, product_3, baskets), ids ascending, over any catalogue size."""
-    ids = _distinct_ids(items, id_col)
-    names = _within(ids, tile)
-    if names is not None:
-        return triple_counts(basket_masks(baskets, names), names)
-    n = ids.count()
-    counts, positions = _tiled_counts(baskets, ids, n, 3, tile)
-    return _named(counts, positions, n, ["product_1", "product_2", "product_3"])
+    """(product_1, product_2, product_3, baskets) with ids ascending: baskets holding all three."""
+    return _counts(baskets, items, id_col, ["product_1", "product_2", "product_3"], tile)

@@ -193,11 +193,15 @@ def region_summary(stays: DataFrame, regions: DataFrame) -> DataFrame:
     """Per named region: customers, stays, nodes in use and mean closed tenure.
 
     The stays are aggregated to one row per region before the join, so the
-    join only ever sees region-sized inputs.
+    join only ever sees region-sized inputs.  Repeated stays of a customer on a
+    node are counted first, so the distinct counts copy fewer rows.
     """
-    counts = stays.where(F.col("region_id").isNotNull()).groupBy("region_id").agg(
+    held = stays.where(F.col("region_id").isNotNull()).groupBy("region_id", "node_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    counts = held.groupBy("region_id").agg(
         F.count_distinct("customer_id").alias("customers"),
-        F.count(F.lit(1)).alias("stays"),
+        F.sum("n").alias("stays"),
         F.count_distinct("node_id").alias("nodes"),
     )
     tenure = node_tenure(stays).groupBy("region_id").agg(

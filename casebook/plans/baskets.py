@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casebook.operators.cooccurrence import pair_counts_of, triple_counts_of
 from casebook.operators import itemsets
-from casebook.operators.joins import sized_broadcast
+from casebook.sources.sinks import stored
 
 # Default minimum support of the frequent-itemset report, as a share of transactions.
 MIN_SUPPORT = 0.01
@@ -45,11 +45,22 @@ def product_pair_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def top_triples_any_basket(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The product triples found together in the most transactions, ties kept."""
-    counts = triple_counts_of(basket_items(lines), catalog, "product_id")
+    """The product triples found together in the most transactions, ties kept.
+
+    No triple is more frequent than its pairs.  So the best triple around the
+    most frequent pair sets a bar, and only products with a pair that reaches
+    it are counted in threes.
+    """
+    items = basket_items(lines).where(F.col("item").isNotNull())
+    pairs = stored(
+        pair_counts_of(items, catalog, "product_id").where(F.col("product_a") < F.col("product_b")), "pairs"
+    )
+    bar = F.coalesce(_best_third(items, catalog, pairs).scalar(), F.lit(1))
+    frequent = pairs.where(F.col("baskets") >= bar).select(F.explode(F.array("product_a", "product_b")).alias("product_id"))
+    counts = stored(triple_counts_of(items, frequent, "product_id"), "triples")
     best = counts.agg(F.max("baskets")).scalar()
     top = counts.where(F.col("baskets") == best)
-    names = sized_broadcast(catalog.select("product_id", "product_name"))
+    names = catalog.select("product_id", "product_name")
     for pos in (1, 2, 3):
         top = top.join(
             names.select(F.col("product_id").alias(f"product_{pos}"), F.col("product_name").alias(f"name_{pos}")),
@@ -61,6 +72,19 @@ def top_triples_any_basket(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _best_third(items: DataFrame, catalog: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One value: the most transactions that hold the most frequent pair and one certain further product."""
+    top = pairs.orderBy(F.desc("baskets"), "product_a", "product_b").limit(1)
+    pair = top.select(F.explode(F.array("product_a", "product_b")).alias("item"))
+    both = items.join(pair, "item", "left_semi").groupBy("txn_id").agg(F.count_distinct("item").alias("n")).where("n = 2")
+    thirds = (
+        items.join(catalog.select(F.col("product_id").alias("item")), "item", "left_semi")
+        .join(pair, "item", "left_anti")
+        .join(both, "txn_id", "left_semi")
+    )
+    return thirds.distinct().groupBy("item").count().agg(F.max("count"))
+
+
 def frequent_itemsets(lines: DataFrame, catalog: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Every product set found in at least ``min_support`` of all transactions.
 

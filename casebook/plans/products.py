@@ -1,9 +1,9 @@
 """Retail product analyses: basket lines joined to the product catalogue.
 
-The catalogue is a dimension; it is broadcast after its row count is checked
-(``sized_broadcast``), so the line table is never shuffled for the join and a
-product on a large share of lines causes no skewed partition.  Every ranking
-and share is computed on aggregates, after the join.
+The catalogue is a dimension: while its files are small, Spark broadcasts it,
+so the line table is not shuffled for the join and a product on a large share
+of lines causes no skewed partition.  Every ranking and share is computed on
+aggregates, after the join.
 """
 
 from __future__ import annotations
@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 
 from casebook.functions.numeric import ratio_sql, round_ratio
 from casebook.functions.retail import discount_cents, revenue
-from casebook.operators.joins import sized_broadcast
-from casebook.operators.sketches import frequent_items
 
 # Number of products in the top-products report.
 TOP_PRODUCTS = 3
 # Lines per qualifying transaction in the top-combinations report.
 COMBINATION_LINES = 3
+# Products that the frequent-product summary follows at a time; its counts are
+# off by less than 4 / TRACKED_PRODUCTS of all lines.
+TRACKED_PRODUCTS = 10_000
 
 
 def joined_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines of catalogued products, with the product's names attached."""
     dim = catalog.select("product_id", "product_name", "segment_name", "category_name")
-    return lines.join(sized_broadcast(dim), F.col("prod_id") == F.col("product_id"), "inner")
+    return lines.join(dim, F.col("prod_id") == F.col("product_id"), "inner")
 
 
 def top_products(lines: DataFrame, catalog: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
@@ -139,40 +140,43 @@ def approx_product_penetration(lines: DataFrame, catalog: DataFrame, rsd: float
 def top_combinations(lines: DataFrame, catalog: DataFrame, size: int = COMBINATION_LINES) -> DataFrame:
     """Most frequent product-name list among transactions of exactly ``size`` lines.
 
-    Line counts come from a partial aggregate per txn_id (robust to one huge
-    transaction); the qualifying ids then semi-join the lines, which leaves
-    them partitioned by txn_id for the per-transaction label.  Names are
-    joined in ascending prod_id order inside the aggregate.
+    Lines are first counted per transaction and product, so one huge
+    transaction shrinks to its products before it is gathered.  A product
+    stands once per line, in ascending prod_id order.
     """
-    counts = lines.where(F.col("txn_id").isNotNull()).groupBy("txn_id").agg(
-        F.count(F.lit(1)).alias("n")
+    counts = lines.where(F.col("txn_id").isNotNull()).groupBy("txn_id", "prod_id").agg(
+        F.count(F.lit(1)).cast("int").alias("n")
     )
-    qualifying = counts.where(F.col("n") == size).select("txn_id")
-    kept = lines.join(qualifying, "txn_id", "left_semi")
-    named = joined_lines(kept, catalog)
-    combos = named.groupBy("txn_id").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("prod_id", "product_name"))),
-                lambda x: x["product_name"],
-            ),
-            ", ",
-        ).alias("combo_name")
+    names = catalog.groupBy("product_id").agg(F.array_sort(F.collect_list("product_name")).alias("names"))
+    product = F.when(F.col("names").isNotNull(), F.struct("prod_id", "names", "n"))
+    per_transaction = (
+        counts.join(names, F.col("prod_id") == F.col("product_id"), "left")
+        .groupBy("txn_id")
+        .agg(F.sum("n").alias("lines"), F.array_sort(F.collect_list(product)).alias("products"))
+        .where((F.col("lines") == size) & (F.size("products") > 0))
     )
+    repeated = F.transform(
+        "products", lambda p: F.flatten(F.transform(p["names"], lambda name: F.array_repeat(name, p["n"])))
+    )
+    combos = per_transaction.select(F.array_join(F.flatten(repeated), ", ").alias("combo_name"))
     freq = combos.groupBy("combo_name").agg(F.count(F.lit(1)).alias("n"))
     best = freq.agg(F.max("n")).scalar()
     return freq.where(F.col("n") == best).select("combo_name")
 
 
 def revenue_rollup(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Units and revenue per product, segment, category and in total (``ROLLUP``)."""
+    """Units and revenue per product, segment, category and in total (``ROLLUP``).
+
+    Lines are summed per product id first, so the rollup copies products, not lines.
+    """
+    sold = lines.groupBy("prod_id").agg(F.sum("qty").alias("qty"), F.sum(revenue()).alias("revenue"))
     rolled = (
-        joined_lines(lines, catalog)
+        joined_lines(sold, catalog)
         .rollup("category_name", "segment_name", "product_name")
         .agg(
             F.grouping_id().alias("_g"),
             F.sum("qty").alias("total_quantity"),
-            F.sum(revenue()).alias("revenue"),
+            F.sum("revenue").alias("revenue"),
         )
     )
     level = (
@@ -190,7 +194,7 @@ def revenue_rollup(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def price_audit(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines sold at a price other than the catalogue's, per product and charged price."""
     dim = catalog.select("product_id", "product_name", F.col("price").alias("catalog_price"))
-    joined = lines.join(sized_broadcast(dim), F.col("prod_id") == F.col("product_id"), "inner")
+    joined = lines.join(dim, F.col("prod_id") == F.col("product_id"), "inner")
     off = joined.where(F.col("price") != F.col("catalog_price"))
     return off.groupBy("prod_id", F.col("price").alias("charged_price")).agg(
         F.first("product_name").alias("product_name"),
@@ -330,11 +334,11 @@ FROM s
 """
 
 
-def approx_top_products(lines: DataFrame, share: float = 0.05, epsilon: float = 0.01) -> DataFrame:
-    """Product ids on at least ``share`` of all lines, with line-count estimates.
-
-    One pass over the lines with a Misra-Gries summary per task; estimates are
-    within ``epsilon * N`` of the true counts.
-    """
-    hits = frequent_items(lines, "prod_id", share, epsilon)
-    return hits.select(F.col("item").alias("prod_id"), F.col("estimate").cast("double").alias("lines_estimate"))
+def approx_top_products(lines: DataFrame, share: float = 0.05) -> DataFrame:
+    """Product ids on at least ``share`` of all lines, with line-count estimates, in one pass and bounded memory."""
+    most = int(2 / share)
+    top = F.call_function("approx_top_k", F.col("prod_id"), F.lit(most), F.lit(TRACKED_PRODUCTS))
+    found = lines.agg(top.alias("top"), F.count(F.lit(1)).alias("n")).select("n", F.explode("top").alias("t"))
+    return found.where(F.col("t.count") >= share * F.col("n")).select(
+        F.col("t.item").alias("prod_id"), F.col("t.count").cast("double").alias("lines_estimate")
+    )

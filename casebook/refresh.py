@@ -8,6 +8,7 @@ new ``run_id`` redoes everything.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+log = logging.getLogger(__name__)
 SUCCEEDED, FAILED, SKIPPED = "succeeded", "failed", "skipped"
 RUN_SCHEMA = StructType(
     [
@@ -67,11 +69,8 @@ def run_steps(spark: SparkSession, steps: Sequence[Step], state: str) -> DataFra
             continue
         try:
             rows = int(step.run())
-        except StepFailed:
-            status[step.name] = FAILED
-            out.append((step.name, FAILED, None))
-            continue
         except Exception:  # a failed step is reported; its dependents are skipped
+            log.exception("step %s failed", step.name)
             status[step.name] = FAILED
             out.append((step.name, FAILED, None))
             continue

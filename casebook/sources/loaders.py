@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from casebook.operators.joins import sized_broadcast
 from casebook.sources import schemas
 from casebook.sources.sinks import read_part, write_split
 
@@ -60,11 +59,9 @@ def quarantined(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def load_node_stays(stays: DataFrame, regions: DataFrame, path: str) -> DataFrame:
     """Stays with all five columns, end >= start and a region found in the region table."""
-    known = sized_broadcast(
-        regions.where(F.col("region_id").isNotNull()).select(
-            F.col("region_id").alias("_rid"), F.lit(True).alias("_known_region")
-        ).distinct()
-    )
+    known = regions.where(F.col("region_id").isNotNull()).select(
+        F.col("region_id").alias("_rid"), F.lit(True).alias("_known_region")
+    ).distinct()
     tagged = stays.join(known, stays["region_id"] == F.col("_rid"), "left").withColumn(
         "_known_region", F.coalesce("_known_region", F.lit(False))
     )

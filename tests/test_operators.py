@@ -12,10 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from casebook.functions.numeric import round_ratio
-from casebook.operators.cooccurrence import basket_masks, pair_counts, pair_counts_of, triple_counts, triple_counts_of
+from casebook.operators.cooccurrence import pair_counts_of, triple_counts_of
 from casebook.operators.itemsets import frequent_itemsets_of
 from casebook.operators.percentiles import approx_percentiles, exact_percentiles
-from casebook.operators.sketches import heavy_hitters
 from casebook.plans import allocation, baskets, products
 from tests.conftest import data_dir, frame, rows
 
@@ -66,20 +65,19 @@ def test_approx_percentiles_respect_rank_bounds(spark):
         assert sum(x <= v for x in vals) >= p * n - 0.01 * n
 
 
-def test_heavy_hitters_guarantee(spark):
+def test_frequent_products_on_a_long_tail(spark):
     rng = random.Random(11)
     # one value on a third of the rows, a few mid-size ones and a long tail
     values = ["hot"] * 3000 + [f"mid{i}" for i in range(6) for _ in range(500)] + [f"t{rng.randint(0, 3000)}" for _ in range(3000)]
     rng.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values], "k string").repartition(7)
-    est = dict(rows(heavy_hitters(df, "k", 0.01)))
+    df = spark.createDataFrame([(v,) for v in values], "prod_id string").repartition(7)
+    est = dict(rows(products.approx_top_products(df, share=0.02)))
     exact = Counter(values)
     n = len(values)
-    for item, count in exact.items():
-        if count > 0.01 * n:
-            assert item in est
+    assert est.keys() == {item for item, count in exact.items() if count >= 0.02 * n}
     for item, e in est.items():
-        assert exact[item] - 0.01 * n <= e <= exact[item]
+        assert abs(e - exact[item]) <= 0.001 * n
+    assert rows(products.approx_top_products(df.limit(0))) == []
 
 
 def test_approx_distinct_within_three_percent(spark):
@@ -112,9 +110,8 @@ def small_baskets(spark):
 
 def test_pair_and_triple_counts_match_enumeration(spark, small_baskets):
     lines, catalog, sets, _ = small_baskets
-    ids = sorted(r[0] for r in catalog.select("product_id").collect())
-    txn_sets = basket_masks(baskets.basket_items(lines), ids)
-    pairs = {(a, b): c for a, b, c in rows(pair_counts(txn_sets, ids))}
+    items = baskets.basket_items(lines)
+    pairs = {(a, b): c for a, b, c in rows(pair_counts_of(items, catalog, "product_id"))}
     exp_pairs = Counter()
     exp_triples = Counter()
     for s in sets.values():
@@ -125,7 +122,7 @@ def test_pair_and_triple_counts_match_enumeration(spark, small_baskets):
         for tri in itertools.combinations(sorted(s), 3):
             exp_triples[tri] += 1
     assert pairs == dict(exp_pairs)
-    triples = {(a, b, c): k for a, b, c, k in rows(triple_counts(txn_sets, ids))}
+    triples = {(a, b, c): k for a, b, c, k in rows(triple_counts_of(items, catalog, "product_id"))}
     assert triples == dict(exp_triples)
 
 

@@ -17,6 +17,8 @@ ROOT = data_dir("sf0.01")
 
 
 def _plan(df) -> str:
+    """The plan as it ran, with what adaptive execution changed."""
+    df.collect()
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -31,7 +33,6 @@ def _plan(df) -> str:
 )
 def test_hot_path_plans_stay_in_the_jvm(spark, name):
     df = getattr(jobs, name)(spark, ROOT)
-    df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, f"{name}: {bad}"
@@ -89,7 +90,6 @@ def _window_keys(plan: str) -> list[str]:
 @pytest.mark.parametrize("name", ["bank_node_transitions", "bank_node_deposit_volume", "bank_node_utilisation"])
 def test_stay_analyses_have_no_window_over_a_customers_stays(spark, name):
     df = getattr(jobs, name)(spark, ROOT)
-    df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     assert "RangeJoin" not in plan and "BroadcastNestedLoopJoin" not in plan
     for keys in _window_keys(plan):
@@ -99,7 +99,6 @@ def test_stay_analyses_have_no_window_over_a_customers_stays(spark, name):
 
 def test_global_percentiles_rank_inside_value_buckets(spark):
     df = jobs.retail_revenue_quartiles(spark, ROOT)
-    df.write.format("noop").mode("overwrite").save()
     keyed = [k for k in _window_keys(_plan(df)) if k.strip()]
     assert any(k.strip().startswith("_b") for k in keyed)
 
