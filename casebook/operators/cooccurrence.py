@@ -126,6 +126,7 @@ def _block_sums(order: int, tile: int):
 def _counts(baskets: DataFrame, items: DataFrame, id_col: str, names: Sequence[str], tile: int) -> DataFrame:
     """Baskets per combination of products, one column in ``names`` for each of them."""
     positions = _positions(items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item")).distinct())
+    tile = max(1, min(tile, positions.count()))  # no block is wider than the catalogue
     order = len(names)
     bcols, mcols, pcols = ([f"{name}{i}" for i in range(order)] for name in "bmp")
     combos = _combinations(_fragments(baskets, positions, tile), order)
