@@ -35,6 +35,20 @@ class FormatAutomaton:
         ends = self._ends[state]
         return (total + log2(ends / self._arrivals(state))) / (len(text) + 1) if ends else -inf
 
+    def longest(self, text: str, start: int, stops: set[int], least: float) -> int:
+        """The last of ``stops`` up to which the text from ``start`` has a likelihood of at least ``least``, or 0."""
+        state, total, found = 0, 0.0, 0
+        for i in range(start, len(text)):
+            passes = self._passes[state].get(text[i])
+            if not passes:
+                break
+            total += log2(passes / self._arrivals(state))
+            state = self._next[state][text[i]]
+            ends = self._ends[state]
+            if ends and i + 1 in stops and (total + log2(ends / self._arrivals(state))) / (i + 2 - start) >= least:
+                found = i + 1
+        return found
+
     @property
     def states(self) -> int:
         """Number of states that can be reached."""

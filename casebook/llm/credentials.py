@@ -23,6 +23,9 @@ _ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
 #: What may be a credential: a long run of their characters with letters and digits.
 _CANDIDATE = re.compile("[A-Za-z0-9+/_.=-]{16,}")
+#: Marks that a credential may hold, but that also part it from a name or end a sentence.
+_MARKS = re.compile("[+/_.=-]+")
+_LEAST = 16
 _DIGIT = re.compile("[0-9]")
 _LETTER = re.compile("[A-Za-z]")
 KINDS = ("assign", "access", "hex", "format")
@@ -64,18 +67,30 @@ def known_secrets(text: str) -> list[tuple[Span, str]]:
 
 
 def find_secrets(text: str, formats: list[CredentialFormat]) -> list[Span]:
-    """Known secrets, and candidates beside them that have one of the ``formats``, by start and kind."""
+    """Known secrets, and candidates that have one of the ``formats`` and reach beyond those, by start and kind.
+
+    A candidate is a run of a credential's characters or a part of it between
+    marks; of a run's parts, those within a longer one that has a format are
+    left out.
+    """
     spans = [span for span, _ in known_secrets(text)]
     known = list(spans)
     for match in _CANDIDATE.finditer(text):
-        word = match[0]
-        if not (_DIGIT.search(word) and _LETTER.search(word)):
-            continue
-        if any(span.start < match.end() and match.start() < span.end for span in known):
+        if not (_DIGIT.search(match[0]) and _LETTER.search(match[0])):
             continue
-        symbols = word.translate(_CLASSES)
-        if any(f.automaton.likelihood(symbols) >= f.least for f in formats):
-            spans.append(Span(match.start(), 3, match.end()))
+        symbols, at, end = match[0].translate(_CLASSES), match.start(), 0
+        marks = [mark.span() for mark in _MARKS.finditer(symbols)]
+        stops = {len(symbols), *(start for start, _ in marks)}
+        for start in sorted({0, *(stop for _, stop in marks)}):
+            if len(symbols) - start < _LEAST:
+                break
+            stop = max((f.automaton.longest(symbols, start, stops, f.least) for f in formats), default=0)
+            word = match[0][start:stop]
+            if stop <= end or len(word) < _LEAST or not (_DIGIT.search(word) and _LETTER.search(word)):
+                continue
+            end = stop
+            if not any(span.start <= at + start and at + stop <= span.end for span in known):
+                spans.append(Span(at + start, 3, at + stop))
     return sorted(spans)
 
 
