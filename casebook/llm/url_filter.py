@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from casebook.sources.sinks import stored
 
 BLOCKED = "verdict=block"
+#: Host labels that stand on many unrelated sites.
+COMMON_LABELS = ("www", "m", "blog", "example")
+#: Marks top-level domains, common labels, language folders and numbers, which say nothing of a site by themselves.
+GENERAL = "general "
 
 
 class UrlRule(NamedTuple):
@@ -29,11 +33,17 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct host labels and path segments, with digits masked."""
-    labels = F.transform(F.filter(F.split(host, r"\."), lambda x: x != ""), lambda x: F.concat(F.lit("host="), x))
+    """Distinct host labels and path segments, with digits masked; those that any site may have are marked."""
+    names = F.filter(F.split(host, r"\."), lambda x: x != "")
+    labels = F.transform(
+        names,
+        lambda x, i: F.concat(F.when((i == F.size(names) - 1) | x.isin(*COMMON_LABELS), GENERAL).otherwise(""), F.lit("host="), x),
+    )
     segments = F.transform(
         F.filter(F.split(path, "/"), lambda x: x != ""),
-        lambda x: F.concat(F.lit("path="), F.regexp_replace(x, "[0-9]+", "#")),
+        lambda x: F.concat(
+            F.when(x.rlike("^([A-Za-z]{2}|[0-9]+([.]html?)?)$"), GENERAL).otherwise(""), F.lit("path="), F.regexp_replace(x, "[0-9]+", "#")
+        ),
     )
     return F.array_sort(F.array_distinct(F.concat(labels, segments)))
 
@@ -52,13 +62,17 @@ def mine_blocked(tokens: DataFrame, min_support: float, min_confidence: float) -
     """Token combinations whose URLs are blocked with at least ``min_confidence``.
 
     ``tokens`` has one array ``items`` per URL, with the item ``verdict=block``
-    where a rule blocks it.  Returns ``tokens`` and ``key``, the combination's
+    where a rule blocks it.  Combinations of general tokens alone don't count.  Returns ``tokens`` and ``key``, the combination's
     rarest token.  A combination is left out if it still qualifies without one
     of its tokens.
     """
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(tokens)
+    model = FPGrowth(itemsCol="items", minSupport=min(min_support, 1.0), minConfidence=min_confidence).fit(tokens)
     found = stored(
-        model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
+        model.associationRules.where(
+            (F.col("consequent") == F.array(F.lit(BLOCKED)))
+            & (F.col("support") >= min_support)
+            & F.exists("antecedent", lambda x: ~x.startswith(GENERAL))
+        ).select(
             F.array_sort("antecedent").alias("tokens")
         ),
         "url-rules",
@@ -88,8 +102,8 @@ def filter_urls(
     """Judge every URL: by the longest rule that fits it, else by mined token combinations.
 
     The rules' verdicts are the labels: a combination of tokens is mined if at
-    least ``min_support`` of all URLs have it and are blocked, and at least
-    ``min_confidence`` of those that have it are blocked.  A URL without a rule
+    least ``min_support`` of all URLs, and two, have it and are blocked by a rule,
+    and at least ``min_confidence`` of the URLs with a rule that have it are blocked.  A URL without a rule
     is blocked if it holds such a combination, else allowed.  Returns the id,
     ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``, one row
     per input row.  A null URL, or one without ``://``, has empty parts and is
@@ -109,7 +123,10 @@ def filter_urls(
         "urls",
     )
     labelled = F.when(F.col("ruled") == "block", F.concat("tokens", F.array(F.lit(BLOCKED)))).otherwise(F.col("tokens"))
-    mined = stored(mine_blocked(parsed.select(labelled.alias("items")), min_support, min_confidence), "url-index")
+    urls, ruled = parsed.agg(F.count("*"), F.count("ruled")).first()
+    support = max(min_support * urls, 2) / max(ruled, 1)
+    examples = parsed.where("ruled IS NOT NULL").select(labelled.alias("items"))
+    mined = stored(mine_blocked(examples, support, min_confidence), "url-index")
     blocked = stored(
         parsed.where("ruled IS NULL")
         .select("tokens")
