@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm.credentials import learn_formats, secret_spans
+from casebook.llm.fill_in_middle import fill_in_middle, restored
+from casebook.llm.language_model import fit_language_model, text_scores
+from casebook.llm.manifest import folded, leaf_digest, merkle_manifest, proof_digests
 from casebook.llm.mixing import mix_plan, with_copies
 from casebook.llm.neighbours import nearest_neighbours
 from casebook.llm.packing import pack, token_pieces
@@ -115,3 +118,52 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest rows by cosine of every fiftieth embedding."""
     return nearest_neighbours(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle manifest of all documents, and a trial of it: every seventh proof gets a row with a changed length."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = leaf_digest(*(F.col(c) + 1 if c == "n_chars" else F.col(c) for c in fields))
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, changed)
+    manifest = merkle_manifest(read(spark, root, "documents"), fields, "lang", "doc_id", extra={"tampered": tampered})
+    found = manifest.withColumn("folded_root", folded(F.coalesce("tampered", "leaf"), F.col("steps")))
+    return found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(proof_digests(F.col("steps")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def middle_filling_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Form, cuts and digests of every document rearranged for fill-in-the-middle training."""
+    moved = fill_in_middle(read(spark, root, "documents"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is by a language model that four fifths of the documents train."""
+    docs = read(spark, root, "documents")
+    aside = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
+    model = fit_language_model(docs.where(~aside))
+    scored = docs.select("doc_id", aside.alias("held_out"), text_scores(model, F.col("text")).alias("found"))
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "found.n_tokens",
+        "found.n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "found.base_score",
+        "found.score",
+    )
