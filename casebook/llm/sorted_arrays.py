@@ -11,19 +11,14 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from casebook.session import output_path
 
-#: Rows that a part holds at most, more or less.
-PART_ROWS = 4 << 20
-TYPES = {"int": "i4", "bigint": "i8", "float": "f4", "double": "f8"}
-
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder for arrays below the shared folder, which every executor must have mounted."""
@@ -31,73 +26,60 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     local = path.removeprefix("file://").removeprefix("file:")
     if "://" in local:
         raise ValueError(f"Workers can't map files below {path}: set casebook.output.dir to a mounted folder")
+    os.makedirs(local)
     return local
 
 
+def slices(groups: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The runs of equal numbers in an ascending array."""
+    edges = np.flatnonzero(np.diff(groups, prepend=-1, append=-1)) if len(groups) else []
+    return ((int(groups[start]), slice(start, end)) for start, end in zip(edges[:-1], edges[1:]))
+
+
+@lru_cache(4096)
+def _mapped(path: str, dtype: str) -> np.ndarray | None:
+    return np.memmap(path, dtype, "r") if os.path.exists(path) else None
+
+
 class SortedArrays(NamedTuple):
-    """A stored table; ``get`` looks keys up."""
+    """A stored table, cut by the highest ``bits`` bits of its keys."""
 
     folder: str
+    name: str
     bits: int
-    types: dict[str, str]
+    columns: dict[str, str]
+
+    def part(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key's part, which ascends with signed keys."""
+        return (keys >> (64 - self.bits)) + (1 << (self.bits - 1))
+
+    def _path(self, part: int, column: str) -> str:
+        return f"{self.folder}/{self.name}-{part}.{column}"
+
+    def write(self, part: int, keys: np.ndarray, *values: np.ndarray) -> None:
+        """Store a part: ascending keys, no value twice, and its columns.
+
+        Files are written whole and then renamed, keys last, so a task that
+        runs again, or twice at once, leaves the same part.
+        """
+        for column, dtype, array in [*((c, t, v) for (c, t), v in zip(self.columns.items(), values)), ("key", "i8", keys)]:
+            path = self._path(part, column)
+            fresh = f"{path}.{uuid.uuid4().hex}"
+            array.astype(dtype).tofile(fresh)
+            os.replace(fresh, path)
 
     def get(self, keys: np.ndarray) -> list[np.ndarray]:
-        """The values of every column at ``keys``, in their order; 0 for a key that the table lacks."""
+        """Where each key stands in its part, -1 for one that the table lacks, and the values of every column, else 0."""
         wanted, back = np.unique(keys, return_inverse=True)
-        found = [np.zeros(len(wanted), dtype) for dtype in self.types.values()]
-        parts = part_of(wanted, self.bits)
-        edges = np.flatnonzero(np.diff(parts, prepend=-1, append=-1)) if len(wanted) else []
-        for start, end in zip(edges[:-1], edges[1:]):
-            base = f"{self.folder}/{parts[start]}"
-            if not os.path.exists(f"{base}.key"):
+        places = np.full(len(wanted), -1)
+        found = [np.zeros(len(wanted), dtype) for dtype in self.columns.values()]
+        for part, run in slices(self.part(wanted)):
+            stored = _mapped(self._path(part, "key"), "i8")
+            if stored is None:
                 continue
-            stored = np.memmap(f"{base}.key", np.int64, "r")
-            places = np.minimum(np.searchsorted(stored, wanted[start:end]), len(stored) - 1)
-            hits = np.flatnonzero(stored[places] == wanted[start:end])
-            for values, (name, dtype) in zip(found, self.types.items()):
-                values[start + hits] = np.memmap(f"{base}.{name}", dtype, "r")[places[hits]]
-        return [values[back] for values in found]
-
-
-def part_of(keys: np.ndarray, bits: int) -> np.ndarray:
-    """The number of a key's part: its highest ``bits`` bits, in the order of signed numbers."""
-    return (keys >> (64 - bits)) + (1 << (bits - 1))
-
-
-def store_arrays(table: DataFrame, rows: int, folder: str) -> SortedArrays:
-    """Store ``table``, of about ``rows`` rows: a long ``key``, no value twice, and numeric columns.
-
-    Each part is written whole and then renamed, so a task that runs again, or
-    twice at once, leaves the same files.
-    """
-    bits = max(1, (rows // PART_ROWS).bit_length())
-    types = {field.name: TYPES[field.dataType.simpleString()] for field in table.schema if field.name != "key"}
-    os.makedirs(folder, exist_ok=True)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, current, written, suffix = {}, None, 0, f".{uuid.uuid4().hex}"
-
-        def finish() -> None:
-            for path, file in files.items():
-                file.close()
-                os.replace(path + suffix, path)
-            files.clear()
-
-        for batch in batches:
-            columns = {name: batch.column(name).to_numpy() for name in ["key", *types]}
-            parts = part_of(columns["key"], bits)
-            edges = np.flatnonzero(np.diff(parts, prepend=-1, append=-1)) if len(parts) else []
-            for start, end in zip(edges[:-1], edges[1:]):
-                if parts[start] != current:
-                    finish()
-                    current = parts[start]
-                    files.update({p: open(p + suffix, "wb") for p in (f"{folder}/{current}.{name}" for name in columns)})
-                for name, values in columns.items():
-                    files[f"{folder}/{current}.{name}"].write(np.ascontiguousarray(values[start:end]))
-                written += end - start
-        finish()
-        yield pa.RecordBatch.from_pydict({"rows": pa.array([written], pa.int64())})
-
-    ordered = table.repartition(F.shiftright("key", 64 - bits)).sortWithinPartitions("key")
-    ordered.mapInArrow(write, "rows long").agg(F.sum("rows")).collect()
-    return SortedArrays(folder, bits, types)
+            at = np.minimum(np.searchsorted(stored, wanted[run]), len(stored) - 1)
+            hits = np.flatnonzero(stored[at] == wanted[run])
+            places[run.start + hits] = at[hits]
+            for values, (column, dtype) in zip(found, self.columns.items()):
+                values[run.start + hits] = _mapped(self._path(part, column), dtype)[at[hits]]
+        return [values[back] for values in (places, *found)]
