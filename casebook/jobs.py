@@ -16,7 +16,8 @@ from casebook import refresh
 from casebook.operators.checks import check_not_null as _check_not_null
 from casebook.operators.checks import check_unique as _check_unique
 from casebook.operators.checks import dedup_rows
-from casebook.operators.merge import MonthEndBalances
+from casebook.operators.sketches import DailyDistinct
+from casebook.operators.upkeep import month_end_balances
 from casebook.plans import (
     allocation,
     arrivals,
@@ -28,6 +29,8 @@ from casebook.plans import (
     models,
     products,
     reports,
+    revisions,
+    survival,
     transactions,
     trends,
 )
@@ -420,6 +423,21 @@ def bank_allocation_conflicts(spark, root):
     return customers.allocation_conflicts(_stays(spark, root))
 
 
+def bank_stay_survival(spark, root):
+    return survival.stay_survival(_stays(spark, root))
+
+
+def bank_balance_versions(spark, root):
+    return revisions.balance_versions(_ledger(spark, root))
+
+
+def approx_active_customers(spark, root):
+    """Active customers of the last 1, 7 and 30 days, from stored daily sketches that this run brings up to date."""
+    sketches = DailyDistinct(spark, _output(spark, root, "sketches", "active_customers"))
+    sketches.add(_ledger(spark, root), "txn_date", "customer_id")
+    return sketches.trailing([1, 7, 30]).toDF("activity_date", "customers_1_day", "customers_7_days", "customers_30_days")
+
+
 def retail_financial_report(spark, root):
     """The monthly report, exported as CSV and read back."""
     report = trends.financial_report(_lines(spark, root), _catalog(spark, root))
@@ -541,9 +559,10 @@ def retail_stream_hourly_revenue(spark, root):
 
 
 def closing_balance_incremental(spark, root):
-    """Merge every pending daily ledger load into the stored month-end balance table."""
-    store = MonthEndBalances(spark, output_path(spark, "incremental", "closing_balance", _source_tag(root)))
-    return store.merge_pending(_ledger(spark, root))
+    """Deliver every daily ledger load to the stored month-end balances, which takes up new and changed ones."""
+    balances = month_end_balances(spark, _output(spark, root, "incremental", "closing_balance"))
+    balances.deliver(_ledger(spark, root))
+    return balances.read()
 
 
 # Models.

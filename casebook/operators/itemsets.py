@@ -9,6 +9,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebook.sources.sinks import stored
+
 
 def frequent_itemsets_of(baskets: DataFrame, items: DataFrame, id_col: str, min_support: float) -> DataFrame:
     """Itemsets over the dimension ``items`` found in at least ``min_support`` of the baskets.
@@ -24,7 +26,8 @@ def frequent_itemsets_of(baskets: DataFrame, items: DataFrame, id_col: str, min_
     known = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item"), F.lit(True).alias("listed")).distinct()
     listed = F.when(F.col("listed"), F.col("item"))
     sets = baskets.join(known, "item", "left").groupBy("txn_id").agg(F.collect_set(listed).alias("items"))
-    total = baskets.agg(F.count_distinct("txn_id")).first()[0]
+    sets = stored(sets.select("items"), "baskets")  # mining reads them several times
+    total = sets.count()
     least = max(1, math.ceil(Decimal(str(min_support)) * total))
     # Spark rounds support times total up, so half a basket less gives ``least`` whatever the rounding error
     support = min(1.0, (least - 0.5) / max(total, 1))

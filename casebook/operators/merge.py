@@ -1,74 +1,21 @@
-"""Merges into stored tables: stay history and month-end balances.
-
-Stored tables are written as numbered versions (``<path>/version=<n>``); a
-merge reads the current version and writes the next one, so a merge that
-stops midway leaves the current version intact and is simply redone.  A
-version counts only once its commit record exists.  One job at a time may
-merge into a table.
-"""
+"""Merges of new stays into a stored stay history."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from casebook.functions.ledger import signed_amount, utc_date_of
-from casebook.plans.ledger import running_balance
 from casebook.sources.schemas import NODE_STAYS
+from casebook.sources.sinks import is_complete, read_or_empty, replace_parts, write_table
 
 # End date that marks the current, open stay.
 OPEN_END = dt.date(9999, 12, 31)
 # Columns that identify a stay row.
 STAY_KEY = ["customer_id", "start_date", "node_id", "region_id"]
-
-
-class VersionedTable:
-    """A table stored as numbered versions with commit records."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("version long, tag string").json(f"{self.path}/_commits")
-        except AnalysisException:
-            return None
-
-    def current_version(self) -> int | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        return commits.agg(F.max("version")).first()[0]
-
-    def tags(self) -> list[str]:
-        """Tags recorded by all committed versions (e.g. the loads they merged)."""
-        commits = self._commits()
-        if commits is None:
-            return []
-        return [r["tag"] for r in commits.select("tag").distinct().collect() if r["tag"] is not None]
-
-    def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={version}")
-
-    def commit(self, df: DataFrame, tags: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` as the next version, then record it; returns the stored version."""
-        version = (self.current_version() or 0) + 1
-        target = f"{self.path}/version={version}"
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(target)
-        rows = [(version, t) for t in tags] or [(version, None)]
-        record = self.spark.createDataFrame(rows, "version long, tag string")
-        record.coalesce(1).write.mode("overwrite").json(f"{self.path}/_commits/version={version}")
-        return self.spark.read.schema(self.schema).parquet(target)
+#: Folders that customers are dealt to by hash.
+BUCKETS = 64
 
 
 def merge_stays(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -130,99 +77,50 @@ def merge_stays(history: DataFrame, batch: DataFrame) -> DataFrame:
     return settled.unionByName(moved_history).unionByName(moved_new)
 
 
-class StayHistory(VersionedTable):
-    """The stored allocation history, maintained by merging batches of new stays."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, NODE_STAYS)
-
-    def merge(self, batch: DataFrame) -> DataFrame:
-        return self.commit(merge_stays(self.read(), batch))
+class StayHistory:
+    """The stored allocation history: plain Parquet, one folder per bucket of customers.
 
+    A merge rewrites only the buckets of the batch's customers.  Their new
+    content is written beside the table (``merged``) before any of it changes;
+    if the run stops while buckets are replaced, the next one does that again.
+    One run at a time may merge into a history.
+    """
 
-class MonthEndBalances:
-    """A stored month-end balance table fed by daily ledger loads.
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self._replace_buckets()
 
-    A load is the set of entries loaded on one UTC calendar day.  Each load's
-    signed net per (customer, month) is stored under ``nets/load_day=<day>``
-    (rewritten whole if the load is redone).  A merge recomputes balances only
-    for the customers its loads touch, from their nets over all merged loads,
-    and keeps every other customer's rows from the current version, so a late
-    entry revises its month and the customer's later months.
-    """
+    def read(self) -> DataFrame:
+        return self._buckets().select(*NODE_STAYS.fieldNames())
 
-    SCHEMA = StructType.fromJson(
-        {
-            "type": "struct",
-            "fields": [
-                {"name": "customer_id", "type": "long", "nullable": True, "metadata": {}},
-                {"name": "end_of_month", "type": "date", "nullable": True, "metadata": {}},
-                {"name": "closing_balance", "type": "long", "nullable": True, "metadata": {}},
-            ],
-        }
-    )
+    def start(self, stays: DataFrame) -> DataFrame:
+        """Replace the whole history by ``stays``."""
+        gone = self._buckets().select("bucket").distinct()
+        return self._put(stays.select("*", _bucket()).unionByName(gone, allowMissingColumns=True))
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.table = VersionedTable(spark, f"{self.path}/balances", self.SCHEMA)
-
-    def merged_loads(self) -> dict[str, int]:
-        """The most rows that each merged load day had when it was merged."""
-        merged: dict[str, int] = {}
-        for tag in self.table.tags():
-            day, rows = tag.split()
-            merged[day] = max(merged.get(day, 0), int(rows))
-        return merged
-
-    def pending_loads(self, ledger: DataFrame) -> list[str]:
-        """Load days of ``ledger`` that are new or have grown since their merge, in day order."""
-        return sorted(self._unmerged(ledger))
-
-    def _unmerged(self, ledger: DataFrame) -> dict[str, int]:
-        days = ledger.groupBy(utc_date_of("loaded_at").cast("string").alias("day")).count().collect()
-        done = self.merged_loads()
-        return {r["day"]: r["count"] for r in days if r["count"] > done.get(r["day"], 0)}
-
-    def _write_nets(self, ledger: DataFrame, days: Sequence[str]) -> None:
-        loads = ledger.withColumn("load_day", utc_date_of("loaded_at").cast("string")).where(
-            F.col("load_day").isin(list(days))
-        )
-        nets = loads.groupBy("load_day", "customer_id", F.last_day("txn_date").alias("end_of_month")).agg(
-            F.sum(signed_amount()).alias("net")
-        )
-        (
-            nets.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_day")
-            .parquet(f"{self.path}/nets")
-        )
-
-    def merge(self, ledger: DataFrame, days: Sequence[str]) -> DataFrame:
-        """Merge the loads of ``days``; days that were merged and haven't grown are ignored."""
-        unmerged = self._unmerged(ledger)
-        days = [d for d in days if d in unmerged]
-        if not days:
-            return self.table.read()
-        self._write_nets(ledger, days)
-        included = sorted({*self.merged_loads(), *days})
-        nets = self.spark.read.schema(
-            "customer_id long, end_of_month date, net long, load_day string"
-        ).parquet(f"{self.path}/nets").where(F.col("load_day").isin(included))
-        touched = nets.where(F.col("load_day").isin(list(days))).select("customer_id").distinct()
-        monthly = (
-            nets.join(touched, "customer_id", "left_semi")
-            .groupBy("customer_id", "end_of_month")
-            .agg(F.sum("net").alias("net"))
-        )
-        revised = running_balance(monthly, "end_of_month").select(*self.SCHEMA.fieldNames())
-        kept = self.table.read().join(touched, "customer_id", "left_anti")
-        return self.table.commit(kept.unionByName(revised), [f"{day} {unmerged[day]}" for day in days])
-
-    def merge_pending(self, ledger: DataFrame, loads_per_merge: int | None = None) -> DataFrame:
-        """Merge every pending load in day order, ``loads_per_merge`` loads at a time (all when None)."""
-        pending = self.pending_loads(ledger)
-        step = loads_per_merge or max(len(pending), 1)
-        for i in range(0, len(pending), step):
-            self.merge(ledger, pending[i:i + step])
-        return self.table.read()
+    def merge(self, batch: DataFrame) -> DataFrame:
+        """Merge new stays (see ``merge_stays``); returns the history after it."""
+        buckets = [row["bucket"] for row in batch.select(_bucket()).distinct().collect()]
+        touched = self._buckets().where(F.col("bucket").isin(buckets)).select(*NODE_STAYS.fieldNames())
+        return self._put(merge_stays(touched, batch).select("*", _bucket()))
+
+    def _buckets(self) -> DataFrame:
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in NODE_STAYS) + ", bucket int"
+        return read_or_empty(self.spark, f"{self.path}/history", schema).where("customer_id IS NOT NULL")
+
+    def _put(self, rows: DataFrame) -> DataFrame:
+        write_table(rows, f"{self.path}/merged")
+        self._replace_buckets()
+        return self.read()
+
+    def _replace_buckets(self) -> None:
+        merged = f"{self.path}/merged"
+        if is_complete(self.spark, merged):
+            rows = self.spark.read.parquet(merged)
+            if rows.take(1):
+                replace_parts(rows, f"{self.path}/history", "bucket")
+                write_table(rows.limit(0), merged)
+
+
+def _bucket():
+    return F.pmod(F.xxhash64("customer_id"), F.lit(BUCKETS)).cast("int").alias("bucket")

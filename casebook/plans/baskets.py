@@ -51,7 +51,7 @@ def top_triples_any_basket(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     most frequent pair sets a bar, and only products with a pair that reaches
     it are counted in threes.
     """
-    items = basket_items(lines).where(F.col("item").isNotNull())
+    items = stored(basket_items(lines).where(F.col("item").isNotNull()).distinct(), "baskets")
     pairs = stored(
         pair_counts_of(items, catalog, "product_id").where(F.col("product_a") < F.col("product_b")), "pairs"
     )
@@ -108,7 +108,7 @@ def association_rules(
     subset of a frequent set is), so both joins find their partner.  The
     itemsets are the size of the answer, never of the lines.
     """
-    sets = frequent_itemsets(lines, catalog, min_support)
+    sets = stored(frequent_itemsets(lines, catalog, min_support), "itemsets")
     total = lines.where(F.col("txn_id").isNotNull()).agg(F.count_distinct("txn_id")).scalar()
     rules = sets.where(F.col("size") >= 2).select("items", "baskets", F.explode("items").alias("consequent"))
     rules = rules.withColumn("antecedent", F.array_except("items", F.array("consequent")))

@@ -141,25 +141,28 @@ def top_combinations(lines: DataFrame, catalog: DataFrame, size: int = COMBINATI
     """Most frequent product-name list among transactions of exactly ``size`` lines.
 
     Lines are first counted per transaction and product, so one huge
-    transaction shrinks to its products before it is gathered.  A product
+    transaction shrinks to its products before it is gathered.  Equal baskets
+    are counted by product id; only these few lists get names.  A product
     stands once per line, in ascending prod_id order.
     """
     counts = lines.where(F.col("txn_id").isNotNull()).groupBy("txn_id", "prod_id").agg(
         F.count(F.lit(1)).cast("int").alias("n")
     )
-    names = catalog.groupBy("product_id").agg(F.array_sort(F.collect_list("product_name")).alias("names"))
-    product = F.when(F.col("names").isNotNull(), F.struct("prod_id", "names", "n"))
-    per_transaction = (
-        counts.join(names, F.col("prod_id") == F.col("product_id"), "left")
-        .groupBy("txn_id")
-        .agg(F.sum("n").alias("lines"), F.array_sort(F.collect_list(product)).alias("products"))
-        .where((F.col("lines") == size) & (F.size("products") > 0))
+    baskets = (
+        counts.groupBy("txn_id")
+        .agg(F.sum("n").alias("lines"), F.array_sort(F.collect_list(F.struct("prod_id", "n"))).alias("products"))
+        .where(F.col("lines") == size)
+        .groupBy("products")
+        .count()
     )
-    repeated = F.transform(
-        "products", lambda p: F.flatten(F.transform(p["names"], lambda name: F.array_repeat(name, p["n"])))
+    names = catalog.groupBy("product_id").agg(F.array_sort(F.collect_list("product_name")).alias("names"))
+    named = baskets.select("*", F.explode("products").alias("p")).join(names, F.col("p.prod_id") == F.col("product_id"))
+    repeated = F.flatten(F.transform("names", lambda name: F.array_repeat(name, F.col("p.n"))))
+    listed = named.groupBy("products").agg(
+        F.first("count").alias("count"), F.array_sort(F.collect_list(F.struct("p.prod_id", repeated.alias("names")))).alias("listed")
     )
-    combos = per_transaction.select(F.array_join(F.flatten(repeated), ", ").alias("combo_name"))
-    freq = combos.groupBy("combo_name").agg(F.count(F.lit(1)).alias("n"))
+    combo = F.array_join(F.flatten(F.transform("listed", lambda p: p["names"])), ", ")
+    freq = listed.groupBy(combo.alias("combo_name")).agg(F.sum("count").alias("n"))
     best = freq.agg(F.max("n")).scalar()
     return freq.where(F.col("n") == best).select("combo_name")
 

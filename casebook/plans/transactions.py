@@ -122,7 +122,12 @@ def daily_sales(lines: DataFrame) -> DataFrame:
         F.sum("qty").alias("total_qty"),
         F.sum(revenue()).alias("revenue"),
     )
-    return baskets.groupBy("sales_date").agg(
+    return daily_totals(baskets, "sales_date")
+
+
+def daily_totals(baskets: DataFrame, *by: str) -> DataFrame:
+    """Totals of baskets, given as one row each with ``member``, ``lines``, ``total_qty`` and ``revenue``."""
+    return baskets.groupBy(*by).agg(
         F.count("txn_id").alias("transactions"),
         F.count(F.when(F.col("member"), F.col("txn_id"))).alias("member_transactions"),
         F.sum("lines").alias("lines"),

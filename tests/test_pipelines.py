@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casebook import jobs
 from casebook.operators.checks import check_not_null, check_unique
-from casebook.operators.merge import MonthEndBalances, StayHistory, merge_stays
+from casebook.operators.merge import StayHistory, merge_stays
 from casebook.plans import ledger, models, transactions
 from casebook.sources import loaders
 from casebook.sources.sinks import export_csv
@@ -180,16 +180,6 @@ def test_line_streams_lose_nothing_when_files_arrive_out_of_order(spark, scratch
     ]
 
 
-def test_incremental_balances_take_what_a_day_gains_after_its_merge(spark, scratch):
-    entry = lambda hour, amount: (1, d("2020-01-05"), "deposit", amount, dt.datetime(2020, 1, 6, hour, tzinfo=UTC))
-    store = MonthEndBalances(spark, f"{scratch}/balances")
-    morning = frame(spark, "ledger_entries", [entry(8, 100)])
-    assert rows(store.merge_pending(morning)) == [(1, d("2020-01-31"), 100)]
-    whole = frame(spark, "ledger_entries", [entry(8, 100), entry(20, 50)])
-    assert rows(store.merge_pending(whole)) == [(1, d("2020-01-31"), 150)]
-    assert store.pending_loads(whole) == []
-
-
 def test_results_of_two_extracts_stay_apart(spark, scratch):
     for name, price in (("one", 1), ("two", 2)):
         catalog = frame(spark, "product_catalog", [("a", price, "x", None, None, None, None, None, None)])
@@ -218,23 +208,6 @@ def test_quartiles_of_no_lines_are_one_row(spark):
     assert rows(transactions.approx_revenue_quartiles(empty)) == [(None, None, None)]
 
 
-def test_incremental_balances_day_by_day(spark, scratch):
-    entries = spark.read.parquet(f"{data_dir('odd')}/ledger_entries.parquet").where("customer_id % 50 = 1")
-    store = MonthEndBalances(spark, f"{scratch}/balances")
-    pending = store.pending_loads(entries)
-    assert len(pending) > 5
-    day = F.date_format(F.col("loaded_at"), "yyyy-MM-dd")
-    for i, load in enumerate(pending[:4]):
-        table = store.merge(entries, [load])
-        so_far = entries.where(day <= load)
-        assert sorted(rows(table)) == sorted(rows(ledger.closing_balance(so_far))), i
-    before = sorted(rows(store.table.read()))
-    store.merge(entries, pending[:2])
-    assert sorted(rows(store.table.read())) == before
-    final = store.merge_pending(entries, loads_per_merge=20)
-    assert sorted(rows(final)) == sorted(rows(ledger.closing_balance(entries)))
-
-
 def test_stay_merge_closes_open_stays_and_is_idempotent(spark, scratch):
     open_end = dt.date(9999, 12, 31)
     history = frame(spark, "node_stays", [
@@ -247,7 +220,7 @@ def test_stay_merge_closes_open_stays_and_is_idempotent(spark, scratch):
         (1, 2, 5, d("2020-03-21"), open_end),
     ])
     store = StayHistory(spark, f"{scratch}/history")
-    store.commit(history)
+    store.start(history)
     merged = sorted(rows(store.merge(batch)))
     assert merged == [
         (1, 1, 1, d("2020-01-01"), d("2020-01-31")),
