@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.operators.cooccurrence import pair_counts_of, triple_counts_of
+from casebook.operators.cooccurrence import TRIPLE_TILE, pair_counts_of, triple_counts_of
 from casebook.operators import itemsets
 from casebook.sources.sinks import stored
 
@@ -47,17 +47,15 @@ def product_pair_counts(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 def top_triples_any_basket(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """The product triples found together in the most transactions, ties kept.
 
-    No triple is more frequent than its pairs.  So the best triple around the
-    most frequent pair sets a bar, and only products with a pair that reaches
-    it are counted in threes.
+    A catalogue that fits into one block is counted in threes at once.  Beyond
+    that, fewer products keep the number of blocks down (``_in_top_triples``).
     """
-    items = stored(basket_items(lines).where(F.col("item").isNotNull()).distinct(), "baskets")
-    pairs = stored(
-        pair_counts_of(items, catalog, "product_id").where(F.col("product_a") < F.col("product_b")), "pairs"
-    )
-    bar = F.coalesce(_best_third(items, catalog, pairs).scalar(), F.lit(1))
-    frequent = pairs.where(F.col("baskets") >= bar).select(F.explode(F.array("product_a", "product_b")).alias("product_id"))
-    counts = stored(triple_counts_of(items, frequent, "product_id"), "triples")
+    items = basket_items(lines).where(F.col("item").isNotNull())
+    counted = catalog
+    if catalog.select("product_id").distinct().count() > TRIPLE_TILE:
+        items = stored(items.distinct(), "baskets")
+        counted = _in_top_triples(items, catalog)
+    counts = stored(triple_counts_of(items, counted, "product_id"), "triples")
     best = counts.agg(F.max("baskets")).scalar()
     top = counts.where(F.col("baskets") == best)
     names = catalog.select("product_id", "product_name")
@@ -72,6 +70,19 @@ def top_triples_any_basket(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _in_top_triples(items: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Products that the most frequent triples can hold.
+
+    No triple is more frequent than its pairs.  So the best triple around the
+    most frequent pair sets a bar that one of a product's pairs has to reach.
+    """
+    pairs = stored(
+        pair_counts_of(items, catalog, "product_id").where(F.col("product_a") < F.col("product_b")), "pairs"
+    )
+    bar = F.coalesce(_best_third(items, catalog, pairs).scalar(), F.lit(1))
+    return pairs.where(F.col("baskets") >= bar).select(F.explode(F.array("product_a", "product_b")).alias("product_id"))
+
+
 def _best_third(items: DataFrame, catalog: DataFrame, pairs: DataFrame) -> DataFrame:
     """One value: the most transactions that hold the most frequent pair and one certain further product."""
     top = pairs.orderBy(F.desc("baskets"), "product_a", "product_b").limit(1)
