@@ -10,6 +10,8 @@ each part is read back from its partition folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from casebook.session import output_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # CSV dialect: header line, comma separator, values quoted when they hold a
 # comma, quote or line break, with inner quotes doubled; null is an empty
 # unquoted field, an empty string a quoted one; blanks are kept as stored.
@@ -74,15 +78,27 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark removes an execution's shuffle files as soon as it ends, not when memory runs low."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared folder and read it back.
 
     This cuts the lineage: later steps start from files that outlive any
-    executor, and Spark knows their real size when it plans a join.  Every
-    call takes a fresh folder.
+    executor, and Spark knows their real size when it plans a join.  What the
+    write shuffled is removed at once.  Every call takes a fresh folder.
     """
     path = output_path(df.sparkSession, "steps", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
