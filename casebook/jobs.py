@@ -26,6 +26,7 @@ from casebook.plans import (
     customers,
     learning,
     ledger,
+    marketing,
     models,
     products,
     reports,
@@ -452,6 +453,19 @@ def retail_hierarchy_sales(spark, root):
     return trends.hierarchy_sales(read_table(spark, root, "product_tree"), _catalog(spark, root), _lines(spark, root))
 
 
+# Marketing.
+
+def event_funnel(spark, root):
+    return marketing.funnel(read_table(spark, root, "events"))
+
+
+def event_sessions(spark, root):
+    """Sessions from the events read as a stream; those of the stored table at once are saved beside them."""
+    _stored(spark, root, marketing.sessions(read_table(spark, root, "events")), "models", "event_sessions")
+    events = stream_table(spark, root, "events")
+    return streams.event_sessions(spark, events, _stream_base(spark, "event_sessions", root))
+
+
 # Case-study reports.
 
 BANK_ANALYSES = (

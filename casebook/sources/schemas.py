@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     BooleanType,
     DateType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -72,6 +73,15 @@ BASKET_LINES = _schema(
     ("loaded_at", TimestampType()),
 )
 
+EVENTS = _schema(
+    ("event_id", LongType()),
+    ("ts", TimestampNTZType()),
+    ("user_id", LongType()),
+    ("event_type", StringType()),
+    ("value", DoubleType()),
+    ("props", StringType()),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "bank_regions": BANK_REGIONS,
     "node_stays": NODE_STAYS,
@@ -80,4 +90,5 @@ SCHEMAS: dict[str, StructType] = {
     "product_tree": PRODUCT_TREE,
     "style_prices": STYLE_PRICES,
     "basket_lines": BASKET_LINES,
+    "events": EVENTS,
 }

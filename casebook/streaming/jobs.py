@@ -1,4 +1,4 @@
-"""Streaming jobs over the ledger and the basket lines.
+"""Streaming jobs over the ledger, the basket lines and the events.
 
 Each job reads its extract as a file stream, keeps its progress (offsets and
 operator state) in a checkpoint folder, and writes micro-batches through a
@@ -25,6 +25,7 @@ from pyspark.sql.types import (
 from casebook.functions.ledger import ntz_epoch_micros
 from casebook.functions.retail import revenue
 from casebook.plans.ledger import monthly_net, running_balance
+from casebook.plans.marketing import joined_sessions, sessions
 from casebook.sources.schemas import BASKET_LINES
 from casebook.streaming.sinks import ChangelogSink, NewRowsSink, appended, latest
 
@@ -186,3 +187,27 @@ SELECT prod_id, CAST(count(*) AS BIGINT) AS lines, CAST(sum(qty) AS BIGINT) AS t
        CAST(sum(qty * price) AS BIGINT) AS revenue
 FROM basket_lines GROUP BY prod_id
 """
+
+
+# Events: sessions.
+
+SESSIONS_SCHEMA = StructType(
+    [
+        StructField("user_id", LongType(), True),
+        StructField("session_start", TimestampNTZType(), True),
+        StructField("session_end", TimestampNTZType(), True),
+        StructField("events", LongType(), True),
+        StructField("purchases", LongType(), True),
+    ]
+)
+
+
+def event_sessions(spark: SparkSession, events: DataFrame, base: str) -> DataFrame:
+    """Sessions of all events read so far, in whatever order they came.
+
+    Every micro-batch stores the sessions of its own events.  Joined, they are
+    those of all events: a late one can lengthen a session or connect two, and
+    the stream keeps no state that could expire.
+    """
+    run(events, f"{base}/checkpoint", ChangelogSink(f"{base}/changes", sessions), "append")
+    return joined_sessions(appended(spark, f"{base}/changes", SESSIONS_SCHEMA))

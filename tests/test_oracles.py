@@ -13,7 +13,7 @@ import pytest
 
 from casebook import jobs
 from casebook.operators import checks
-from casebook.plans import allocation, arrivals, baskets, catalog, ledger, models, products, revisions, survival, transactions
+from casebook.plans import allocation, arrivals, baskets, catalog, ledger, marketing, models, products, revisions, survival, transactions
 from casebook.sources import loaders, sinks, tables
 from casebook.streaming import jobs as streams
 from tests.conftest import TABLES, data_dir
@@ -96,6 +96,8 @@ CASES = {
     "retail_stream_hourly_revenue": streams.HOURLY_REVENUE_SQL,
     "closing_balance_incremental": ledger.CLOSING_BALANCE_SQL,
     "bank_stay_survival": survival.STAY_SURVIVAL_SQL,
+    "event_funnel": marketing.FUNNEL_SQL,
+    "event_sessions": marketing.SESSIONS_SQL,
     "bank_balance_versions": revisions.BALANCE_VERSIONS_SQL,
 }
 # Results whose row order is part of the answer.
