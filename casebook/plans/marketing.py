@@ -66,9 +66,11 @@ def sessions(events: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
     Returns user_id, session_start and session_end (first and last event),
     events and purchases.  Events without a user or time are ignored.
     """
+    # Spark joins windows that touch, so an event exactly ``gap`` later needs one microsecond less
+    window = F.session_window("ts", f"{_micros(gap) - 1} microseconds")
     return (
         events.where("user_id IS NOT NULL AND ts IS NOT NULL")
-        .groupBy("user_id", F.session_window("ts", f"{_micros(gap)} microseconds"))
+        .groupBy("user_id", window)
         .agg(
             F.min("ts").alias("session_start"),
             F.max("ts").alias("session_end"),
