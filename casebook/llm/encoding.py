@@ -122,8 +122,12 @@ class StretchEncoder:
         self._first.update(zip(new, (ids.tobytes() for ids in self._plain(new))))
 
     def _learn(self, stretches: set[str]) -> None:
-        """Encode stretches; a word that marks follow is encoded without them, once for all marks."""
-        closed = [(s, word) for s in stretches if (word := s.rstrip(CLOSING)) != s and word[-1:].isalnum()]
+        """Encode stretches; a word that marks follow is encoded without them, once for all marks.
+
+        That needs a word whose lower-case form ends in a letter or digit too: a
+        dotted capital I becomes an i and a combining dot, which joins the marks.
+        """
+        closed = [(s, word) for s in stretches if (word := s.rstrip(CLOSING)) != s and word[-1:].lower()[-1:].isalnum()]
         self._learn_first({s[len(word) :] for s, word in closed})
         whole = stretches.difference(s for s, _ in closed).union(word for _, word in closed)
         self._learn_whole(whole.difference(self._known))

@@ -70,40 +70,48 @@ def near_duplicates(
 
     Returns ``id_col``, ``bits`` (the fingerprint as a signed long) and
     ``component_id``: the smallest id among the documents reachable over links
-    of ``max_bits`` or fewer differing bits, the document itself included.
+    of ``max_bits`` or fewer differing bits, the document itself included.  ``root``
+    names the group even where no member has an id; ``text_hash`` tells texts apart.
     Repeated rows stay repeated.  A document with a null id gets the smallest
     id of its group, null if no member has one.  An empty table gives no rows.
     """
     if max_bits >= BLOCKS:
         raise ValueError(f"max_bits must be below {BLOCKS}")
     limit_batches(docs.sparkSession)
-    marked = stored(docs.select(F.col(id_col), fingerprint(F.col(text_col), shingle_words).alias("bits")), "simhash")
+    text = F.col(text_col)
+    marked = docs.select(F.col(id_col), F.xxhash64(text).alias("text_hash"), fingerprint(text, shingle_words).alias("bits"))
+    marked = stored(marked, "simhash")
     distinct = stored(marked.groupBy("bits").agg(F.min(id_col).alias("first_id")), "prints")
     groups = connected_components(fingerprint_links(distinct.select("bits"), max_bits))
     rooted = distinct.join(groups, distinct.bits == groups.node, "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = stored(rooted.join(smallest, "root").select("bits", "component_id"), "groups")
-    return marked.join(labels, "bits").select(id_col, "bits", "component_id")
+    labels = stored(rooted.join(smallest, "root").select("bits", "component_id", "root"), "groups")
+    return marked.join(labels, "bits").select(id_col, "bits", "component_id", "root", "text_hash")
 
 
-def keep_one(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def keep_one(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each group of ``near_duplicates``: the one with the smallest id.
 
-    Rows that share an id count as one document, of which one row stays.  Rows
-    without an id can't be told apart and all stay.
+    A document is its id and its text.  Of several texts with a group's smallest
+    id, or without any id, the one with the smallest hash stays, and one row of
+    it.  Different texts in different groups stay even if they share an id.
     """
-    first = F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))
-    ids = stored(
-        groups.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.bool_or(first).alias("stays"), F.count("*").alias("n")),
+    document = [id_col, "text_hash"]
+    first = F.col(id_col).eqNullSafe(F.col("component_id"))
+    counts = stored(groups.groupBy("root", *document).agg(F.bool_or(first).alias("first"), F.count("*").alias("n")), "texts")
+    chosen = counts.where("first").groupBy("root").agg(F.min("text_hash").alias("chosen"))
+    decided = stored(
+        counts.join(chosen, "root").select(*document, "n", (F.col("first") & (F.col("text_hash") == F.col("chosen"))).alias("stays")),
         "decisions",
     )
-    dropped = stored(ids.where(~F.col("stays")).select(id_col), "dropped")
-    repeated = stored(ids.where(F.col("stays") & (F.col("n") > 1)).select(id_col), "repeated")
-    left = docs.join(dropped, id_col, "left_anti").select(docs.columns)
-    once = left.join(repeated, id_col, "left_anti").select(docs.columns)
-    return once.union(left.join(repeated, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns))
+    dropped = stored(decided.where(~F.col("stays")).select(*document), "dropped").alias("d")
+    repeated = stored(decided.where(F.col("stays") & (F.col("n") > 1)).select(*document), "repeated").alias("d")
+    same = F.col(f"t.{id_col}").eqNullSafe(F.col(f"d.{id_col}")) & (F.xxhash64(f"t.{text_col}") == F.col("d.text_hash"))
+    left = docs.alias("t").join(dropped, same, "left_anti")
+    once = left.alias("t").join(repeated, same, "left_anti")
+    return once.union(left.alias("t").join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = 3, node_rows: int = NODE_ROWS) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from casebook.sources.sinks import stored
 
 BLOCKED = "verdict=block"
-#: Host labels that stand on many unrelated sites.
-COMMON_LABELS = ("www", "m", "blog", "example")
-#: Marks top-level domains, common labels, language folders and numbers, which say nothing of a site by themselves.
+#: A token on so many hosts doesn't tell one site from others.
+MANY_HOSTS = 10
+#: Marks top-level domains, language folders and numbers, which say nothing of a site by themselves.
 GENERAL = "general "
 
 
@@ -37,7 +37,7 @@ def url_tokens(host: Column, path: Column) -> Column:
     names = F.filter(F.split(host, r"\."), lambda x: x != "")
     labels = F.transform(
         names,
-        lambda x, i: F.concat(F.when((i == F.size(names) - 1) | x.isin(*COMMON_LABELS), GENERAL).otherwise(""), F.lit("host="), x),
+        lambda x, i: F.concat(F.when(i == F.size(names) - 1, GENERAL).otherwise(""), F.lit("host="), x),
     )
     segments = F.transform(
         F.filter(F.split(path, "/"), lambda x: x != ""),
@@ -91,6 +91,35 @@ def mine_blocked(tokens: DataFrame, min_support: float, min_confidence: float) -
     )
 
 
+def _no_news(mined: DataFrame, ruled: DataFrame, min_confidence: float) -> DataFrame:
+    """Combinations that say no more than a host label that most of their URLs share with other sites.
+
+    If URLs with that label are blocked as surely elsewhere, as all sites of a
+    top-level domain may be, the combination has found nothing about its site.
+    """
+    counts = ruled.groupBy("tokens").agg(F.count("*").alias("n"), F.count_if(F.col("ruled") == "block").alias("blocked"))
+    counts = stored(counts, "token-sets")
+    sums = [F.sum("n").alias("n"), F.sum("blocked").alias("blocked")]
+    within = (
+        counts.select("*", F.explode("tokens").alias("key"))
+        .join(mined.withColumnRenamed("tokens", "wanted"), "key")
+        .where(F.size(F.array_except("wanted", "tokens")) == 0)
+    )
+    own = within.groupBy("wanted").agg(F.sum("n").alias("size"))
+    labels = F.filter("tokens", lambda x: x.contains("host="))
+    shared = within.select("wanted", "n", "blocked", F.explode(labels).alias("token"))
+    shared = shared.groupBy("wanted", "token").agg(*sums).join(own, "wanted").where(F.col("n") >= min_confidence * F.col("size"))
+    every = counts.select("n", "blocked", F.explode("tokens").alias("token")).groupBy("token").agg(*sums)
+    elsewhere = lambda name: F.col(f"e.{name}") - F.col(f"s.{name}")
+    return (
+        shared.alias("s")
+        .join(every.alias("e"), "token")
+        .where((elsewhere("n") > 0) & (elsewhere("blocked") >= min_confidence * elsewhere("n")))
+        .select(F.col("wanted").alias("tokens"))
+        .distinct()
+    )
+
+
 def filter_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
@@ -103,8 +132,9 @@ def filter_urls(
 
     The rules' verdicts are the labels: a combination of tokens is mined if at
     least ``min_support`` of all URLs, and two, have it and are blocked by a rule,
-    and at least ``min_confidence`` of the URLs with a rule that have it are blocked.  A URL without a rule
-    is blocked if it holds such a combination, else allowed.  Returns the id,
+    and at least ``min_confidence`` of the URLs with a rule that have it are blocked.
+    It has to name a site, not only tokens found on many hosts, and to say more
+    of it than such a token does (``_no_news``).  A URL without a rule is blocked if it holds such a combination, else allowed.  Returns the id,
     ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``, one row
     per input row.  A null URL, or one without ``://``, has empty parts and is
     allowed.
@@ -127,6 +157,12 @@ def filter_urls(
     support = max(min_support * urls, 2) / max(ruled, 1)
     examples = parsed.where("ruled IS NOT NULL").select(labelled.alias("items"))
     mined = stored(mine_blocked(examples, support, min_confidence), "url-index")
+    hosts = parsed.select("host", F.explode("tokens").alias("token")).groupBy("token").agg(F.count_distinct("host").alias("hosts"))
+    named = mined.select("tokens", F.explode("tokens").alias("token")).join(
+        hosts.where((F.col("hosts") < MANY_HOSTS) & ~F.col("token").startswith(GENERAL)), "token", "left_semi"
+    )
+    no_news = _no_news(mined, parsed.where("ruled IS NOT NULL"), min_confidence)
+    mined = stored(mined.join(named, "tokens", "left_semi").join(no_news, "tokens", "left_anti"), "url-index")
     blocked = stored(
         parsed.where("ruled IS NULL")
         .select("tokens")
