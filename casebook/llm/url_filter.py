@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from casebook.sources.sinks import stored
 
 BLOCKED = "verdict=block"
-#: A token on so many hosts doesn't tell one site from others.
-MANY_HOSTS = 10
+#: A host label under so many different domains, or a path segment on so many hosts, doesn't name a site.
+MANY_PLACES = 3
 #: Marks top-level domains, language folders and numbers, which say nothing of a site by themselves.
 GENERAL = "general "
 
@@ -91,6 +91,22 @@ def mine_blocked(tokens: DataFrame, min_support: float, min_confidence: float) -
     )
 
 
+def _site_tokens(parsed: DataFrame) -> DataFrame:
+    """Tokens that can name a site: labels such as ``blog`` stand under many domains, a site's own one under few."""
+    urls = parsed.select("host", "tokens").distinct()
+    labels = F.split("host", r"\.")
+    under = F.transform(
+        labels,
+        lambda x, i: F.struct(
+            F.concat(F.lit("host="), x).alias("token"), F.array_join(F.slice(labels, i + 2, F.size(labels)), ".").alias("place")
+        ),
+    )
+    segments = F.filter("tokens", lambda x: x.startswith("path="))
+    on = F.transform(segments, lambda x: F.struct(x.alias("token"), F.col("host").alias("place")))
+    places = urls.select(F.inline(F.concat(under, on))).groupBy("token").agg(F.count_distinct("place").alias("places"))
+    return places.where(F.col("places") < MANY_PLACES).select("token")
+
+
 def _no_news(mined: DataFrame, ruled: DataFrame, min_confidence: float) -> DataFrame:
     """Combinations that say no more than a host label that most of their URLs share with other sites.
 
@@ -133,7 +149,7 @@ def filter_urls(
     The rules' verdicts are the labels: a combination of tokens is mined if at
     least ``min_support`` of all URLs, and two, have it and are blocked by a rule,
     and at least ``min_confidence`` of the URLs with a rule that have it are blocked.
-    It has to name a site, not only tokens found on many hosts, and to say more
+    It has to name a site, not only tokens found in many places, and to say more
     of it than such a token does (``_no_news``).  A URL without a rule is blocked if it holds such a combination, else allowed.  Returns the id,
     ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``, one row
     per input row.  A null URL, or one without ``://``, has empty parts and is
@@ -157,10 +173,7 @@ def filter_urls(
     support = max(min_support * urls, 2) / max(ruled, 1)
     examples = parsed.where("ruled IS NOT NULL").select(labelled.alias("items"))
     mined = stored(mine_blocked(examples, support, min_confidence), "url-index")
-    hosts = parsed.select("host", F.explode("tokens").alias("token")).groupBy("token").agg(F.count_distinct("host").alias("hosts"))
-    named = mined.select("tokens", F.explode("tokens").alias("token")).join(
-        hosts.where((F.col("hosts") < MANY_HOSTS) & ~F.col("token").startswith(GENERAL)), "token", "left_semi"
-    )
+    named = mined.select("tokens", F.explode("tokens").alias("token")).join(_site_tokens(parsed), "token", "left_semi")
     no_news = _no_news(mined, parsed.where("ruled IS NOT NULL"), min_confidence)
     mined = stored(mined.join(named, "tokens", "left_semi").join(no_news, "tokens", "left_anti"), "url-index")
     blocked = stored(
