@@ -101,13 +101,12 @@ def keep_one(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_co
     document = [id_col, "text_hash"]
     first = F.col(id_col).eqNullSafe(F.col("component_id"))
     counts = stored(groups.groupBy("root", *document).agg(F.bool_or(first).alias("first"), F.count("*").alias("n")), "texts")
+    # only texts with a group's smallest id, few of a large group, have to be told apart
     chosen = counts.where("first").groupBy("root").agg(F.min("text_hash").alias("chosen"))
-    decided = stored(
-        counts.join(chosen, "root").select(*document, "n", (F.col("first") & (F.col("text_hash") == F.col("chosen"))).alias("stays")),
-        "decisions",
-    )
-    dropped = stored(decided.where(~F.col("stays")).select(*document), "dropped").alias("d")
-    repeated = stored(decided.where(F.col("stays") & (F.col("n") > 1)).select(*document), "repeated").alias("d")
+    firsts = stored(counts.where("first").join(chosen, "root").withColumn("stays", F.col("text_hash") == F.col("chosen")), "firsts")
+    others = counts.where(~F.col("first")).select(*document)
+    dropped = stored(others.union(firsts.where(~F.col("stays")).select(*document)), "dropped").alias("d")
+    repeated = stored(firsts.where(F.col("stays") & (F.col("n") > 1)).select(*document), "repeated").alias("d")
     same = F.col(f"t.{id_col}").eqNullSafe(F.col(f"d.{id_col}")) & (F.xxhash64(f"t.{text_col}") == F.col("d.text_hash"))
     left = docs.alias("t").join(dropped, same, "left_anti")
     once = left.alias("t").join(repeated, same, "left_anti")
