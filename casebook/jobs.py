@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 import hashlib
+from functools import reduce
 
 from casebook import refresh
 from casebook.operators.checks import check_not_null as _check_not_null
 from casebook.operators.checks import check_unique as _check_unique
 from casebook.operators.checks import dedup_rows
+from casebook.operators.profile import profile, profile_sql
 from casebook.operators.sketches import DailyDistinct
 from casebook.operators.upkeep import month_end_balances
 from casebook.plans import (
@@ -28,6 +30,7 @@ from casebook.plans import (
     ledger,
     marketing,
     models,
+    moves,
     products,
     reports,
     revisions,
@@ -38,6 +41,7 @@ from casebook.plans import (
 from casebook.session import output_path
 from casebook.sources import loaders, tables
 from casebook.sources.sinks import export_csv as _export_csv
+from casebook.sources.schemas import SCHEMAS
 from casebook.sources.sinks import read_table_at, write_table
 from casebook.sources.tables import read_table
 from casebook.streaming import jobs as streams
@@ -343,6 +347,12 @@ def load_ledger_entries(spark, root):
     return loaders.load_ledger_entries(_ledger(spark, root), _output(spark, root, "loads", "ledger_entries"))
 
 
+def ledger_repair(spark, root):
+    """Load the ledger and bring back the quarantined entries whose type is only misspelt."""
+    load_ledger_entries(spark, root)
+    return loaders.repair_ledger_entries(spark, _output(spark, root, "loads", "ledger_entries"))
+
+
 def load_product_catalog(spark, root):
     return loaders.load_product_catalog(_catalog(spark, root), _output(spark, root, "loads", "product_catalog"))
 
@@ -351,6 +361,14 @@ def load_basket_lines(spark, root):
     return loaders.load_basket_lines(_lines(spark, root), _output(spark, root, "loads", "basket_lines"))
 
 
+RAW_TABLES = ("bank_regions", "node_stays", "ledger_entries", "product_catalog", "product_tree", "style_prices", "basket_lines")
+
+
+def raw_tables_profile(spark, root):
+    """Every column of the raw extracts: missing, distinct, smallest, largest and most common values."""
+    return reduce(DataFrame.unionByName, (profile(read_table(spark, root, name), name) for name in RAW_TABLES))
+
+
 # Clean copies and late arrivals.
 
 def _stored(spark, root, df, *parts):
@@ -428,6 +446,18 @@ def bank_stay_survival(spark, root):
     return survival.stay_survival(_stays(spark, root))
 
 
+def bank_frequent_node_paths(spark, root):
+    return moves.frequent_node_paths(_stays(spark, root))
+
+
+def bank_long_run_nodes(spark, root):
+    return moves.long_run_nodes(_stays(spark, root))
+
+
+def bank_unusual_days(spark, root):
+    return ledger.unusual_days(_ledger(spark, root))
+
+
 def bank_balance_versions(spark, root):
     return revisions.balance_versions(_ledger(spark, root))
 
@@ -449,6 +479,10 @@ def retail_sales_trend(spark, root):
     return trends.sales_trend(_lines(spark, root))
 
 
+def retail_demand_shifts(spark, root):
+    return trends.demand_shifts(_lines(spark, root))
+
+
 def retail_hierarchy_sales(spark, root):
     return trends.hierarchy_sales(read_table(spark, root, "product_tree"), _catalog(spark, root), _lines(spark, root))
 
@@ -459,6 +493,10 @@ def event_funnel(spark, root):
     return marketing.funnel(read_table(spark, root, "events"))
 
 
+def event_daily_activity(spark, root):
+    return marketing.daily_activity(read_table(spark, root, "events"))
+
+
 def event_sessions(spark, root):
     """Sessions from the events read as a stream; those of the stored table at once are saved beside them."""
     _stored(spark, root, marketing.sessions(read_table(spark, root, "events")), "models", "event_sessions")
@@ -639,3 +677,6 @@ RETAIL_CASE_STUDY_REPORT_SQL = _report_sql(
         "retail_top_combinations": products.TOP_COMBINATIONS_SQL,
     },
 )
+
+# DuckDB oracle SQL of the profile of the raw extracts; instants are given in UTC.
+RAW_TABLES_PROFILE_SQL = "\nUNION ALL\n".join(profile_sql(name, SCHEMAS[name].fieldNames()) for name in RAW_TABLES)

@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 from casebook.sources.sinks import stored
 
 
+def least_support(total: int, share: float) -> tuple[int, float]:
+    """The least count that is ``share`` of ``total``, and the support that makes Spark use it.
+
+    The count is worked out in exact decimal arithmetic: 7 of 100 do have a
+    support of 0.07.  Spark rounds support times total up, so half a row less
+    gives this count whatever the rounding error.
+    """
+    least = max(1, math.ceil(Decimal(str(share)) * total))
+    return least, min(1.0, (least - 0.5) / max(total, 1))
+
+
 def frequent_itemsets_of(baskets: DataFrame, items: DataFrame, id_col: str, min_support: float) -> DataFrame:
     """Itemsets over the dimension ``items`` found in at least ``min_support`` of the baskets.
 
@@ -19,18 +30,12 @@ def frequent_itemsets_of(baskets: DataFrame, items: DataFrame, id_col: str, min_
     that is null or not in the dimension adds nothing to the set, but every
     txn_id counts in the total.  Returns (items, size, baskets) with items in
     binary order.
-
-    The least number of baskets is worked out in exact decimal arithmetic: 7 of
-    100 baskets do have a support of 0.07.
     """
     known = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item"), F.lit(True).alias("listed")).distinct()
     listed = F.when(F.col("listed"), F.col("item"))
     sets = baskets.join(known, "item", "left").groupBy("txn_id").agg(F.collect_set(listed).alias("items"))
     sets = stored(sets.select("items"), "baskets")  # mining reads them several times
-    total = sets.count()
-    least = max(1, math.ceil(Decimal(str(min_support)) * total))
-    # Spark rounds support times total up, so half a basket less gives ``least`` whatever the rounding error
-    support = min(1.0, (least - 0.5) / max(total, 1))
+    least, support = least_support(sets.count(), min_support)
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(sets)
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"),

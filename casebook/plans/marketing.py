@@ -14,6 +14,7 @@ FUNNEL = ("view", "click", "signup", "purchase")
 FUNNEL_WITHIN = dt.timedelta(hours=24)
 SESSION_GAP = dt.timedelta(minutes=30)
 PURCHASE = "purchase"
+OFFICE_TIME = "America/New_York"
 
 
 def _micros(span: dt.timedelta) -> int:
@@ -103,6 +104,41 @@ def joined_sessions(parts: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFr
     )
 
 
+def daily_activity(events: DataFrame, time_zone: str = OFFICE_TIME) -> DataFrame:
+    """Active users, new users, purchases and their value per calendar day in ``time_zone``.
+
+    ``ts`` is read as UTC, whatever the session's time zone; events without it are
+    left out.  Returns local_date, active_users, new_users (without an event on an
+    earlier day), purchases and purchase_value.  Events are summed per user and
+    day first, so a user's window holds a row per day.
+    """
+    local = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(time_zone), F.col("ts")))
+    bought = F.col("event_type") == PURCHASE
+    per_user = events.where("ts IS NOT NULL").groupBy("user_id", local.alias("local_date")).agg(
+        F.count_if(bought).alias("purchases"), F.sum(F.when(bought, F.col("value"))).alias("value")
+    )
+    is_new = F.col("local_date") == F.min("local_date").over(Window.partitionBy("user_id"))
+    return (
+        per_user.withColumn("is_new", is_new & F.col("user_id").isNotNull())
+        .groupBy("local_date")
+        .agg(
+            F.count("user_id").alias("active_users"),
+            F.count_if("is_new").alias("new_users"),
+            F.sum("purchases").alias("purchases"),
+            F.coalesce(F.sum("value"), F.lit(0.0)).alias("purchase_value"),
+        )
+    )
+
+
+DAILY_ACTIVITY_SQL = """
+WITH e AS (SELECT *, CAST(timezone('America/New_York', timezone('UTC', ts)) AS DATE) AS d FROM events WHERE ts IS NOT NULL),
+f AS (SELECT user_id, min(d) AS first FROM e GROUP BY 1)
+SELECT d AS local_date, count(DISTINCT e.user_id) AS active_users, count(DISTINCT f.user_id) AS new_users,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       coalesce(sum(value) FILTER (WHERE event_type = 'purchase'), 0) AS purchase_value
+FROM e LEFT JOIN f ON f.user_id = e.user_id AND f.first = e.d GROUP BY 1
+"""
+
 # Every combination of a user's events, one join per step.
 FUNNEL_SQL = """
 WITH e AS (SELECT DISTINCT user_id AS u, ts AS t, event_type AS k FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from casebook.functions.numeric import round_ratio
 from casebook.functions.retail import discount_cents, revenue
+from casebook.operators.segments import segment_starts
 from casebook.sources.sinks import stored
 
 TREND_DAYS = 7
 SMOOTHING = 0.25
+# A level of demand lasts at least this many days.
+LEVEL_DAYS = 7
 
 
 def financial_report(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -46,22 +49,31 @@ def financial_report(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _daily_revenue(lines: DataFrame) -> DataFrame:
+    """Revenue per product and day with lines, with the last day of any product beside it."""
+    dated = lines.where(F.col("start_txn_time").isNotNull()).select(
+        "prod_id", F.unix_date(F.to_date("start_txn_time")).alias("day"), revenue().alias("revenue")
+    )
+    last = dated.agg(F.max("day")).scalar()
+    return dated.groupBy("prod_id", "day").agg(F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue")).withColumn("last", last)
+
+
+def _series(sales: pd.DataFrame) -> tuple[int, np.ndarray]:
+    """A product's first day, and its revenue on each day from then to the last, 0 where it has no lines."""
+    first = int(sales["day"].min())
+    amounts = np.zeros(int(sales["last"].iloc[0]) - first + 1, np.int64)
+    amounts[sales["day"].to_numpy() - first] = sales["revenue"]
+    return first, amounts
+
+
 def sales_trend(lines: DataFrame, days: int = TREND_DAYS, smoothing: float = SMOOTHING) -> DataFrame:
     """Daily revenue of every product with simple, weighted and exponential moving averages.
 
     Runs from a product's first day with lines to the last day of any product.
     A task gets one product's daily sums at a time: no more rows than days.
     """
-    dated = lines.where(F.col("start_txn_time").isNotNull()).select(
-        "prod_id", F.unix_date(F.to_date("start_txn_time")).alias("day"), revenue().alias("revenue")
-    )
-    last = dated.agg(F.max("day")).scalar()
-    daily = dated.groupBy("prod_id", "day").agg(F.sum("revenue").alias("revenue")).withColumn("last", last)
-
     def averages(sales: pd.DataFrame) -> pd.DataFrame:
-        first = int(sales["day"].min())
-        amounts = np.zeros(int(sales["last"].iloc[0]) - first + 1, np.int64)
-        amounts[sales["day"].to_numpy() - first] = sales["revenue"]
+        first, amounts = _series(sales)
 
         def weighted(weights: np.ndarray) -> np.ndarray:
             used = np.convolve(np.ones(len(amounts)), weights)[: len(amounts)]
@@ -79,11 +91,39 @@ def sales_trend(lines: DataFrame, days: int = TREND_DAYS, smoothing: float = SMO
         )
 
     schema = "prod_id string, day int, revenue long, simple_avg double, weighted_avg double, exponential_avg double"
-    return daily.groupBy("prod_id").applyInPandas(averages, schema).select(
+    return _daily_revenue(lines).groupBy("prod_id").applyInPandas(averages, schema).select(
         "prod_id", F.date_from_unix_date("day").alias("sales_date"), "revenue", "simple_avg", "weighted_avg", "exponential_avg"
     )
 
 
+def demand_shifts(lines: DataFrame, least_days: int = LEVEL_DAYS) -> DataFrame:
+    """Stretches of days on which a product's daily revenue keeps one level.
+
+    The daily series is that of ``sales_trend``.  A new level has to explain more
+    than chance would: each cut costs 2 ln(days) times the day-to-day variance.
+    Returns prod_id, first_day, last_day and mean_revenue per stretch.  A task gets
+    one product's daily sums at a time: no more rows than days.
+    """
+
+    def levels(sales: pd.DataFrame) -> pd.DataFrame:
+        first, amounts = _series(sales)
+        noise = np.mean(np.diff(amounts).astype(float) ** 2) / 2 if len(amounts) > 1 else 0.0
+        starts = segment_starts(amounts, 2 * np.log(len(amounts)) * noise, least_days)
+        ends = np.append(starts[1:], len(amounts))
+        return pd.DataFrame(
+            {
+                "prod_id": sales["prod_id"].iloc[0],
+                "first": first + starts,
+                "last": first + ends - 1,
+                "mean_revenue": np.add.reduceat(amounts, starts) / (ends - starts),
+            }
+        )
+
+    found = _daily_revenue(lines).groupBy("prod_id").applyInPandas(levels, "prod_id string, first int, last int, mean_revenue double")
+    days = (F.date_from_unix_date(end).alias(f"{end}_day") for end in ("first", "last"))
+    return found.select("prod_id", *days, "mean_revenue")
+
+
 def hierarchy_sales(tree: DataFrame, catalog: DataFrame, lines: DataFrame) -> DataFrame:
     """Units and revenue of every node of the product hierarchy, those of all nodes below it included.
 

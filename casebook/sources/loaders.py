@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from casebook.sources import schemas
-from casebook.sources.sinks import read_part, write_split
+from casebook.sources.sinks import read_part, replace_parts, stored, write_split, write_table
 
 STATUS = "load_status"
-VALID, QUARANTINED = "valid", "quarantined"
+VALID, QUARANTINED, REPAIRED = "valid", "quarantined", "repaired"
 # Transaction types accepted by the ledger load, compared exactly.
 LEDGER_TYPES = ("deposit", "purchase", "withdrawal")
+CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def with_reasons(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> DataFrame:
@@ -49,7 +50,8 @@ def load(df: DataFrame, checks: Sequence[tuple[str, Column]], path: str, schema:
 
 
 def loaded(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return read_part(spark, path, STATUS, VALID, schema)
+    """The loaded table at ``path``: its valid rows and those repaired since."""
+    return read_part(spark, path, STATUS, [VALID, REPAIRED], schema)
 
 
 def quarantined(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -74,13 +76,45 @@ def load_node_stays(stays: DataFrame, regions: DataFrame, path: str) -> DataFram
     return loaded(stays.sparkSession, path, schema)
 
 
-def load_ledger_entries(ledger: DataFrame, path: str) -> DataFrame:
-    """Entries with known type (exact spelling) and a non-negative amount."""
-    checks = not_null("customer_id", "txn_date", "txn_type", "txn_amount") + [
+def _ledger_checks() -> list[tuple[str, Column]]:
+    return not_null("customer_id", "txn_date", "txn_type", "txn_amount") + [
         ("unknown txn_type", F.col("txn_type").isin(*LEDGER_TYPES)),
         ("negative txn_amount", F.col("txn_amount") >= 0),
     ]
-    return load(ledger, checks, path, schemas.LEDGER_ENTRIES)
+
+
+def load_ledger_entries(ledger: DataFrame, path: str) -> DataFrame:
+    """Entries with known type (exact spelling) and a non-negative amount."""
+    return load(ledger, _ledger_checks(), path, schemas.LEDGER_ENTRIES)
+
+
+def repair_ledger_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Bring entries back from quarantine whose type is only misspelt in case or surrounding white space.
+
+    Returns every entry repaired since the load at ``path``, with its type as it
+    was in ``original_type``.  The others stay in quarantine with their reason.
+
+    Repaired entries are written before they leave the quarantine.  A run that
+    stops in between leaves them in both, and the next one writes the same
+    entries in the same place; a run that finds nothing to repair changes nothing.
+    """
+    schema = schemas.LEDGER_ENTRIES
+    trimmed = F.regexp_replace("original_type", r"(?U)^\s+|\s+\z", "")
+    held = quarantined(spark, path, schema).withColumnsRenamed({"txn_type": "original_type", "reason": "held_for"})
+    checked = with_reasons(held.withColumn("txn_type", F.translate(trimmed, CAPITALS, SMALL)), _ledger_checks())
+    checked = stored(checked, "repairs")
+    repaired = checked.where(F.col(STATUS) == VALID).select(*schema.fieldNames(), "original_type", F.lit(REPAIRED).alias(STATUS))
+    kept = checked.where(F.col(STATUS) == QUARANTINED).select(
+        *(F.col("original_type").alias(c) if c == "txn_type" else c for c in schema.fieldNames()),
+        F.col("held_for").alias("reason"),
+        STATUS,
+    )
+    replace_parts(repaired, path, STATUS)
+    if kept.isEmpty():  # replacing parts would leave the old rows, which are all repaired
+        write_table(kept.drop(STATUS), f"{path}/{STATUS}={QUARANTINED}")
+    else:
+        replace_parts(kept, path, STATUS)
+    return read_part(spark, path, STATUS, REPAIRED, StructType([*schema.fields, StructField("original_type", StringType(), True)]))
 
 
 def load_basket_lines(lines: DataFrame, path: str) -> DataFrame:
@@ -120,6 +154,15 @@ WHERE customer_id IS NOT NULL AND txn_date IS NOT NULL AND txn_amount IS NOT NUL
   AND txn_type IN ('deposit', 'purchase', 'withdrawal') AND txn_amount >= 0
 """
 
+# White space is spelt out as characters: tabs and line ends, no-break spaces and the like.
+LEDGER_REPAIR_SQL = r"""
+WITH t AS (
+  SELECT *, lower(regexp_replace(txn_type, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g')) AS fixed FROM ledger_entries)
+SELECT customer_id, txn_date, fixed AS txn_type, txn_amount, loaded_at, txn_type AS original_type FROM t
+WHERE fixed IN ('deposit', 'purchase', 'withdrawal') AND fixed <> txn_type
+  AND customer_id IS NOT NULL AND txn_date IS NOT NULL AND txn_amount >= 0
+"""
+
 LOAD_PRODUCT_CATALOG_SQL = """
 SELECT product_id, price, product_name, category_id, segment_id, style_id,
        category_name, segment_name, style_name

@@ -117,10 +117,10 @@ def write_split(df: DataFrame, path: str, status_col: str) -> None:
     )
 
 
-def read_part(spark: SparkSession, path: str, status_col: str, value: str, schema: StructType) -> DataFrame:
-    """One status part of a split output, with ``schema``; empty when the part has no rows."""
+def read_part(spark: SparkSession, path: str, status_col: str, value: str | list[str], schema: StructType) -> DataFrame:
+    """One status part of a split output, or several of them, with ``schema``; empty when the part has no rows."""
     full = spark.read.schema(StructType(list(schema.fields) + [_status_field(status_col)])).parquet(path)
-    return full.where(full[status_col] == value).select(*schema.fieldNames())
+    return full.where(full[status_col].isin(value)).select(*schema.fieldNames())
 
 
 def _status_field(name: str) -> StructField:

@@ -15,8 +15,11 @@ from casebook.functions.numeric import round_ratio
 from casebook.operators.cooccurrence import pair_counts_of, triple_counts_of
 from casebook.operators.itemsets import frequent_itemsets_of
 from casebook.operators.percentiles import approx_percentiles, exact_percentiles
+from casebook.operators.profile import profile
 from casebook.plans import allocation, baskets, products
-from tests.conftest import data_dir, frame, rows
+from casebook.sources import loaders
+from casebook.sources.schemas import SCHEMAS
+from tests.conftest import d, data_dir, frame, rows
 
 
 def test_round_ratio_is_half_away_from_zero(spark):
@@ -270,3 +273,44 @@ def test_itemset_support_is_exact(spark):
     assert rows(frequent_itemsets_of(df, known, "id", 0.07)) == [(["a"], 1, 7)]
     assert rows(frequent_itemsets_of(df, known, "id", 0.071)) == []
     assert rows(frequent_itemsets_of(df.limit(0), known, "id", 0.07)) == []
+
+
+def _entry(kind, amount=5, customer=1):
+    return (customer, d("2020-01-01"), kind, amount, None)
+
+
+def test_ledger_repair_adds_entries_once(spark, scratch):
+    misspelt = [" Deposit", "PURCHASE\t", " withdrawal \n", " Deposit"]
+    hopeless = [_entry("de posit"), _entry(None), _entry("refund"), _entry("Deposit", None), _entry("Deposit", -1)]
+    given = [_entry("deposit"), *map(_entry, misspelt), *hopeless]
+    path = f"{scratch}/ledger"
+    assert loaders.load_ledger_entries(frame(spark, "ledger_entries", given), path).count() == 1
+    held = sorted(rows(loaders.quarantined(spark, path, SCHEMAS["ledger_entries"])), key=repr)
+    for _ in range(2):
+        repaired = loaders.repair_ledger_entries(spark, path)
+        assert sorted((r.txn_type, r.original_type) for r in repaired.collect()) == sorted(
+            (kind.strip().lower(), kind) for kind in misspelt
+        )
+        assert loaders.loaded(spark, path, SCHEMAS["ledger_entries"]).count() == 5
+        rest = sorted(rows(loaders.quarantined(spark, path, SCHEMAS["ledger_entries"])), key=repr)
+        assert rest == [r for r in held if r[:5] in hopeless]
+
+
+def test_ledger_repair_can_empty_the_quarantine(spark, scratch):
+    for given in ([_entry("Deposit")], [_entry("deposit")], []):
+        path = f"{scratch}/ledger{len(given)}{given[0][2] if given else None}"
+        loaders.load_ledger_entries(frame(spark, "ledger_entries", given), path)
+        for _ in range(2):
+            assert loaders.repair_ledger_entries(spark, path).count() == (given == [_entry("Deposit")])
+            assert loaders.loaded(spark, path, SCHEMAS["ledger_entries"]).count() == len(given)
+            assert loaders.quarantined(spark, path, SCHEMAS["ledger_entries"]).count() == 0
+
+
+def test_profile_of_an_empty_table(spark):
+    got = rows(profile(frame(spark, "bank_regions", []), "regions"))
+    assert sorted(got) == [("regions", c, 0, 0, 0, None, None, None, None) for c in ("region_id", "region_name")]
+
+
+def test_profile_orders_values_by_type(spark):
+    table = spark.createDataFrame([(10, "b"), (9, "B"), (9, "b"), (10, None), (None, "B")], "`a.b` long, c string")
+    assert sorted(rows(profile(table, "t"))) == [("t", "a.b", 5, 1, 2, "9", "10", "9", 2), ("t", "c", 5, 1, 2, "B", "b", "B", 2)]

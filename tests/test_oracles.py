@@ -99,6 +99,10 @@ CASES = {
     "event_funnel": marketing.FUNNEL_SQL,
     "event_sessions": marketing.SESSIONS_SQL,
     "bank_balance_versions": revisions.BALANCE_VERSIONS_SQL,
+    "bank_unusual_days": ledger.UNUSUAL_DAYS_SQL,
+    "event_daily_activity": marketing.DAILY_ACTIVITY_SQL,
+    "ledger_repair": loaders.LEDGER_REPAIR_SQL,
+    "raw_tables_profile": jobs.RAW_TABLES_PROFILE_SQL,
 }
 # Results whose row order is part of the answer.
 ORDERED = {"bank_monthly_active_customers", "retail_top_products", "retail_segment_revenue_share"}
