@@ -8,7 +8,7 @@ map-side before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebook.functions.numeric import percent, ratio_sql, round_ratio
@@ -91,6 +91,15 @@ def member_avg_revenue(lines: DataFrame) -> DataFrame:
     return per.groupBy("member").agg(round_ratio(F.sum("r"), F.count("r"), 2).alias("avg_revenue"))
 
 
+def distinct_products() -> Column:
+    """Different products of a transaction.
+
+    The set of a basket's products is small.  ``count_distinct`` would shuffle
+    every line twice, with all other sums beside it.
+    """
+    return F.size(F.collect_set("prod_id")).cast("long")
+
+
 def transaction_facts(lines: DataFrame) -> DataFrame:
     """One summary row per non-null txn_id."""
     return (
@@ -98,7 +107,7 @@ def transaction_facts(lines: DataFrame) -> DataFrame:
         .groupBy("txn_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_distinct("prod_id").alias("products"),
+            distinct_products().alias("products"),
             F.sum("qty").alias("total_qty"),
             F.sum(revenue()).alias("revenue"),
             (F.sum(discount_cents()).cast("double") / F.lit(100.0)).alias("discount_amount"),
