@@ -1,11 +1,11 @@
-"""Exact frequent itemsets by Spark's parallel FP-growth."""
+"""Exact frequent itemsets, grown item by item over baskets that are counted together."""
 
 from __future__ import annotations
 
 import math
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +30,26 @@ def frequent_itemsets_of(baskets: DataFrame, items: DataFrame, id_col: str, min_
     that is null or not in the dimension adds nothing to the set, but every
     txn_id counts in the total.  Returns (items, size, baskets) with items in
     binary order.
+
+    Sets grow by one item a round, in that order.  A row stands for all baskets
+    that hold the set ``items`` and the same later items (``rest``) that can
+    still join it, so the work follows the different baskets, not their number.
     """
     known = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item"), F.lit(True).alias("listed")).distinct()
     listed = F.when(F.col("listed"), F.col("item"))
-    sets = baskets.join(known, "item", "left").groupBy("txn_id").agg(F.collect_set(listed).alias("items"))
-    sets = stored(sets.select("items"), "baskets")  # mining reads them several times
-    least, support = least_support(sets.count(), min_support)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(sets)
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("long").alias("baskets"),
-    ).where(F.col("baskets") >= least)
+    sets = baskets.join(known, "item", "left").groupBy("txn_id").agg(F.array_sort(F.collect_set(listed)).alias("rest"))
+    rows = stored(sets.groupBy("rest").agg(F.count("*").alias("n")), "baskets")
+    least, _ = least_support(rows.agg(F.sum("n")).first()[0] or 0, min_support)
+    rows = rows.select(F.array().cast(rows.schema["rest"].dataType).alias("items"), "rest", "n")
+    found = []
+    while not found or not rows.isEmpty():
+        counts = rows.select("items", F.explode("rest").alias("item"), "n").groupBy("items", "item").agg(F.sum("n").alias("baskets"))
+        frequent = stored(counts.where(F.col("baskets") >= least), "itemsets")
+        found.append(frequent.select(F.array_append("items", F.col("item")).alias("items"), "baskets"))
+        joining = frequent.groupBy("items").agg(F.collect_set("item").alias("joining"))
+        left = rows.join(joining, "items").select("items", F.array_intersect("rest", "joining").alias("rest"), "n")
+        longer = left.select("items", "rest", "n", F.posexplode("rest").alias("at", "item")).select(
+            F.array_append("items", F.col("item")).alias("items"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "n"
+        )
+        rows = stored(longer.where(F.size("rest") > 0).groupBy("items", "rest").agg(F.sum("n").alias("n")), "baskets")
+    return reduce(DataFrame.union, found).select("items", F.size("items").alias("size"), "baskets")

@@ -3,7 +3,7 @@
 A transaction is the set of distinct catalogued products on its lines with
 ``qty >= 1``.  Pairs and triples are counted with per-task incidence-matrix
 products (``casebook.operators.cooccurrence``); frequent itemsets of any size
-by FP-growth (``casebook.operators.itemsets``).
+by growing frequent ones (``casebook.operators.itemsets``).
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.numeric import round_ratio
 from casebook.operators.cooccurrence import pair_counts_of, triple_counts_of
+from casebook.operators import itemsets
 from casebook.operators.itemsets import frequent_itemsets_of
 from casebook.operators.percentiles import approx_percentiles, exact_percentiles
 from casebook.operators.profile import profile
@@ -314,3 +315,13 @@ def test_profile_of_an_empty_table(spark):
 def test_profile_orders_values_by_type(spark):
     table = spark.createDataFrame([(10, "b"), (9, "B"), (9, "b"), (10, None), (None, "B")], "`a.b` long, c string")
     assert sorted(rows(profile(table, "t"))) == [("t", "a.b", 5, 1, 2, "9", "10", "9", 2), ("t", "c", 5, 1, 2, "B", "b", "B", 2)]
+
+
+def test_equal_baskets_are_mined_as_one(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(itemsets, "stored", lambda df, name: kept.append((name, df.count())) or df)
+    known = spark.createDataFrame([("a",), ("b",), ("c",)], "id string")
+    df = spark.createDataFrame([(str(t), item) for t in range(40) for item in ("abc" if t % 2 else "ab")], "txn_id string, item string")
+    got = {tuple(items): n for items, _, n in rows(frequent_itemsets_of(df, known, "id", 0.5))}
+    assert got == {("a",): 40, ("b",): 40, ("c",): 20, ("a", "b"): 40, ("a", "c"): 20, ("b", "c"): 20, ("a", "b", "c"): 20}
+    assert kept[0] == ("baskets", 2)
