@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from casebook import jobs
 from casebook.functions.ledger import signed_amount
-from casebook.plans import ledger, products
-from tests.conftest import data_dir, rows
+from casebook.plans import ledger, products, transactions
+from tests.conftest import data_dir, frame, rows
 
 ROOT = data_dir("sf0.01")
 
@@ -115,3 +115,8 @@ def test_stay_analyses_do_not_depend_on_the_partition_count(spark, name):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] == results[2]
     assert results[0]
+
+
+def test_transaction_facts_shuffle_the_lines_once(spark):
+    facts = transactions.transaction_facts(frame(spark, "basket_lines", []))
+    assert facts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
