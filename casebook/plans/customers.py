@@ -15,6 +15,8 @@ from casebook.functions.ledger import month_start, signed_amount
 from casebook.plans.ledger import running_balance
 
 AVERAGE_DAYS = 30
+# Ledger entries whose customers' daily balances one task works out.
+TASK_ENTRIES = 100_000
 
 
 def customer_base_growth(ledger: DataFrame) -> DataFrame:
@@ -61,6 +63,8 @@ def data_allocation(ledger: DataFrame, days: int = AVERAGE_DAYS) -> DataFrame:
     """
     unit = lcm(*range(1, days + 1))
     entries = ledger.groupBy("customer_id", F.unix_date("txn_date").alias("day")).agg(F.sum(signed_amount()).alias("net"))
+    # An entry brings up to 2 * days days, which Spark doesn't foresee when it sizes the tasks.
+    entries = entries.repartition(ledger.count() // TASK_ENTRIES + 1, "customer_id")
     order = Window.partitionBy("customer_id").orderBy("day")
     spans = running_balance(entries, "day").withColumn("next", F.lead("day").over(order))
     # Days near an entry: those whose mean moves, and those that later means look back on.

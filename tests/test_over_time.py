@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -150,3 +151,10 @@ def test_hierarchy_sales(spark):
         (1, 1, "Men", 4, 40), (2, 2, "Men > Shirt", 4, 40), (3, 3, "Men > Shirt > Blue", 2, 20), (4, 1, "Other", 0, 0)
     ]
     assert rows(trends.hierarchy_sales(frame(spark, "product_tree", []), *tables[1:])) == []
+
+
+def test_data_allocation_deals_customers_to_more_tasks_as_the_ledger_grows(spark, monkeypatch):
+    monkeypatch.setattr(customers, "TASK_ENTRIES", 10)
+    entries = [(i, d("2020-01-05"), "deposit", 5, None) for i in range(60)]
+    plan = customers.data_allocation(frame(spark, "ledger_entries", entries))._jdf.queryExecution().toString()
+    assert re.search(r"RepartitionByExpression \[customer_id#\d+L?\], 7\b", plan)
