@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casebook import jobs
 from casebook.functions.ledger import signed_amount
 from casebook.plans import ledger, products, transactions
+from casebook.sources import tables
 from tests.conftest import data_dir, frame, rows
 
 ROOT = data_dir("sf0.01")
@@ -120,3 +121,12 @@ def test_stay_analyses_do_not_depend_on_the_partition_count(spark, name):
 def test_transaction_facts_shuffle_the_lines_once(spark):
     facts = transactions.transaction_facts(frame(spark, "basket_lines", []))
     assert facts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_tasks_read_small_pieces_of_the_extracts(spark):
+    spark.conf.set(tables.FILE_SPLIT, "128m")
+    tables.read_table(spark, data_dir("sf0.001"), "basket_lines")
+    assert spark.conf.get(tables.FILE_SPLIT) == str(tables.SPLIT_BYTES)
+    spark.conf.set(tables.FILE_SPLIT, "1m")
+    tables.read_table(spark, data_dir("sf0.001"), "basket_lines")
+    assert spark.conf.get(tables.FILE_SPLIT) == "1m"
