@@ -325,3 +325,13 @@ def test_equal_baskets_are_mined_as_one(spark, monkeypatch):
     got = {tuple(items): n for items, _, n in rows(frequent_itemsets_of(df, known, "id", 0.5))}
     assert got == {("a",): 40, ("b",): 40, ("c",): 20, ("a", "b"): 40, ("a", "c"): 20, ("b", "c"): 20, ("a", "b", "c"): 20}
     assert kept[0] == ("baskets", 2)
+
+
+def test_association_rules_mine_equal_baskets_as_one(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(itemsets, "stored", lambda df, name: kept.append((name, df.count())) or df)
+    catalog = frame(spark, "product_catalog", [(p, 1, p, None, None, None, "c", "s", p) for p in "ab"])
+    lines = frame(spark, "basket_lines", [(str(t), p, 1, 5, 0, True, None, None) for t in range(40) for p in ("ab" if t % 4 else "a")])
+    got = {(tuple(a), c): (n, confidence, lift) for a, c, n, confidence, lift in rows(baskets.association_rules(lines, catalog))}
+    assert got == {(("a",), "b"): (30, 0.75, 1.0), (("b",), "a"): (30, 1.0, 1.0)}
+    assert kept[0] == ("baskets", 2)
