@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from casebook.sources.sinks import stored
 
+# Items up to which a basket is held as bits, in groups of 64.
+MOST_BITS = 512
+
 
 def least_support(total: int, share: float) -> tuple[int, float]:
     """The least count that is ``share`` of ``total``, and the support that makes Spark use it.
@@ -23,24 +26,49 @@ def least_support(total: int, share: float) -> tuple[int, float]:
     return least, min(1.0, (least - 0.5) / max(total, 1))
 
 
-def frequent_itemsets_of(baskets: DataFrame, items: DataFrame, id_col: str, min_support: float) -> DataFrame:
-    """Itemsets over the dimension ``items`` found in at least ``min_support`` of the baskets.
+def different_baskets(baskets: DataFrame, items: DataFrame, id_col: str) -> DataFrame:
+    """Every different set of items from the dimension ``items``, as (rest, n) with the number of its baskets.
 
     ``baskets`` holds (txn_id, item) rows, one or more per basket; an item
     that is null or not in the dimension adds nothing to the set, but every
-    txn_id counts in the total.  Returns (items, size, baskets) with items in
-    binary order.
+    txn_id counts.  ``rest`` is in binary order.
+
+    While the dimension is small, a set is a number with a bit per item.  Spark adds
+    those up without sorting all rows, which it does to gather the items themselves.
+    """
+    known = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast(baskets.schema["item"].dataType).alias("item")).distinct()
+    size = known.count()
+    if size > MOST_BITS:
+        listed = F.when(F.col("listed"), F.col("item"))
+        found = baskets.join(known.withColumn("listed", F.lit(True)), "item", "left")
+        sets = found.groupBy("txn_id").agg(F.array_sort(F.collect_set(listed)).alias("rest"))
+        return stored(sets.groupBy("rest").agg(F.count("*").alias("n")), "baskets")
+    ids = known.agg(F.array_sort(F.collect_set("item")).alias("ids"))
+    coded = baskets.join(ids.select(F.posexplode("ids").alias("at", "item")), "item", "left")
+    words = [f"word_{i}" for i in range(size // 64 + 1)]
+    bit = F.expr("shiftleft(1L, at % 64)")
+    joined = [F.coalesce(F.bit_or(F.when(F.expr(f"at div 64 = {i}"), bit)), F.lit(0).cast("long")).alias(w) for i, w in enumerate(words)]
+    counts = coded.groupBy("txn_id").agg(*joined).groupBy(*words).agg(F.count("*").alias("n"))
+    held = F.expr(f"filter(ids, (item, i) -> getbit(array({', '.join(words)})[int(i div 64)], i % 64) = 1)")
+    return stored(counts.crossJoin(F.broadcast(ids)).select(held.alias("rest"), "n"), "baskets")
+
+
+def frequent_itemsets_of(baskets: DataFrame, items: DataFrame, id_col: str, min_support: float) -> DataFrame:
+    """Itemsets over the dimension ``items`` found in at least ``min_support`` of the baskets."""
+    return itemsets_within(different_baskets(baskets, items, id_col), min_support)
+
+
+def itemsets_within(sets: DataFrame, min_support: float) -> DataFrame:
+    """Itemsets found in at least ``min_support`` of the baskets, which ``different_baskets`` has counted.
+
+    Returns (items, size, baskets) with items in binary order.
 
     Sets grow by one item a round, in that order.  A row stands for all baskets
     that hold the set ``items`` and the same later items (``rest``) that can
     still join it, so the work follows the different baskets, not their number.
     """
-    known = items.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("item"), F.lit(True).alias("listed")).distinct()
-    listed = F.when(F.col("listed"), F.col("item"))
-    sets = baskets.join(known, "item", "left").groupBy("txn_id").agg(F.array_sort(F.collect_set(listed)).alias("rest"))
-    rows = stored(sets.groupBy("rest").agg(F.count("*").alias("n")), "baskets")
-    least, _ = least_support(rows.agg(F.sum("n")).first()[0] or 0, min_support)
-    rows = rows.select(F.array().cast(rows.schema["rest"].dataType).alias("items"), "rest", "n")
+    least, _ = least_support(sets.agg(F.sum("n")).first()[0] or 0, min_support)
+    rows = sets.select(F.array().cast(sets.schema["rest"].dataType).alias("items"), "rest", "n")
     found = []
     while not found or not rows.isEmpty():
         counts = rows.select("items", F.explode("rest").alias("item"), "n").groupBy("items", "item").agg(F.sum("n").alias("baskets"))

@@ -119,8 +119,9 @@ def association_rules(
     subset of a frequent set is), so both joins find their partner.  The
     itemsets are the size of the answer, never of the lines.
     """
-    sets = stored(frequent_itemsets(lines, catalog, min_support), "itemsets")
-    total = lines.where(F.col("txn_id").isNotNull()).agg(F.count_distinct("txn_id")).scalar()
+    different = itemsets.different_baskets(basket_items(lines), catalog, "product_id")
+    total = F.lit(different.agg(F.sum("n")).first()[0] or 0)
+    sets = stored(itemsets.itemsets_within(different, min_support), "itemsets")
     rules = sets.where(F.col("size") >= 2).select("items", "baskets", F.explode("items").alias("consequent"))
     rules = rules.withColumn("antecedent", F.array_except("items", F.array("consequent")))
     antecedents = sets.select(F.col("items").alias("antecedent"), F.col("baskets").alias("antecedent_baskets"))

@@ -335,3 +335,21 @@ def test_association_rules_mine_equal_baskets_as_one(spark, monkeypatch):
     got = {(tuple(a), c): (n, confidence, lift) for a, c, n, confidence, lift in rows(baskets.association_rules(lines, catalog))}
     assert got == {(("a",), "b"): (30, 0.75, 1.0), (("b",), "a"): (30, 1.0, 1.0)}
     assert kept[0] == ("baskets", 2)
+
+
+@pytest.mark.parametrize("most_bits", [0, 512])
+def test_different_baskets_of_many_items(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(itemsets, "MOST_BITS", most_bits)
+    ids = [f"i{n:03}" for n in range(130)]
+    known = spark.createDataFrame([(i,) for i in [*ids, ids[0], None]], "id string")
+    held = {"a": ids, "b": ids[62:66], "c": ids[62:66], "d": [None, "other"], "e": [ids[127], ids[127], ids[0], None]}
+    df = spark.createDataFrame([(t, i) for t, own in held.items() for i in own], "txn_id string, item string")
+    got = {tuple(rest): n for rest, n in rows(itemsets.different_baskets(df, known, "id"))}
+    assert got == {tuple(ids): 1, tuple(ids[62:66]): 2, (): 1, (ids[0], ids[127]): 1}
+
+
+def test_baskets_of_a_small_catalogue_are_not_sorted(spark, monkeypatch, small_baskets):
+    plans = []
+    monkeypatch.setattr(itemsets, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    itemsets.different_baskets(baskets.basket_items(small_baskets[0]), small_baskets[1], "product_id")
+    assert "partial_bit_or" in plans[0]
