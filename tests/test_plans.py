@@ -130,3 +130,10 @@ def test_tasks_read_small_pieces_of_the_extracts(spark):
     spark.conf.set(tables.FILE_SPLIT, "1m")
     tables.read_table(spark, data_dir("sf0.001"), "basket_lines")
     assert spark.conf.get(tables.FILE_SPLIT) == "1m"
+
+
+@pytest.mark.parametrize("name", ["raw_tables_profile"])
+def test_tasks_take_small_pieces_of_shuffled_rows(spark, name):
+    spark.conf.set(tables.SHUFFLE_SPLIT, "64m")
+    getattr(jobs, name)(spark, data_dir("sf0.001"))
+    assert spark.conf.get(tables.SHUFFLE_SPLIT) == str(tables.SHUFFLE_BYTES)
