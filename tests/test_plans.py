@@ -132,7 +132,7 @@ def test_tasks_read_small_pieces_of_the_extracts(spark):
     assert spark.conf.get(tables.FILE_SPLIT) == "1m"
 
 
-@pytest.mark.parametrize("name", ["raw_tables_profile", "bank_balance_versions", "retail_transaction_facts"])
+@pytest.mark.parametrize("name", ["raw_tables_profile", "bank_balance_versions", "retail_transaction_facts", "bank_frequent_node_paths"])
 def test_tasks_take_small_pieces_of_shuffled_rows(spark, name):
     spark.conf.set(tables.SHUFFLE_SPLIT, "64m")
     getattr(jobs, name)(spark, data_dir("sf0.001"))
