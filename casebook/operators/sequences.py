@@ -82,8 +82,7 @@ def next_value_counts(rows: DataFrame, key: str, order: Sequence[Column], value:
     key_type = rows.schema[key].dataType.simpleString()
     value_type = rows.schema[value].dataType.simpleString()
     sort = [F.col(key).asc_nulls_first(), *order]
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(partitions, *sort).sortWithinPartitions(*sort)
+    ranged = rows.repartitionByRange(*sort).sortWithinPartitions(*sort)
     schema = (
         f"kind int, pid int, k {key_type}, from_v {value_type}, to_v {value_type}, v {value_type}, n long"
     )

@@ -137,3 +137,16 @@ def test_tasks_take_small_pieces_of_shuffled_rows(spark, name):
     spark.conf.set(tables.SHUFFLE_SPLIT, "64m")
     getattr(jobs, name)(spark, data_dir("sf0.001"))
     assert spark.conf.get(tables.SHUFFLE_SPLIT) == str(tables.SHUFFLE_BYTES)
+
+
+def test_shuffles_are_cut_into_more_pieces_for_larger_tables(spark):
+    table = tables.read_table(spark, data_dir("sf0.01"), "ledger_entries")
+    before = spark.conf.get(tables.SHUFFLE_PIECES, None)
+    try:
+        tables.cut_shuffles(table, piece=2000)
+        pieces = int(spark.conf.get(tables.SHUFFLE_PIECES))
+        assert pieces > 100
+        tables.cut_shuffles(table)
+        assert int(spark.conf.get(tables.SHUFFLE_PIECES)) == pieces
+    finally:
+        spark.conf.unset(tables.SHUFFLE_PIECES) if before is None else spark.conf.set(tables.SHUFFLE_PIECES, before)
