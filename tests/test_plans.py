@@ -139,6 +139,13 @@ def test_tasks_take_small_pieces_of_shuffled_rows(spark, name):
     assert spark.conf.get(tables.SHUFFLE_SPLIT) == str(tables.SHUFFLE_BYTES)
 
 
+def test_a_task_reads_one_row_group_of_basket_lines(spark):
+    # a row group of 700,000 lines takes 6 MB
+    spark.conf.set(tables.FILE_SPLIT, "128m")
+    tables.read_table(spark, data_dir("sf0.001"), "basket_lines")
+    assert int(spark.conf.get(tables.FILE_SPLIT)) <= 6 * 2**20
+
+
 def test_shuffles_are_cut_into_more_pieces_for_larger_tables(spark):
     table = tables.read_table(spark, data_dir("sf0.01"), "ledger_entries")
     before = spark.conf.get(tables.SHUFFLE_PIECES, None)
