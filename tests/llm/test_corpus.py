@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from casebook.llm.automata import FormatAutomaton
 from casebook.llm.credentials import KINDS, find_secrets, learn_formats, redact_secrets
-from casebook.llm.encoding import encoder, parts, tokenizer_path
+from casebook.llm.encoding import StretchEncoder, encoder, parts, tokenizer_path
 from casebook.llm import neighbours
 from casebook.llm.mixing import mix_plan, with_copies
 from casebook.llm.neighbours import nearest_neighbours
@@ -192,6 +192,15 @@ def test_marks_after_a_dotted_capital_i(spark):
     assert got == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_the_encoder_forgets_few_stretches_at_once(monkeypatch):
+    monkeypatch.setattr("casebook.llm.encoding.REMEMBERED", 100)
+    path = tokenizer_path("word_bpe_49k.json")
+    encode, library = StretchEncoder(path), Tokenizer.from_file(path)
+    for text in (" ".join(f"w{i}" for i in range(120)), "a", "b"):
+        assert np.frombuffer(encode.encode([text])[0], np.uint32).tolist() == library.encode(text, add_special_tokens=False).ids
+    assert 90 <= len(encode._known) <= 100
+
+
 def test_a_loose_chain_does_not_hide_a_passage(spark):
     words = [f"w{i}" for i in range(170)]
     loose = [w if i % 27 < 12 else f"z{i}" for i, w in enumerate(words)]
