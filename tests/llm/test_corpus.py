@@ -22,7 +22,7 @@ from casebook.llm import neighbours
 from casebook.llm.mixing import mix_plan, with_copies
 from casebook.llm.neighbours import nearest_neighbours
 from casebook.llm.packing import pack, plan_sequences, token_pieces
-from casebook.llm.passages import shared_passages
+from casebook.llm.passages import _meetings, _rare_seeds, shared_passages
 from casebook.llm.quality_model import fit_quality, quality_score
 from casebook.llm.quality_rules import quality_rules
 from casebook.llm.simhash import fingerprint_links, keep_one, near_duplicates, simhash
@@ -226,6 +226,29 @@ def test_a_changed_passage_is_found_though_other_documents_quote_pieces_of_it(sp
     assert {(r["doc_id"], r["other_id"]) for r in found} == {(9, 8)}
 
 
+def test_a_changed_passage_is_found_though_its_copies_share_other_seeds_with_other_documents(spark):
+    words = [f"w{i}" for i in range(64)]
+    changed = [f"z{i}" if i % 8 == 7 else w for i, w in enumerate(words)]
+    quotes = [" ".join(words[i : i + 12]) for i in range(0, 64, 8)]
+    texts = [*(f"q{i} {q}" for i, q in enumerate(quotes)), " ".join(words), " ".join(changed), *(f"r{i} {q}" for i, q in enumerate(quotes))]
+    found = shared_passages(documents(spark, texts)).collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found} == {(9, 8)}
+
+
+def test_a_line_of_many_documents_brings_few_of_them_together():
+    """A changed passage in two documents, and a line that they and 500 others hold."""
+    passage, line = np.arange(0, 60), np.arange(60, 70)
+    doc = np.concatenate([np.full(70, 1), np.full(70, 2), np.repeat(np.arange(3, 503), 10)])
+    at = np.concatenate([passage, line, passage, line, np.tile(np.arange(10), 500)])
+    first_at = np.concatenate([passage, line, passage, line, np.tile(line, 500)])
+    holders = np.where(first_at < 60, 4, 502)
+    places = np.stack([doc, at, np.zeros(len(doc), int), first_at * 9, np.full(len(doc), 999), first_at * 9, holders])
+    rare = _rare_seeds(places, 50)
+    assert set(rare[1]) == {1, 2}
+    rare[2] = 1
+    assert np.concatenate(list(_meetings(rare)), axis=1).T.tolist() == [[2, 1]]
+
+
 def test_every_copy_of_a_passage_in_a_text_is_found(spark):
     passage = " ".join(f"w{i}" for i in range(60))
     twice = f"{passage} between them {passage}"
